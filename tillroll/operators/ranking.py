@@ -35,12 +35,14 @@ def with_position(
     total_col: str | None = None,
     running_sum: str | None = None,
     sum_before_col: str = "sum_before",
+    grand_sum_col: str | None = None,
     num_slices: int | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row in ``order``.
 
     ``total_col`` adds the row count; ``running_sum`` names a numeric column whose
-    sum over all earlier rows is added as ``sum_before_col``. ``order`` should be
+    sum over all earlier rows is added as ``sum_before_col`` (and its sum over all
+    rows as ``grand_sum_col``, when named). ``order`` should be
     total (end it with a unique key) for repeatable positions.
     """
     sliced = _slices(df, order, num_slices)
@@ -55,7 +57,8 @@ def with_position(
     stats = stats.withColumn("_total", F.sum("_n").over(everything))
     if running_sum:
         stats = stats.withColumn("_s_offset", F.coalesce(F.sum("_s").over(before), F.lit(0)))
-    keep = ["_slice", "_offset", "_total"] + (["_s_offset"] if running_sum else [])
+        stats = stats.withColumn("_s_total", F.sum("_s").over(everything))
+    keep = ["_slice", "_offset", "_total"] + (["_s_offset", "_s_total"] if running_sum else [])
     out = sliced.join(F.broadcast(stats.select(*keep)), "_slice")
     out = out.withColumn(position_col, F.col("_offset") + F.col("_local"))
     if running_sum:
@@ -66,6 +69,8 @@ def with_position(
             sum_before_col,
             F.col("_s_offset") + F.coalesce(F.sum(running_sum).over(local_before), F.lit(0)),
         )
+    if running_sum and grand_sum_col:
+        out = out.withColumn(grand_sum_col, F.col("_s_total"))
     if total_col:
         out = out.withColumn(total_col, F.col("_total"))
     return out.drop(*keep, "_local")
