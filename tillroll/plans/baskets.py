@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.rows import require
+from tillroll.session import stored_copy
 from tillroll.sources.tables import read_purchases
 
 MIN_SUPPORT = 10
@@ -89,27 +90,39 @@ def frequent_item_sets(baskets: DataFrame, min_support: int = MIN_SUPPORT) -> Da
     """All product sets contained in at least ``min_support`` baskets: ``items``
     (sorted ascending), ``size`` and ``support`` (basket count).
 
-    The basket count is read once to turn the absolute threshold into
-    FP-growth's fraction; half a basket of slack keeps rounding from raising
-    the threshold, and the exact count filters the result.
+    The basket item sets are stored once (Parquet in the session's shared
+    checkpoint folder) before mining, so counting them and the passes of
+    FP-growth read one stored copy instead of re-aggregating every purchase row,
+    and a lost executor costs a re-read, not a re-aggregation. The basket count
+    turns the absolute threshold into FP-growth's fraction; half a basket of
+    slack keeps rounding from raising the threshold, and the exact count filters
+    the result. The mined sets are checkpointed too: FP-growth returns them as
+    an uncached plan that would mine again at every use, so they are stored too.
     """
-    n = baskets.count()
+    spark = baskets.sparkSession
+    stored = stored_copy(baskets.select("items"), "basket-items")
+    n = stored.count()
     if n == 0:
-        return baskets.sparkSession.createDataFrame(
-            [], "items array<string>, size int, support bigint"
-        )
+        return spark.createDataFrame([], "items array<string>, size int, support bigint")
     fraction = max(min_support - 0.5, 0.0) / n
-    model = FPGrowth(itemsCol="items", minSupport=min(fraction, 1.0), minConfidence=0.0).fit(
-        baskets.select("items")
+    # Adaptive execution may leave the basket table in a few partitions; the
+    # conditional FP-trees should spread over every core of the cluster.
+    partitions = max(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
-    return (
-        model.freqItemsets.where(F.col("freq") >= min_support)
-        .select(
-            F.array_sort("items").alias("items"),
-            F.size("items").cast("int").alias("size"),
-            F.col("freq").cast("bigint").alias("support"),
-        )
+    model = FPGrowth(
+        itemsCol="items",
+        minSupport=min(fraction, 1.0),
+        minConfidence=0.0,
+        numPartitions=partitions,
+    ).fit(stored)
+    sets = model.freqItemsets.where(F.col("freq") >= min_support).select(
+        F.array_sort("items").alias("items"),
+        F.size("items").cast("int").alias("size"),
+        F.col("freq").cast("bigint").alias("support"),
     )
+    return stored_copy(sets, "frequent-sets")
 
 
 def frequent_product_sets(purchases: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -158,7 +171,7 @@ def product_pair_rules(purchases: DataFrame, min_support: int = MIN_SUPPORT) ->
     Single-product counts come from the same frequent sets: every product of a
     frequent pair is itself frequent, so the join partners are exact counts.
     """
-    baskets = basket_item_sets(purchases)
+    baskets = stored_copy(basket_item_sets(purchases), "baskets")
     n = baskets.count()
     sets = frequent_item_sets(baskets, min_support)
     singles = sets.where(F.col("size") == 1).select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution coalesces small shuffle
 # partitions and splits skewed ones at run time; timestamps are zone-free
@@ -58,3 +60,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         folder = fallback
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()
+
+
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input once
+    (``checkpoint()`` on an uncached plan computes it twice) and stores it
+    columnar and compressed. Later stages and retries after a lost executor read
+    the stored copy instead of recomputing the plan. Each call writes a new
+    folder; nothing existing is overwritten.
+    """
+    spark = df.sparkSession
+    path = "/".join(
+        [checkpoint_dir(spark).rstrip("/"), "stored", f"{name}-{uuid.uuid4().hex}"]
+    )
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
