@@ -25,7 +25,7 @@ def text_field(col: Column | str) -> Column:
 def fixed_decimals(col: Column | str, places: int) -> Column:
     """A double printed with ``places`` decimals and no grouping; '' for null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.format_string(f"%.{places}f", c), F.lit(""))
+    return F.when(c.isNull(), F.lit("")).otherwise(F.format_string(f"%.{places}f", c))
 
 
 def keyed_line(key: Column | str, values: Sequence[Column | str]) -> Column:
