@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schema
-from tillroll.functions.parse import field_count, parsed_columns
+from tillroll.functions.parse import (
+    field,
+    field_count,
+    parse_timestamp,
+    parsed_columns,
+    split_fields,
+)
 from tillroll.operators.rows import all_present
 from tillroll.sources.tables import read_lines
 
@@ -191,3 +197,71 @@ SELECT file_name,
                  AND sales IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS accepted_lines
 FROM parsed GROUP BY file_name
 """
+
+
+# --- Arrival lag and quarantine counts ------------------------------------------------
+
+LATE_HOURS = 72
+
+
+def late_arrival_profile(lines: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
+    """Per arrival date: lines landed, lines with a readable purchase moment, lines
+    that landed more than ``late_hours`` after their purchase, and the largest
+    lag in whole days. It shows how far behind purchases arrive, which is what a
+    streaming watermark must allow for."""
+    checked = lines.select(
+        F.to_date("arrived_at").alias("arrival_date"),
+        "arrived_at",
+        parse_timestamp(field(split_fields("line"), 0)).alias("txn_ts"),
+    )
+    late = F.col("arrived_at") > F.col("txn_ts") + F.expr(f"INTERVAL {late_hours} HOURS")
+    return checked.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("txn_ts").alias("dated_lines"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_lines"),
+        F.max(F.datediff(F.col("arrived_at"), F.col("txn_ts"))).alias("max_lag_days"),
+    )
+
+
+def late_arrival_profile_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrival_profile(read_lines(spark, data_dir))
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH {PARSED_LINES_CTE}, t AS (
+  SELECT CAST(l.arrived_at AS DATE) AS arrival_date, l.arrived_at, p.txn_ts
+  FROM parsed p JOIN txn_lines l ON l.file_name = p.file_name AND l.line_no = p.line_no
+)
+SELECT arrival_date, count(*) AS lines, count(txn_ts) AS dated_lines,
+       CAST(sum(CASE WHEN arrived_at > txn_ts + INTERVAL 72 HOUR THEN 1 ELSE 0 END) AS BIGINT) AS late_lines,
+       CAST(max(date_diff('day', CAST(txn_ts AS DATE), CAST(arrived_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM t GROUP BY arrival_date
+"""
+
+
+def quarantine_reason_counts(lines: DataFrame) -> DataFrame:
+    """Per landing file and reason (blank, short, bad_date, bad_number): the
+    number of lines ingest would quarantine."""
+    return (
+        quarantined_lines(lines)
+        .groupBy("file_name", "reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def quarantine_reason_counts_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine_reason_counts(read_lines(spark, data_dir))
+
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+WITH {PARSED_LINES_CTE}, q AS (
+  SELECT file_name,
+         CASE WHEN line = '' THEN 'blank'
+              WHEN n_fields < 9 THEN 'short'
+              WHEN txn_ts IS NULL THEN 'bad_date'
+              ELSE 'bad_number' END AS reason
+  FROM parsed
+  WHERE NOT (n_fields >= 9 AND txn_ts IS NOT NULL AND qty IS NOT NULL AND cost IS NOT NULL AND sales IS NOT NULL)
+)
+SELECT file_name, reason, count(*) AS lines FROM q GROUP BY file_name, reason
+"""
