@@ -100,17 +100,18 @@ def frequent_item_sets(baskets: DataFrame, min_support: int = MIN_SUPPORT) -> Da
     an uncached plan that would mine again at every use, so they are stored too.
     """
     spark = baskets.sparkSession
-    stored = stored_copy(baskets.select("items"), "basket-items")
-    n = stored.count()
-    if n == 0:
-        return spark.createDataFrame([], "items array<string>, size int, support bigint")
-    fraction = max(min_support - 0.5, 0.0) / n
-    # Adaptive execution may leave the basket table in a few partitions; the
-    # conditional FP-trees should spread over every core of the cluster.
+    # Every core should build conditional FP-trees: the stored copy is spread
+    # over at least as many partitions as the cluster has cores, because
+    # FP-growth's tree building runs once per input partition.
     partitions = max(
         spark.sparkContext.defaultParallelism,
         int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
+    stored = stored_copy(baskets.select("items").repartition(partitions), "basket-items")
+    n = stored.count()
+    if n == 0:
+        return spark.createDataFrame([], "items array<string>, size int, support bigint")
+    fraction = max(min_support - 0.5, 0.0) / n
     model = FPGrowth(
         itemsCol="items",
         minSupport=min(fraction, 1.0),
