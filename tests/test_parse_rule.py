@@ -1,4 +1,4 @@
-"""The parse rule against a plain-Python statement of the same rule, on
+"""The parse rule against the same rule written by hand in Python, on
 generated lines that mix valid and damaged fields."""
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tillroll.plans.landing import parse_lines
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 
 
-def reference_parse(line: str):
+def parse_by_hand(line: str):
     pieces = line.split(";")
     fields = [pieces[i] if i < len(pieces) else None for i in range(9)]
     ts = None
@@ -67,7 +67,7 @@ def lines(draw):
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(lines(), min_size=1, max_size=40))
-def test_parse_matches_reference(spark, batch):
+def test_parse_matches_the_rule_by_hand(spark, batch):
     arrived = datetime.datetime(2025, 1, 1)
     df = spark.createDataFrame(
         [("f.txt", i, arrived, line) for i, line in enumerate(batch)], schema.LINE_SCHEMA
@@ -75,4 +75,4 @@ def test_parse_matches_reference(spark, batch):
     got = {r["line_no"]: tuple(r[c] for c in schema.PURCHASE_COLUMNS) for r in parse_lines(df).collect()}
     assert len(got) == len(batch)
     for i, line in enumerate(batch):
-        assert got[i] == reference_parse(line), line
+        assert got[i] == parse_by_hand(line), line
