@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,3 +36,10 @@ def month_of(ts: Column) -> Column:
 def month_index(ts: Column) -> Column:
     """Months since year 0 (year * 12 + month - 1); consecutive months differ by 1."""
     return F.year(ts) * 12 + F.month(ts) - 1
+
+
+def with_calendar(df: DataFrame, ts: str = "txn_ts") -> DataFrame:
+    """Add ``month_name`` and ``weekday_name`` of the timestamp column ``ts``."""
+    return df.withColumns(
+        {"month_name": month_name(F.col(ts)), "weekday_name": weekday_name(F.col(ts))}
+    )

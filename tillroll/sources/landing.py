@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schema
+from tillroll.functions.parse import parsed_columns
 
 
 def read_landing(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -34,3 +35,20 @@ def read_landing(spark: SparkSession, path: str, fmt: str | None = None) -> Data
             F.col("value").alias("line"),
         )
     raise ValueError(f"unknown landing format {fmt!r}")
+
+
+def read_transactions(
+    spark: SparkSession,
+    path: str,
+    fmt: str | None = None,
+    keep_raw: bool = False,
+) -> DataFrame:
+    """Typed purchase rows parsed from landing lines (text files or a line table).
+
+    Every line becomes a row; unreadable fields are null, so apply
+    :func:`tillroll.operators.rows.require` with the columns a report uses.
+    ``keep_raw`` adds the untouched line as ``raw``, for reports that output it.
+    """
+    lines = read_landing(spark, path, fmt)
+    extra = [F.col("line").alias("raw")] if keep_raw else []
+    return lines.select(*parsed_columns(F.col("line")), *extra)

@@ -65,3 +65,21 @@ def write_bucketed_lines(
         .partitionBy(bucket)
         .text(path)
     )
+
+
+def write_report(
+    df: DataFrame,
+    path: str,
+    values: Sequence[Column | str],
+    key: Column | str | None = None,
+    partition_by: str | None = None,
+    order_by: Sequence[Column | str] = (),
+) -> None:
+    """Write a text report: ``key<TAB>v1,v2`` lines when ``key`` is given, else
+    ``v1,v2`` lines; one folder per value of ``partition_by`` when given. Lines
+    follow ``order_by`` (globally, or within each bucket)."""
+    line = keyed_line(key, values) if key is not None else keyless_line(values)
+    if partition_by:
+        write_bucketed_lines(df, line, partition_by, path, order_by)
+    else:
+        write_lines(df, line, path, order_by)
