@@ -5,7 +5,9 @@ A basket is the set of purchase rows sharing one customer id and one moment.
 Frequent product sets are mined with Spark ML's FP-growth (parallel FP-growth):
 each basket is sent once per item group as a conditional prefix and every group
 grows its own FP-tree, so no step pairs up every two products of a basket and
-no basket or product list is gathered in one place. The support threshold is an
+no basket list is gathered in one place. (Spark's FP-growth does bring the list
+of frequent single products to the driver to rank them; that list is bounded by
+the product catalogue, not by the number of purchases.) The support threshold is an
 absolute basket count; it becomes FP-growth's fraction through the basket
 count, and the result is filtered on the exact count again.
 """
@@ -96,8 +98,8 @@ def frequent_item_sets(baskets: DataFrame, min_support: int = MIN_SUPPORT) -> Da
     and a lost executor costs a re-read, not a re-aggregation. The basket count
     turns the absolute threshold into FP-growth's fraction; half a basket of
     slack keeps rounding from raising the threshold, and the exact count filters
-    the result. The mined sets are checkpointed too: FP-growth returns them as
-    an uncached plan that would mine again at every use, so they are stored too.
+    the result. FP-growth returns the mined sets as an uncached plan that would
+    mine again at every use, so they are stored the same way.
     """
     spark = baskets.sparkSession
     # Every core should build conditional FP-trees: the stored copy is spread
