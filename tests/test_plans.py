@@ -62,3 +62,20 @@ def test_no_python_evaluation(spark, small_dir, run):
     plan = plan_of(run(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        jobs.customer_totals_job_from_tables,
+        jobs.monthly_sales_job_from_tables,
+        jobs.area_counts_job_from_tables,
+        jobs.product_margin_job_from_tables,
+        jobs.top_products_by_age_job_from_tables,
+    ],
+)
+def test_jobs_parse_each_line_once(spark, small_dir, run):
+    # Bad lines are dropped after grouping, so no filter repeats the parse.
+    plan = plan_of(run(spark, small_dir))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("split(" in line for line in filters)

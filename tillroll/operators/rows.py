@@ -80,3 +80,49 @@ def top_k(
 def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first in ``order``."""
     return top_k(df, order, 1, within=keys)
+
+
+def grouped(
+    df: DataFrame,
+    used: Sequence[str],
+    keys: dict[str, Column],
+    sums: dict[str, Column] | None = None,
+    line_count: str | None = None,
+    distinct: dict[str, Column] | None = None,
+    mask: bool = False,
+) -> DataFrame:
+    """Group rows whose ``used`` columns are all present by ``keys`` and add
+    ``sums``, a row count named ``line_count`` and ``distinct`` counts.
+
+    By default bad rows are filtered first. With ``mask`` nothing is filtered
+    before grouping: keys and values of a bad row become null, and groups made
+    only of bad rows are dropped after the aggregation. The rows are the same;
+    the plan differs. When the columns come out of a text parse, Catalyst pushes
+    an early filter below the parse and evaluates the parse again inside it;
+    masking keeps it to one evaluation per row, which halves the parse cost of
+    reports that run straight from landing text.
+    """
+    sums = sums or {}
+    distinct = distinct or {}
+    order = [*keys, *sums, *([line_count] if line_count else []), *distinct]
+    if not mask:
+        aggs = [c.alias(name) for name, c in ((n, F.sum(v)) for n, v in sums.items())]
+        if line_count:
+            aggs.append(F.count(F.lit(1)).alias(line_count))
+        aggs += [F.count_distinct(v).alias(n) for n, v in distinct.items()]
+        out = require(df, used).groupBy(*[c.alias(n) for n, c in keys.items()]).agg(*aggs)
+        return out.select(*order)
+    ok = "_all_present"
+    flagged = df.withColumn(ok, all_present(used))
+
+    def only_ok(c: Column) -> Column:
+        return F.when(F.col(ok), c)
+
+    aggs = [F.sum(only_ok(v)).alias(n) for n, v in sums.items()]
+    aggs += [F.count_distinct(only_ok(v)).alias(n) for n, v in distinct.items()]
+    aggs.append(F.count_if(F.col(ok)).alias("_ok_rows"))
+    out = flagged.groupBy(*[only_ok(c).alias(n) for n, c in keys.items()]).agg(*aggs)
+    out = out.where(F.col("_ok_rows") > 0)
+    if line_count:
+        out = out.withColumnRenamed("_ok_rows", line_count)
+    return out.select(*order)

@@ -1,9 +1,10 @@
 """Batch jobs from landing lines to text reports.
 
-Each job parses the landing lines, drops a line only when a field the job uses
-is null after parsing (and counts those rejected lines), builds its report with
-the same plan as the typed report in :mod:`tillroll.plans.reports`, and writes
-the legacy text layout. An existing output folder is an error.
+Each job parses the landing lines, leaves out a line only when a field the job
+uses is null after parsing (and counts those rejected lines), builds its report
+with the typed report of :mod:`tillroll.plans.reports` in its masked form (bad
+lines are dropped after grouping, so each line is parsed once), and writes the
+legacy text layout. An existing output folder is an error.
 
 Run one from the command line with ``python -m tillroll.cli <job> <input> <output>``.
 """
@@ -33,39 +34,39 @@ TOP_RECORDS_K = 5
 
 
 def customer_totals_job(lines: DataFrame) -> DataFrame:
-    return reports.customer_totals(parse_lines(lines))
+    return reports.customer_totals(parse_lines(lines), mask=True)
 
 
 def monthly_sales_job(lines: DataFrame) -> DataFrame:
-    return reports.monthly_sales(parse_lines(lines))
+    return reports.monthly_sales(parse_lines(lines), mask=True)
 
 
 def weekday_sales_job(lines: DataFrame) -> DataFrame:
-    return reports.weekday_sales(parse_lines(lines))
+    return reports.weekday_sales(parse_lines(lines), mask=True)
 
 
 def area_counts_job(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Lines and distinct customers per exact area value, with the area's output
     bucket (trimmed code looked up in the area code list)."""
-    counts = reports.area_counts(parse_lines(lines))
+    counts = reports.area_counts(parse_lines(lines), mask=True)
     return codes.assign_bucket(counts, "area", code_lists, schema.AREA_LIST)
 
 
 def product_unit_cost_job(lines: DataFrame) -> DataFrame:
-    return reports.product_unit_cost(parse_lines(lines))
+    return reports.product_unit_cost(parse_lines(lines), mask=True)
 
 
 def product_margin_job(lines: DataFrame) -> DataFrame:
-    return reports.product_margin(parse_lines(lines))
+    return reports.product_margin(parse_lines(lines), mask=True)
 
 
 def top_products_job(lines: DataFrame) -> DataFrame:
-    return reports.top_products(parse_lines(lines))
+    return reports.top_products(parse_lines(lines), mask=True)
 
 
 def top_products_by_age_job(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Top five products per trimmed age code, with the code's output bucket."""
-    best = reports.top_products_by_age(parse_lines(lines))
+    best = reports.top_products_by_age(parse_lines(lines), mask=True)
     return codes.assign_bucket(best, "age_group", code_lists, schema.AGE_LIST)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schema
 from tillroll.functions import calendar, codes
-from tillroll.operators.rows import keep_one, require, row_tie_break, top_k
+from tillroll.operators.rows import grouped, keep_one, require, row_tie_break, top_k
 from tillroll.sources.tables import read_code_lists, read_purchases
 
 TOP_PRODUCTS_K = 10
@@ -29,16 +29,20 @@ TOP_RECORDS_K = 5
 # --- Units and sales per customer -------------------------------------------
 
 
-def customer_totals(purchases: DataFrame) -> DataFrame:
+def customer_totals(purchases: DataFrame, mask: bool = False) -> DataFrame:
     """Units and sales per customer id (exact text; the empty string is a customer).
 
     Partial aggregation sums each map task's rows before the shuffle, so a walk-in
-    account holding a tenth of all rows ships one partial row per task.
+    account holding a tenth of all rows ships one partial row per task. ``mask``
+    drops bad rows after grouping instead of before (see
+    :func:`tillroll.operators.rows.grouped`); use it over freshly parsed text.
     """
-    return (
-        require(purchases, ["customer_id", "qty", "sales"])
-        .groupBy("customer_id")
-        .agg(F.sum("qty").alias("total_qty"), F.sum("sales").alias("total_sales"))
+    return grouped(
+        purchases,
+        ["customer_id", "qty", "sales"],
+        {"customer_id": F.col("customer_id")},
+        {"total_qty": F.col("qty"), "total_sales": F.col("sales")},
+        mask=mask,
     )
 
 
@@ -57,12 +61,14 @@ GROUP BY customer_id
 # --- Units and sales per month name -----------------------------------------
 
 
-def monthly_sales(purchases: DataFrame) -> DataFrame:
+def monthly_sales(purchases: DataFrame, mask: bool = False) -> DataFrame:
     """Units and sales per English month name; the same month of all years merges."""
-    return (
-        require(purchases, ["txn_ts", "qty", "sales"])
-        .groupBy(calendar.month_name(F.col("txn_ts")).alias("month_name"))
-        .agg(F.sum("qty").alias("total_qty"), F.sum("sales").alias("total_sales"))
+    return grouped(
+        purchases,
+        ["txn_ts", "qty", "sales"],
+        {"month_name": calendar.month_name(F.col("txn_ts"))},
+        {"total_qty": F.col("qty"), "total_sales": F.col("sales")},
+        mask=mask,
     )
 
 
@@ -82,14 +88,15 @@ GROUP BY 1
 # --- Sales per weekday -------------------------------------------------------
 
 
-def weekday_sales(purchases: DataFrame) -> DataFrame:
+def weekday_sales(purchases: DataFrame, mask: bool = False) -> DataFrame:
     """Sales per weekday name of the true date, ascending by total then name."""
-    return (
-        require(purchases, ["txn_ts", "sales"])
-        .groupBy(calendar.weekday_name(F.col("txn_ts")).alias("weekday_name"))
-        .agg(F.sum("sales").alias("total_sales"))
-        .orderBy("total_sales", "weekday_name")
-    )
+    return grouped(
+        purchases,
+        ["txn_ts", "sales"],
+        {"weekday_name": calendar.weekday_name(F.col("txn_ts"))},
+        {"total_sales": F.col("sales")},
+        mask=mask,
+    ).orderBy("total_sales", "weekday_name")
 
 
 def weekday_sales_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,19 +148,19 @@ FROM per_label GROUP BY total_sales ORDER BY total_sales
 # --- Lines and customers per area --------------------------------------------
 
 
-def area_counts(purchases: DataFrame) -> DataFrame:
+def area_counts(purchases: DataFrame, mask: bool = False) -> DataFrame:
     """Rows and distinct customers per exact area value ('E', 'E ' and 'e' differ).
 
     The distinct count is planned in two steps (first on (area, customer), then
     per area), so a hot area never gathers its customer ids in one task.
     """
-    return (
-        require(purchases, ["area", "customer_id"])
-        .groupBy("area")
-        .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-        )
+    return grouped(
+        purchases,
+        ["area", "customer_id"],
+        {"area": F.col("area")},
+        line_count="line_count",
+        distinct={"customer_count": F.col("customer_id")},
+        mask=mask,
     )
 
 
@@ -171,20 +178,22 @@ GROUP BY area
 # --- Cost per unit -----------------------------------------------------------
 
 
-def _product_cost_sums(purchases: DataFrame) -> DataFrame:
-    return (
-        require(purchases, ["product_id", "qty", "cost"])
-        .groupBy("product_id")
-        .agg(F.sum("cost").alias("total_cost"), F.sum("qty").alias("total_qty"))
+def _product_cost_sums(purchases: DataFrame, mask: bool = False) -> DataFrame:
+    return grouped(
+        purchases,
+        ["product_id", "qty", "cost"],
+        {"product_id": F.col("product_id")},
+        {"total_cost": F.col("cost"), "total_qty": F.col("qty")},
+        mask=mask,
     )
 
 
-def product_unit_cost(purchases: DataFrame) -> DataFrame:
+def product_unit_cost(purchases: DataFrame, mask: bool = False) -> DataFrame:
     """Quantity-weighted cost per unit: sum(cost) / sum(qty), null when sum(qty) is 0.
 
     Returns take part in both sums; this is not the mean of per-row ratios.
     """
-    return _product_cost_sums(purchases).select(
+    return _product_cost_sums(purchases, mask).select(
         "product_id",
         F.try_divide(F.col("total_cost").cast("double"), F.col("total_qty")).alias("unit_cost"),
     )
@@ -225,27 +234,24 @@ GROUP BY product_id
 # --- Profit and markup per product -------------------------------------------
 
 
-def _product_margin_sums(purchases: DataFrame) -> DataFrame:
-    return (
-        require(purchases, ["product_id", "qty", "cost", "sales"])
-        .groupBy("product_id")
-        .agg(
-            F.sum("sales").alias("total_sales"),
-            F.sum("cost").alias("total_cost"),
-            F.sum("qty").alias("total_qty"),
-        )
-        .withColumn("profit", F.col("total_sales") - F.col("total_cost"))
-    )
+def _product_margin_sums(purchases: DataFrame, mask: bool = False) -> DataFrame:
+    return grouped(
+        purchases,
+        ["product_id", "qty", "cost", "sales"],
+        {"product_id": F.col("product_id")},
+        {"total_sales": F.col("sales"), "total_cost": F.col("cost"), "total_qty": F.col("qty")},
+        mask=mask,
+    ).withColumn("profit", F.col("total_sales") - F.col("total_cost"))
 
 
-def product_margin(purchases: DataFrame) -> DataFrame:
+def product_margin(purchases: DataFrame, mask: bool = False) -> DataFrame:
     """Profit, markup on cost (profit * 100 / cost) and units per product.
 
     Markup is null when total cost is 0. Ordered by markup ascending (nulls last),
     then product id; equal markups keep all their products.
     """
     return (
-        _product_margin_sums(purchases)
+        _product_margin_sums(purchases, mask)
         .select(
             "product_id",
             "profit",
@@ -319,19 +325,21 @@ SELECT product_id, profit, margin_pct, total_qty FROM r WHERE rn = 1 ORDER BY ma
 # --- Best-selling products ---------------------------------------------------
 
 
-def _product_sales(purchases: DataFrame) -> DataFrame:
-    return (
-        require(purchases, ["product_id", "sales"])
-        .groupBy("product_id")
-        .agg(F.sum("sales").alias("total_sales"))
+def _product_sales(purchases: DataFrame, mask: bool = False) -> DataFrame:
+    return grouped(
+        purchases,
+        ["product_id", "sales"],
+        {"product_id": F.col("product_id")},
+        {"total_sales": F.col("sales")},
+        mask=mask,
     )
 
 
-def top_products(purchases: DataFrame, k: int = TOP_PRODUCTS_K) -> DataFrame:
+def top_products(purchases: DataFrame, k: int = TOP_PRODUCTS_K, mask: bool = False) -> DataFrame:
     """The ``k`` products with the greatest total sales; a tie at the cut goes to
     the greater product id. Planned as a bounded TakeOrderedAndProject."""
     return top_k(
-        _product_sales(purchases),
+        _product_sales(purchases, mask),
         [F.col("total_sales").desc(), F.col("product_id").desc()],
         k,
     )
@@ -375,17 +383,21 @@ GROUP BY total_sales ORDER BY total_sales DESC LIMIT 10
 """
 
 
-def top_products_by_age(purchases: DataFrame, k: int = TOP_PER_AGE_K) -> DataFrame:
+def top_products_by_age(
+    purchases: DataFrame, k: int = TOP_PER_AGE_K, mask: bool = False
+) -> DataFrame:
     """The ``k`` best-selling products within each age code.
 
     The code is trimmed with case kept ('G ' joins 'G'; 'g' stays apart) and
     every code is ranked on its own. Sales are summed per (code, product) before
     ranking, so a hot code costs one row per product, not one per purchase.
     """
-    sums = (
-        require(purchases, ["age_group", "product_id", "sales"])
-        .groupBy(codes.trimmed_code(F.col("age_group")).alias("age_group"), "product_id")
-        .agg(F.sum("sales").alias("total_sales"))
+    sums = grouped(
+        purchases,
+        ["age_group", "product_id", "sales"],
+        {"age_group": codes.trimmed_code(F.col("age_group")), "product_id": F.col("product_id")},
+        {"total_sales": F.col("sales")},
+        mask=mask,
     )
     return top_k(
         sums, [F.col("total_sales").desc(), F.col("product_id").desc()], k, within=["age_group"]
