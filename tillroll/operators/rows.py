@@ -126,3 +126,17 @@ def grouped(
     if line_count:
         out = out.withColumnRenamed("_ok_rows", line_count)
     return out.select(*order)
+
+
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``df`` where ``condition`` holds, kept without a Filter.
+
+    Each row becomes an array of itself, or null where the condition fails, and
+    ``explode`` emits the kept rows. Catalyst pushes an ordinary filter on
+    computed columns below the projection that computes them and evaluates those
+    expressions again inside the filter. Use this when the columns come from an
+    expensive projection such as a text parse; over stored typed columns prefer a
+    plain ``where``, which can reach the Parquet scan.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.explode(F.when(condition, F.array(row))).alias("_kept")).select("_kept.*")

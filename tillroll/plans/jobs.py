@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll import schema
 from tillroll.functions import codes
 from tillroll.functions.parse import field, parse_long, split_fields
-from tillroll.operators.rows import rejected, top_k
+from tillroll.operators.rows import all_present, rows_where, top_k
 from tillroll.plans import reports
 from tillroll.plans.landing import PARSED_LINES_CTE, parse_lines
 from tillroll.sources import text_reports as sink
@@ -73,10 +73,12 @@ def top_products_by_age_job(lines: DataFrame, code_lists: DataFrame) -> DataFram
 def top_transaction_job(lines: DataFrame) -> DataFrame:
     """The accepted raw line with the greatest sales; ties go to the greatest
     line text in byte order. Only the sales field is parsed."""
-    rows = lines.select(
-        "line", parse_long(field(split_fields("line"), 8)).alias("sales")
-    ).where(F.col("sales").isNotNull())
-    return top_k(rows, [F.col("sales").desc(), F.col("line").desc()], 1)
+    rows = lines.select("line", parse_long(field(split_fields("line"), 8)).alias("sales"))
+    return top_k(
+        rows_where(rows, F.col("sales").isNotNull()),
+        [F.col("sales").desc(), F.col("line").desc()],
+        1,
+    )
 
 
 def top_records_by_age_code_job(lines: DataFrame, k: int = TOP_RECORDS_K) -> DataFrame:
@@ -86,9 +88,8 @@ def top_records_by_age_code_job(lines: DataFrame, k: int = TOP_RECORDS_K) -> Dat
     ``max(line)`` per code aggregates partially in each map task, so a code held
     by a third of all lines still ships one row per task.
     """
-    coded = lines.select(field(split_fields("line"), 2).alias("age_group"), "line").where(
-        F.col("age_group").isNotNull()
-    )
+    coded = lines.select(field(split_fields("line"), 2).alias("age_group"), "line")
+    coded = rows_where(coded, F.col("age_group").isNotNull())
     best = coded.groupBy("age_group").agg(F.max("line").alias("line"))
     return top_k(best, [F.col("age_group").desc()], k)
 
@@ -251,8 +252,13 @@ JOBS: dict[str, Job] = {
 
 
 def rejected_line_count(lines: DataFrame, used: tuple[str, ...]) -> int:
-    """Number of lines with a null, after parsing, in a field the job uses."""
-    return rejected(parse_lines(lines), list(used)).count()
+    """Number of lines with a null, after parsing, in a field the job uses.
+
+    Counted with a conditional count rather than a filter, so each line is
+    parsed once (only the used fields; the rest are pruned).
+    """
+    row = parse_lines(lines).agg(F.count_if(~all_present(list(used)))).first()
+    return int(row[0])
 
 
 def run_job(

@@ -20,7 +20,7 @@ from tillroll.functions.parse import (
     parsed_columns,
     split_fields,
 )
-from tillroll.operators.rows import all_present
+from tillroll.operators.rows import all_present, rows_where
 from tillroll.sources.tables import read_lines
 
 FIELDS = len(schema.PURCHASE_COLUMNS)
@@ -100,14 +100,14 @@ def ingest_transaction_lines(lines: DataFrame) -> DataFrame:
     numbers parse. Text keeps its spaces and case; repeated lines are all kept.
     """
     checked = _with_checks(lines)
-    return checked.where(_accepted(F.col("_n_fields"))).select(*PARSED_COLUMNS)
+    return rows_where(checked, _accepted(F.col("_n_fields"))).select(*PARSED_COLUMNS)
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Every line that is not accepted, with file_name, line_no, the raw line and
     a reason: blank, short, bad_date or bad_number (first that applies)."""
     checked = _with_checks(lines)
-    return checked.where(~_accepted(F.col("_n_fields"))).select(
+    return rows_where(checked, ~_accepted(F.col("_n_fields"))).select(
         *KEY_COLUMNS, "line", _reason(F.col("_n_fields"), F.col("line")).alias("reason")
     )
 
@@ -128,18 +128,14 @@ def write_ingest(lines: DataFrame, output_dir: str) -> dict[str, str]:
     """Write accepted rows as a typed Parquet table and rejected lines to a
     quarantine folder, both under ``output_dir``, which must not exist yet.
 
-    Each output is one scan with the parse as a projection: no shuffle and no
-    cache of the input, whose size is unbounded. Returns the paths written.
+    Each output is one scan with the parse as a projection, each line parsed
+    once: no shuffle and no cache of the input, whose size is unbounded.
+    Returns the paths written.
     """
     accepted_path = os.path.join(output_dir, "purchases")
     quarantine_path = os.path.join(output_dir, "quarantine")
-    checked = _with_checks(lines).withColumn("_accepted", _accepted(F.col("_n_fields")))
-    checked.where("_accepted").select(*PARSED_COLUMNS).write.mode("errorifexists").parquet(
-        accepted_path
-    )
-    checked.where(~F.col("_accepted")).select(
-        *KEY_COLUMNS, "line", _reason(F.col("_n_fields"), F.col("line")).alias("reason")
-    ).write.mode("errorifexists").parquet(quarantine_path)
+    ingest_transaction_lines(lines).write.mode("errorifexists").parquet(accepted_path)
+    quarantined_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
     return {"purchases": accepted_path, "quarantine": quarantine_path}
 
 
