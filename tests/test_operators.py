@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import codes
-from tillroll.operators.rows import keep_one, require, top_k
+from tillroll.operators.rows import grouped, keep_one, require, rows_where, top_k
 
 
 def test_require_drops_or_fails(spark):
@@ -49,3 +49,24 @@ def test_bucket_by_literal_map_and_by_join_agree(spark, code_lists, monkeypatch)
     joined = codes.assign_bucket(df, "area", code_lists, "area")
     assert "Join" in joined._jdf.queryExecution().executedPlan().toString()
     assert _buckets(joined) == inline
+
+
+def test_grouped_masked_equals_filtered(spark):
+    rows = [("a", 1, 10), ("a", None, 5), (None, 2, 3), ("b", 4, None), ("b", 1, 1), ("c", None, None)]
+    df = spark.createDataFrame(rows, "k string, q long, s long")
+    def run(mask):
+        out = grouped(
+            df, ["k", "q", "s"], {"k": F.col("k")}, {"tq": F.col("q"), "ts": F.col("s")},
+            line_count="n", distinct={"d": F.col("q")}, mask=mask,
+        )
+        return out.columns, sorted(map(tuple, out.collect()))
+
+    assert run(True) == run(False) == (["k", "tq", "ts", "n", "d"], [("a", 1, 10, 1, 1), ("b", 1, 1, 1, 1)])
+
+
+def test_rows_where_keeps_matching_rows(spark):
+    df = spark.createDataFrame([(1, "x"), (None, "y"), (3, None)], "a long, b string")
+    kept = rows_where(df, F.col("a").isNotNull())
+    assert kept.columns == ["a", "b"]
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "x"), (3, None)]
+    assert rows_where(df, F.lit(False)).count() == 0
