@@ -100,13 +100,14 @@ def grouped(
     the plan differs. When the columns come out of a text parse, Catalyst pushes
     an early filter below the parse and evaluates the parse again inside it;
     masking keeps it to one evaluation per row, which halves the parse cost of
-    reports that run straight from landing text.
+    reports that run straight from landing text. All bad rows share the null
+    key; partial aggregation folds them to one row per task before the shuffle.
     """
     sums = sums or {}
     distinct = distinct or {}
     order = [*keys, *sums, *([line_count] if line_count else []), *distinct]
     if not mask:
-        aggs = [c.alias(name) for name, c in ((n, F.sum(v)) for n, v in sums.items())]
+        aggs = [F.sum(v).alias(n) for n, v in sums.items()]
         if line_count:
             aggs.append(F.count(F.lit(1)).alias(line_count))
         aggs += [F.count_distinct(v).alias(n) for n, v in distinct.items()]
