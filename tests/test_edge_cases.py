@@ -4,12 +4,23 @@ ordering of keys, empty ids and empty input."""
 from __future__ import annotations
 
 import datetime
+import inspect
 
 import pytest
 
 from tillroll import schema
-from tillroll.plans import landing
+from tillroll.plans import (
+    approximate,
+    baskets,
+    customers,
+    landing,
+    models,
+    periods,
+    products,
+    quality,
+)
 from tillroll.plans import reports as R
+from tillroll.sources.tables import read_code_lists
 
 TS = datetime.datetime(2001, 1, 5)
 
@@ -85,3 +96,17 @@ def test_empty_input_keeps_the_schema(spark):
     lines = spark.createDataFrame([], schema.LINE_SCHEMA)
     assert landing.line_quality_audit(lines).count() == 0
     assert landing.ingest_transaction_lines(lines).columns == landing.PARSED_COLUMNS
+
+
+def test_every_purchase_report_accepts_empty_input(spark, small_dir):
+    empty = spark.createDataFrame([], schema.PURCHASE_SCHEMA)
+    code_lists = read_code_lists(spark, small_dir)
+    for module in (R, periods, customers, products, quality, baskets, approximate, models):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if not params or params[0] != "purchases":
+                continue
+            args = [empty] + ([code_lists] if "code_lists" in params else [])
+            assert fn(*args).count() == 0, name
