@@ -41,15 +41,16 @@ def catch_all_bucket(code_lists: DataFrame, list_name: str) -> int:
 def bucket_map(code_lists: DataFrame, list_name: str) -> tuple[dict[str, int], int] | None:
     """Read one code list as ``({code: bucket}, catch_all_bucket)``.
 
-    Returns None when the list is longer than :data:`MAX_INLINE_CODES`; its size
-    is checked before anything is brought to the driver.
+    Returns None when the list is longer than :data:`MAX_INLINE_CODES`; no more
+    than one row past that limit is ever brought to the driver.
     """
-    rows = _list_rows(code_lists, list_name)
-    if rows.limit(MAX_INLINE_CODES + 1).count() > MAX_INLINE_CODES:
+    # One bounded read: at most one row past the limit ever reaches the driver.
+    rows = _list_rows(code_lists, list_name).limit(MAX_INLINE_CODES + 1).collect()
+    if len(rows) > MAX_INLINE_CODES:
         return None
     mapping: dict[str, int] = {}
     catch_all = None
-    for r in rows.collect():
+    for r in rows:
         if r["catch_all"]:
             catch_all = int(r["bucket"])
         elif r["code"] is not None:
