@@ -102,14 +102,16 @@ def frequent_item_sets(baskets: DataFrame, min_support: int = MIN_SUPPORT) -> Da
     mine again at every use, so they are stored the same way.
     """
     spark = baskets.sparkSession
-    # Every core should build conditional FP-trees: the stored copy is spread
-    # over at least as many partitions as the cluster has cores, because
-    # FP-growth's tree building runs once per input partition.
     partitions = max(
         spark.sparkContext.defaultParallelism,
         int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
-    stored = stored_copy(baskets.select("items").repartition(partitions), "basket-items")
+    stored = stored_copy(baskets.select("items"), "basket-items")
+    # FP-growth builds conditional FP-trees once per input partition, so every
+    # core should get a share. A large stored table already reads back in many
+    # splits; only a small one is spread out, at the cost of a small shuffle.
+    if stored.rdd.getNumPartitions() < partitions:
+        stored = stored.repartition(partitions)
     n = stored.count()
     if n == 0:
         return spark.createDataFrame([], "items array<string>, size int, support bigint")
