@@ -86,8 +86,12 @@ def text_key(text: str | None) -> int:
     return xxhash.xxh64_intdigest((text or "").encode("utf-8", "surrogatepass"), 1)
 
 
-def _count_bucket(min_share: float, pseudo_count: float):
-    """Count the words of one bucket over the training texts and look up every text."""
+def _count_bucket(buckets: int, min_share: float, min_count: int, pseudo_count: float):
+    """Count the words of one bucket over the training texts and look up every text.
+
+    What the texts' words add to their scores leaves packed by text bucket, as it
+    came, so the number of rows does not grow with texts times buckets.
+    """
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.concatenate([np.frombuffer(b, np.uint64) for b in rows["hashes"]])
@@ -112,21 +116,39 @@ def _count_bucket(min_share: float, pseudo_count: float):
         logs = np.bincount(of, copies * np.log10(own + pseudo_count), len(texts))
         known = np.bincount(of, copies * (own > 0), len(texts)).astype(np.int64)
         seen = int(total.sum())
-        frequent = np.flatnonzero(total >= max(1, min_share * seen))
-        return pd.DataFrame(
-            {
-                "kind": np.repeat(["text", "word", "sum"], [len(texts), len(frequent), 1]),
-                "key": np.concatenate([texts, vocabulary[frequent], np.zeros(1, np.uint64)]).view(
-                    np.int64
-                ),
-                "n": np.concatenate([known, total[frequent], [seen]]).astype(np.int64),
-                "value": np.concatenate([logs, np.zeros(len(frequent)), [(total > 0).sum()]]),
-            }
-        )
+        frequent = np.flatnonzero(total >= max(min_count, min_share * seen))
+        word = pd.DataFrame({"kind": "word", "key": vocabulary[frequent].view(np.int64)})
+        word["n"] = total[frequent]
+        whole = pd.DataFrame({"kind": ["sum"], "key": [int((total > 0).sum())], "n": [seen]})
+        part = (texts % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        parts, first = np.unique(part[order], return_index=True)
+        packed = [
+            (texts[at].tobytes(), known[at].tobytes(), logs[at].tobytes())
+            for at in np.split(order, first[1:])
+        ]
+        text = pd.DataFrame(packed, columns=["keys", "known", "logs"])
+        return pd.concat([word, whole, text.assign(kind="text", key=parts, n=0)])
 
     return count
 
 
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sum over all word buckets what they hold on the texts of one text bucket."""
+    keys, of = np.unique(
+        np.concatenate([np.frombuffer(b, np.uint64) for b in rows["keys"]]), return_inverse=True
+    )
+    known = np.concatenate([np.frombuffer(b, np.int64) for b in rows["known"]])
+    logs = np.concatenate([np.frombuffer(b, float) for b in rows["logs"]])
+    return pd.DataFrame(
+        {
+            "key": keys.view(np.int64),
+            "n_known": np.bincount(of, known, len(keys)).astype(np.int64),
+            "logs": np.bincount(of, logs, len(keys)),
+        }
+    )
+
+
 # --- the tree ----------------------------------------------------------------------
 
 
@@ -290,11 +312,12 @@ def score_texts(
         )
         .groupBy("bucket")
         .applyInPandas(
-            _count_bucket(min_share, PSEUDO_COUNT), "kind string, key long, n long, value double"
+            _count_bucket(buckets, min_share, min_count, PSEUDO_COUNT),
+            "kind string, key long, n long, keys binary, known binary, logs binary",
         )
     )
     counted = stored_copy(counted, "word-counts")
-    total, distinct = counted.where("kind = 'sum'").agg(F.sum("n"), F.sum("value")).first()
+    total, distinct = counted.where("kind = 'sum'").agg(F.sum("n"), F.sum("key")).first()
     total, distinct = int(total or 0), int(distinct or 0)
     root_total = total + PSEUDO_COUNT * (distinct + 1)
 
@@ -350,7 +373,7 @@ def score_texts(
     root = (
         counted.where("kind = 'text'")
         .groupBy("key")
-        .agg(F.sum("n").alias("n_known"), F.sum("value").alias("logs"))
+        .applyInPandas(_add_up, "key long, n_known long, logs double")
     )
     base = F.col("logs") - F.col("n_tokens") * F.lit(float(np.log10(root_total)))
     return scored.join(root, "key").select(
