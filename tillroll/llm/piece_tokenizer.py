@@ -27,7 +27,7 @@ VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 _LITERAL = "\udfff"  # stands for U+2581 itself while encoding; no valid text holds it
 _NORMAL, _BYTE = 1, 6
-_CACHE_WORDS = 400_000
+_CACHE_WORDS = 150_000
 
 
 class PieceTokenizer:
@@ -82,7 +82,7 @@ class PieceTokenizer:
         return re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 
     @cached_property
-    def _known(self) -> dict[str, array]:
+    def _known(self) -> dict[str, bytes]:
         return {}
 
     def best_path(self, text: str) -> tuple[float, array]:
@@ -119,21 +119,20 @@ class PieceTokenizer:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Piece numbers of a text; none for a null or empty one."""
-        found = array("i")
-        if text:
-            known = self._known
-            if len(known) > _CACHE_WORDS:
-                known.clear()
-            for part in self._cut.findall(
-                SPACE + text.replace(SPACE, _LITERAL).replace(" ", SPACE)
-            ):
-                path = known.get(part)
-                if path is None:
-                    path = self.best_path(part)[1]
-                    if len(part) < 40:
-                        known[part] = path
-                found.extend(path)
-        return np.frombuffer(found, np.int32) if found else np.zeros(0, np.int32)
+        if not text:
+            return np.zeros(0, np.int32)
+        known = self._known
+        if len(known) > _CACHE_WORDS:
+            known.clear()
+        found = []
+        for part in self._cut.findall(SPACE + text.replace(SPACE, _LITERAL).replace(" ", SPACE)):
+            path = known.get(part)
+            if path is None:
+                path = self.best_path(part)[1].tobytes()
+                if len(part) < 40:
+                    known[part] = path
+            found.append(path)
+        return np.frombuffer(b"".join(found), np.int32)
 
     @cached_property
     def _spelled(self) -> list[bytes]:
@@ -172,8 +171,8 @@ def encode_documents(
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = shared.value
         for frame in frames:
-            for at in range(0, len(frame), 1000):
-                part = frame.iloc[at : at + 1000]
+            for at in range(0, len(frame), 500):
+                part = frame.iloc[at : at + 500]
                 found = [tokens.encode(t) for t in part["text"]]
                 yield pd.DataFrame(
                     {
