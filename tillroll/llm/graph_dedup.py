@@ -96,7 +96,8 @@ class SmallWorldGraph:
 
     def _entries(self, query: np.ndarray, size: int) -> np.ndarray:
         """Start points for a search in the layer below those already built."""
-        start = np.argsort(-(query @ self.vectors[: min(size, 64)].T), axis=1)[:, :4]
+        top = min(size, 64, *map(len, self.layers[:1]))
+        start = np.argsort(-(query @ self.vectors[:top].T), axis=1)[:, :4]
         for layer in self.layers:
             if len(layer) <= size:
                 start = self._walk(layer, len(layer), query, start, 8)[0][:, :4]
