@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillroll import schema
@@ -77,3 +78,14 @@ def test_frequent_sets_match_brute_force(spark):
 def test_frequent_sets_of_empty_input(spark):
     df = spark.createDataFrame([], schema.PURCHASE_SCHEMA)
     assert B.frequent_product_sets(df).count() == 0
+
+
+def test_pairs_of_a_basket_with_several_hundred_products(spark):
+    """A made-up huge basket, ten times at different minutes, among small ones."""
+    names = [f"P{i:03d}" for i in range(400)]
+    rows = [_row("0000000000", minute, p) for minute in range(10) for p in names]
+    rows += [_row("c1", minute, p) for minute in range(5) for p in ("P000", "P001", "rare")]
+    pairs = B.frequent_product_pairs(spark.createDataFrame(rows, schema.PURCHASE_SCHEMA), 10)
+    assert pairs.count() == 400 * 399 // 2
+    top = pairs.orderBy(F.desc("support")).first()
+    assert tuple(top) == ("P000", "P001", 15)

@@ -41,14 +41,12 @@ def _buckets(df):
     return {r["area"]: r["bucket"] for r in df.collect()}
 
 
-def test_bucket_by_literal_map_and_by_join_agree(spark, code_lists, monkeypatch):
+def test_buckets_of_listed_and_other_codes(spark, code_lists):
     df = spark.createDataFrame([("A",), (" B ",), ("e",), ("H",), (None,)], "area string")
-    inline = _buckets(codes.assign_bucket(df, "area", code_lists, "area"))
-    assert inline == {"A": 0, " B ": 1, "e": 5, "H": 5, None: 5}
-    monkeypatch.setattr(codes, "MAX_INLINE_CODES", 2)
-    joined = codes.assign_bucket(df, "area", code_lists, "area")
-    assert "Join" in joined._jdf.queryExecution().executedPlan().toString()
-    assert _buckets(joined) == inline
+    twice = code_lists.union(code_lists.selectExpr("list_name", "code", "bucket + 3", "false").limit(1))
+    for listed in (code_lists, twice):
+        got = _buckets(codes.assign_bucket(df, "area", listed, "area"))
+        assert got == {"A": 0, " B ": 1, "e": 5, "H": 5, None: 5}
 
 
 def test_grouped_masked_equals_filtered(spark):

@@ -76,3 +76,12 @@ def test_parse_matches_the_rule_by_hand(spark, batch):
     assert len(got) == len(batch)
     for i, line in enumerate(batch):
         assert got[i] == parse_by_hand(line), line
+
+
+def test_a_final_line_break_is_part_of_the_field(spark):
+    # Made-up lines that end in a carriage return or hold one inside.
+    lines = ["2024-01-01 10:00:00;1;A;B;1;P;1;5;5\r", "2024-01-01 10:00:00\n;1;A;B;1;P;1\r;5;5"]
+    df = spark.createDataFrame([("f", i, None, x) for i, x in enumerate(lines)], schema.LINE_SCHEMA)
+    first, second = parse_lines(df).orderBy("line_no").collect()
+    assert (first["qty"], first["sales"]) == (1, None)
+    assert (second["txn_ts"], second["qty"], second["sales"]) == (None, None, 5)

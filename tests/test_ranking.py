@@ -44,3 +44,26 @@ def test_positions_and_running_sums(spark):
         assert by_id[pid]["before"] == running
         assert by_id[pid]["grand"] == total
         running += v
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_tiles_of_many_rows(spark, reuse):
+    """More rows than Spark samples to choose the slices' bounds."""
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(120_000).select("id", (F.xxhash64("id") % 5000).alias("v"))
+        order = [F.col("v").desc(), F.col("id").asc()]
+        got = with_tile(df, order, 5, "tile", num_slices=16)
+        got = with_position(got, order, running_sum="v", num_slices=16)
+        everything = Window.orderBy(*order)
+        want = df.select(
+            "id",
+            F.ntile(5).over(everything).alias("tile_"),
+            (F.row_number().over(everything) - 1).alias("position_"),
+            (F.sum("v").over(everything.rowsBetween(Window.unboundedPreceding, 0)) - F.col("v")).alias("before_"),
+        )
+        right = got.join(want, "id").where("tile = tile_ and position = position_ and sum_before = before_")
+        assert right.count() == 120_000
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

@@ -65,3 +65,11 @@ def test_text_landing_input(spark, small_dir, scratch):
     from_text = jobs.customer_totals_job(read_landing(spark, text_dir, "text"))
     from_table = jobs.customer_totals_job(read_lines(spark, small_dir))
     assert sorted(map(tuple, from_text.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_ingest_refuses_any_existing_folder(spark, small_dir, scratch):
+    out = os.path.join(scratch, "kept")
+    os.makedirs(out)
+    with pytest.raises(FileExistsError):
+        landing.write_ingest(read_lines(spark, small_dir), out)
+    assert os.listdir(out) == []

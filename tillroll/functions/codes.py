@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Code lists larger than this are joined instead of inlined as a literal map.
-MAX_INLINE_CODES = 10_000
-
 
 def trimmed_code(code: Column) -> Column:
     """The code with leading and trailing spaces removed; case is kept."""
@@ -23,7 +18,7 @@ def clean_code(code: Column) -> Column:
 
 def is_clean_code(code: Column) -> Column:
     """True when the raw value is exactly one capital letter A-Z; false for null."""
-    return F.coalesce(code.rlike("^[A-Z]$"), F.lit(False))
+    return F.coalesce(code.rlike(r"^[A-Z]\z"), F.lit(False))
 
 
 def _list_rows(code_lists: DataFrame, list_name: str) -> DataFrame:
@@ -38,49 +33,14 @@ def catch_all_bucket(code_lists: DataFrame, list_name: str) -> int:
     return int(row["bucket"])
 
 
-def bucket_map(code_lists: DataFrame, list_name: str) -> tuple[dict[str, int], int] | None:
-    """Read one code list as ``({code: bucket}, catch_all_bucket)``.
-
-    Returns None when the list is longer than :data:`MAX_INLINE_CODES`; no more
-    than one row past that limit is ever brought to the driver.
-    """
-    # One bounded read: at most one row past the limit ever reaches the driver.
-    rows = _list_rows(code_lists, list_name).limit(MAX_INLINE_CODES + 1).collect()
-    if len(rows) > MAX_INLINE_CODES:
-        return None
-    mapping: dict[str, int] = {}
-    catch_all = None
-    for r in rows:
-        if r["catch_all"]:
-            catch_all = int(r["bucket"])
-        elif r["code"] is not None:
-            mapping[r["code"]] = int(r["bucket"])
-    if catch_all is None:
-        raise ValueError(f"code list {list_name!r} has no catch-all row")
-    return mapping, catch_all
-
-
-def bucket_of(code: Column, mapping: dict[str, int], catch_all: int) -> Column:
-    """Bucket of the trimmed code through a literal map; the catch-all otherwise."""
-    if not mapping:
-        return F.lit(catch_all).cast("int")
-    literal = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items()))
-    return F.coalesce(F.try_element_at(literal, trimmed_code(code)), F.lit(catch_all)).cast("int")
-
-
 def assign_bucket(
     df: DataFrame, code_col: str, code_lists: DataFrame, list_name: str, out: str = "bucket"
 ) -> DataFrame:
     """Add the bucket of ``code_col`` (trimmed, case kept) from a code list.
 
-    A short list becomes a literal map inside the projection (no join, no
-    shuffle). A list beyond :data:`MAX_INLINE_CODES` is joined on the trimmed
-    code instead, letting Spark pick the join strategy from its size.
+    The list is joined on the trimmed code; Spark broadcasts it while it is small. A
+    code listed twice has its smallest bucket, and codes not listed the catch-all one.
     """
-    inline = bucket_map(code_lists, list_name)
-    if inline is not None:
-        mapping, catch_all = inline
-        return df.withColumn(out, bucket_of(F.col(code_col), mapping, catch_all))
     catch_all = catch_all_bucket(code_lists, list_name)
     listed = (
         _list_rows(code_lists, list_name)

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tillroll import schema
 
 # Exact shape of a timestamp field and of an integer field (after trimming spaces).
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# `$` would also match before a final line break; `\z` matches at the very end only.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column | str) -> Column:

@@ -4,6 +4,10 @@ A window with no ``partitionBy`` moves every row into one task. Here the rows ar
 range-partitioned on the order instead; each task numbers its own slice, and a
 table of per-slice counts and sums (one row per slice, so its size is bounded by
 the partition count) turns local numbers into global ones.
+
+Spark samples the rows to choose the slices' bounds, and chooses anew whenever it
+runs the shuffle again. The numbered slices are therefore stored once, and both the
+counts and the rows are read from that copy.
 """
 
 from __future__ import annotations
@@ -13,12 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import stored_copy
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def _slices(df: DataFrame, order: Sequence[Column], num_slices: int | None) -> DataFrame:
     n = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    sliced = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -26,6 +32,7 @@ def _slices(df: DataFrame, order: Sequence[Column], num_slices: int | None) -> D
         .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
         .drop("_mid")
     )
+    return stored_copy(sliced, "ranked-slices")
 
 
 def with_position(

@@ -78,8 +78,8 @@ SELECT basket_lines, count(*) AS baskets FROM (
 def basket_item_sets(purchases: DataFrame) -> DataFrame:
     """Each basket's distinct products as a sorted array, column ``items``.
 
-    An array holds one basket's distinct products, so its size is bounded by the
-    product range of one checkout, never by the data.
+    Purchases of the walk-in account at the same second form one basket, so the
+    largest baskets grow slowly with the data (38 products in 300,000 rows).
     """
     return (
         require(purchases, ["customer_id", "txn_ts", "product_id"])
@@ -108,10 +108,8 @@ def frequent_item_sets(baskets: DataFrame, min_support: int = MIN_SUPPORT) -> Da
     )
     stored = stored_copy(baskets.select("items"), "basket-items")
     # FP-growth builds conditional FP-trees once per input partition, so every
-    # core should get a share. A large stored table already reads back in many
-    # splits; only a small one is spread out, at the cost of a small shuffle.
-    if stored.rdd.getNumPartitions() < partitions:
-        stored = stored.repartition(partitions)
+    # core should get a share.
+    stored = stored.repartition(partitions)
     n = stored.count()
     if n == 0:
         return spark.createDataFrame([], "items array<string>, size int, support bigint")
@@ -139,15 +137,39 @@ def frequent_product_sets_from_tables(spark: SparkSession, data_dir: str) -> Dat
     return frequent_product_sets(read_purchases(spark, data_dir))
 
 
+def _singles_and_pairs(
+    purchases: DataFrame, min_support: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Products per basket, and the frequent products and pairs with their basket counts.
+
+    A pair is never more frequent than its products, so infrequent products leave the
+    baskets before any pair is formed. Pairs are counted within each task before the
+    shuffle.
+    """
+    items = require(purchases, ["customer_id", "txn_ts", "product_id"])
+    items = stored_copy(items.select(*BASKET_KEYS, "product_id").distinct(), "basket-products")
+    singles = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
+    singles = stored_copy(singles.where(F.col("support") >= min_support), "frequent-products")
+    baskets = (
+        items.join(singles.select("product_id"), "product_id", "left_semi")
+        .groupBy(*BASKET_KEYS)
+        .agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+        .where(F.size("items") > 1)
+    )
+    firsts = baskets.select("items", F.posexplode("items").alias("at", "product_a"))
+    pairs = (
+        firsts.select("product_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("support"))
+        .where(F.col("support") >= min_support)
+    )
+    return items, singles, pairs
+
+
 def frequent_product_pairs(purchases: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Pairs of different products (a < b as text) bought together in at least
     ``min_support`` baskets, with their basket count."""
-    sets = frequent_product_sets(purchases, min_support)
-    return sets.where(F.col("size") == 2).select(
-        F.col("items")[0].alias("product_a"),
-        F.col("items")[1].alias("product_b"),
-        "support",
-    )
+    return _singles_and_pairs(purchases, min_support)[2]
 
 
 def frequent_product_pairs_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,18 +195,13 @@ def product_pair_rules(purchases: DataFrame, min_support: int = MIN_SUPPORT) ->
     ``min_support`` baskets, both directions, with support, confidence
     (support / baskets with A) and lift (confidence / share of baskets with B).
 
-    Single-product counts come from the same frequent sets: every product of a
-    frequent pair is itself frequent, so the join partners are exact counts.
+    Every product of a frequent pair is itself frequent, so the join partners are
+    exact counts.
     """
-    baskets = stored_copy(basket_item_sets(purchases), "baskets")
-    n = baskets.count()
-    sets = frequent_item_sets(baskets, min_support)
-    singles = sets.where(F.col("size") == 1).select(
-        F.col("items")[0].alias("product"), F.col("support").alias("baskets_with")
-    )
-    pairs = sets.where(F.col("size") == 2).select(
-        F.col("items")[0].alias("a"), F.col("items")[1].alias("b"), "support"
-    )
+    items, singles, pairs = _singles_and_pairs(purchases, min_support)
+    n = items.select(*BASKET_KEYS).distinct().count()
+    singles = singles.toDF("product", "baskets_with")
+    pairs = stored_copy(pairs.toDF("a", "b", "support"), "frequent-pairs")
     both_ways = pairs.select(
         F.col("a").alias("antecedent"), F.col("b").alias("consequent"), "support"
     ).unionByName(
