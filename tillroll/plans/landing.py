@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema
@@ -20,7 +20,7 @@ from tillroll.functions.parse import (
     parsed_columns,
     split_fields,
 )
-from tillroll.operators.rows import all_present, rows_where
+from tillroll.operators.rows import all_present, grouped, rows_where
 from tillroll.sources.tables import read_lines
 
 FIELDS = len(schema.PURCHASE_COLUMNS)
@@ -265,3 +265,89 @@ WITH {PARSED_LINES_CTE}, q AS (
 )
 SELECT file_name, reason, count(*) AS lines FROM q GROUP BY file_name, reason
 """
+
+
+def missing_feed_days(lines: DataFrame) -> DataFrame:
+    """Unbroken runs of dates on which a feed delivered no file.
+
+    A feed is expected to deliver daily from its own first file to the latest file of any
+    feed. Names that are not ``landing/YYYY/MM/DD/feed-NNNN.txt`` with a real date are
+    ignored. Only the file names are read, and each counts once.
+    """
+    pattern = r"^landing/([0-9]{4})/([0-9]{2})/([0-9]{2})/(feed-[0-9]{4})\.txt\z"
+    part = lambda i: F.regexp_extract("file_name", pattern, i)
+    files = lines.select("file_name").distinct().where(F.col("file_name").rlike(pattern))
+    day = F.concat_ws("-", part(1), part(2), part(3)).try_cast("date")
+    files = files.select(part(4).alias("feed"), day.alias("day")).where("day is not null").distinct()
+    latest = files.agg(F.max("day")).first()[0]
+    following = F.lead("day").over(Window.partitionBy("feed").orderBy("day"))
+    following = F.coalesce(following, F.date_add(F.lit(latest), 1))
+    return (
+        files.withColumn("following", following)
+        .where(F.datediff("following", "day") > 1)
+        .select(
+            "feed",
+            F.date_add("day", 1).alias("first_missing"),
+            F.date_sub("following", 1).alias("last_missing"),
+            (F.datediff("following", "day") - 1).cast("long").alias("missing_days"),
+        )
+    )
+
+
+def missing_feed_days_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missing_feed_days(read_lines(spark, data_dir))
+
+
+MISSING_FEED_DAYS_SQL = """
+WITH f AS (
+  SELECT DISTINCT regexp_extract(file_name, '(feed-[0-9]{4})[.]txt$', 1) AS feed,
+         try_strptime(file_name[9:18], '%Y/%m/%d')::DATE AS day
+  FROM txn_lines WHERE regexp_full_match(file_name, 'landing/[0-9]{4}/[0-9]{2}/[0-9]{2}/feed-[0-9]{4}[.]txt')
+), expected AS (
+  SELECT feed, unnest(generate_series(min(day), (SELECT max(day) FROM f), INTERVAL 1 DAY))::DATE AS day
+  FROM f WHERE day IS NOT NULL GROUP BY feed
+), missing AS (
+  SELECT e.feed, e.day, e.day - CAST(row_number() OVER (PARTITION BY e.feed ORDER BY e.day) AS INTEGER) AS run
+  FROM expected e ANTI JOIN f ON f.feed = e.feed AND f.day = e.day
+)
+SELECT feed, min(day) AS first_missing, max(day) AS last_missing, count(*) AS missing_days
+FROM missing GROUP BY feed, run
+"""
+
+
+def daily_sales_as_known(lines: DataFrame) -> DataFrame:
+    """How each purchase date's sales grew as lines landed: per landing date the lines and
+    sales added, and the sales known by its end."""
+    wanted = [c for c, name in zip(parsed_columns("line"), schema.PURCHASE_COLUMNS) if name in ("txn_ts", "sales")]
+    added = grouped(
+        lines.select("arrived_at", *wanted),
+        ["txn_ts", "sales"],
+        {"purchase_date": F.to_date("txn_ts"), "landed_date": F.to_date("arrived_at")},
+        sums={"added_sales": F.col("sales")},
+        line_count="added_lines",
+        mask=True,
+    )
+    landed = Window.partitionBy("purchase_date").orderBy("landed_date")
+    return added.select(
+        "purchase_date",
+        "landed_date",
+        "added_lines",
+        "added_sales",
+        F.sum("added_sales").over(landed).alias("known_sales"),
+    )
+
+
+def daily_sales_as_known_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_sales_as_known(read_lines(spark, data_dir))
+
+
+DAILY_SALES_AS_KNOWN_SQL = f"""
+WITH {PARSED_LINES_CTE}, a AS (
+  SELECT CAST(p.txn_ts AS DATE) AS purchase_date, CAST(l.arrived_at AS DATE) AS landed_date,
+         count(*) AS added_lines, CAST(sum(p.sales) AS BIGINT) AS added_sales
+  FROM parsed p JOIN txn_lines l USING (file_name, line_no)
+  WHERE p.txn_ts IS NOT NULL AND p.sales IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, CAST(sum(added_sales) OVER (PARTITION BY purchase_date ORDER BY landed_date) AS BIGINT) AS known_sales
+FROM a
+"""

@@ -479,3 +479,47 @@ SELECT area, age_group, total_sales,
        END AS share_pct
 FROM s
 """
+
+
+def mispriced_lines(purchases: DataFrame, factor: int = 10) -> DataFrame:
+    """Purchase rows whose unit price is at least ``factor`` times the median price of their
+    product, or at most that part of it, as a slipped digit makes them.
+
+    The median is exact. It comes from counts per product and price, so a popular
+    product is sorted by its different prices, not by its rows.
+    """
+    rows = require(purchases, ["product_id", "qty", "sales"]).where(F.col("qty") != 0)
+    rows = rows.withColumn("unit_price", F.col("sales").cast("double") / F.col("qty"))
+    prices = rows.groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    product = Window.partitionBy("product_id")
+    upto = F.sum("n").over(product.orderBy("unit_price"))
+    prices = prices.withColumn("upto", upto).withColumn("total", F.sum("n").over(product))
+    medians = prices.groupBy("product_id").agg(
+        (
+            F.min(F.when(F.expr("upto >= (total + 1) div 2"), F.col("unit_price")))
+            + F.min(F.when(F.expr("upto >= total div 2 + 1"), F.col("unit_price")))
+        ).alias("two_medians")
+    )
+    medians = medians.select("product_id", (F.col("two_medians") / 2).alias("median_price"))
+    price, median = F.col("unit_price"), F.col("median_price")
+    odd = (price >= median * factor) | (price <= median / factor)
+    return (
+        rows.join(medians.where(median > 0), "product_id")
+        .where(odd)
+        .select("txn_ts", "customer_id", "product_id", "qty", "sales", "unit_price", "median_price")
+    )
+
+
+def mispriced_lines_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mispriced_lines(read_purchases(spark, data_dir))
+
+
+MISPRICED_LINES_SQL = """
+WITH p AS (
+  SELECT txn_ts, customer_id, product_id, qty, sales, CAST(sales AS DOUBLE) / qty AS unit_price
+  FROM retail_txn WHERE qty <> 0 AND sales IS NOT NULL
+), m AS (SELECT product_id, median(unit_price) AS median_price FROM p GROUP BY 1)
+SELECT txn_ts, customer_id, product_id, qty, sales, unit_price, median_price
+FROM p JOIN m USING (product_id)
+WHERE median_price > 0 AND (unit_price >= median_price * 10 OR unit_price <= median_price / 10)
+"""
