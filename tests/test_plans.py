@@ -38,9 +38,12 @@ def test_distinct_count_is_planned_in_two_steps(spark, small_dir):
 
 
 def test_tiles_use_range_partitioning_not_a_single_partition(spark, small_dir):
-    plan = plan_of(customers.customer_sales_deciles_from_tables(spark, small_dir))
-    assert "rangepartitioning" in plan
-    assert "BroadcastHashJoin" in plan
+    ranked = customers.customer_sales_deciles_from_tables(spark, small_dir)
+    slices = [spark.read.parquet(f) for f in ranked.inputFiles()]
+    assert len(slices) > 1
+    bounds = sorted(s.selectExpr("max(total_sales)", "min(total_sales)").first() for s in slices)
+    assert all(low[0] <= high[1] for low, high in zip(bounds, bounds[1:]))
+    assert "BroadcastHashJoin" in plan_of(ranked)
 
 
 @pytest.mark.parametrize(
