@@ -9,9 +9,10 @@ import os
 
 import pytest
 from tillroll import schema
-from tillroll.plans import jobs, landing
+from tillroll.plans import jobs, landing, legacy
 from tillroll.plans import reports as R
 from tillroll.sources.tables import read_code_lists
+from tillroll.sources.tables import read_code_lists
 
 # Made-up purchase lines for the test. They cover tied totals and margins,
 # eviction from every top-k, zero cost, a loss, both catch-all buckets, repeat
@@ -238,6 +239,8 @@ def test_area_report_one_file_per_bucket(spark, lines, scratch, small_dir):
     assert per_bucket == {
         "bucket=0": ["A\t3"],
         "bucket=1": ["B\t3"],
+        "bucket=2": [],
+        "bucket=3": [],
         "bucket=4": ["E\t2"],
         "bucket=5": ["F\t1", "G\t1", "H\t3"],
     }
@@ -285,6 +288,10 @@ def test_rejected_lines_are_counted(spark, scratch):
     out = os.path.join(scratch, "bad-out")
     assert jobs.run_job(spark, "customer_totals", src, out) == 4
     assert _written(out) == ["001\t4,20"]
+    refused = os.path.join(scratch, "bad-refused")
+    with pytest.raises(ValueError, match="line 1 of bad.txt"):
+        jobs.run_job(spark, "customer_totals", src, refused, on_error="fail")
+    assert not os.path.exists(refused)
     parsed = landing.parse_lines(df).orderBy("line_no").collect()
     assert parsed[5]["qty"] == 2
     assert parsed[3]["txn_ts"] is None and parsed[3]["sales"] == 10
@@ -292,3 +299,30 @@ def test_rejected_lines_are_counted(spark, scratch):
     quarantine = landing.quarantined_lines(df).orderBy("line_no").collect()
     assert [r["reason"] for r in quarantine] == ["bad_date", "blank", "short", "bad_date", "bad_number"]
     assert landing.ingest_transaction_lines(df).count() == 1
+
+
+def test_legacy_reports_as_written(spark, lines, scratch, small_dir):
+    out = os.path.join(scratch, "golden-legacy")
+    code_lists = read_code_lists(spark, small_dir)
+    counts = legacy.write_legacy_reports(lines, code_lists, out)
+    assert {c.rejected for c in counts.values()} == {0}
+    costs = _written(os.path.join(out, "product_unit_cost"))
+    assert costs[:6] == ["P01\t3.00", "", "P02\t15.00", "", "P03\t6.00", ""]
+    files = sorted(glob.glob(os.path.join(out, "top_products_by_age", "bucket=*", "part-*")))
+    assert len(files) == 10
+    # Of two products with the same total only the greater id is left.
+    assert _written(os.path.join(out, "top_products_by_age", "bucket=1")) == ["P08,B,70"]
+    assert os.listdir(out) and not glob.glob(os.path.join(scratch, "**/legacy-lines-*"), recursive=True)
+    with pytest.raises(FileExistsError):
+        legacy.write_legacy_reports(lines, code_lists, out)
+
+
+def test_all_reports_match_single_jobs(spark, lines, scratch, small_dir):
+    out = os.path.join(scratch, "golden-all")
+    summary = jobs.all_reports_job(lines, read_code_lists(spark, small_dir), out)
+    rows = {r["report"]: r for r in summary.collect()}
+    assert set(rows) == set(jobs.JOBS) == set(os.listdir(out))
+    assert {r["accepted_lines"] for r in rows.values()} == {lines.count()}
+    assert _written(os.path.join(out, "top_transaction")) == [GOLDEN[12]]
+    assert rows["product_unit_cost"]["report_lines"] == 12
+    assert len(glob.glob(os.path.join(out, "area_counts", "bucket=*", "part-*"))) == 6

@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tillroll.plans import jobs as J
 from tillroll.plans import landing as L
+from tillroll.plans import legacy
 
 CASES = [
     ("delimited_line_parse", L.delimited_line_parse_from_tables, L.DELIMITED_LINE_PARSE_SQL),
@@ -14,6 +15,8 @@ CASES = [
     ("line_quality_audit", L.line_quality_audit_from_tables, L.LINE_QUALITY_AUDIT_SQL),
     ("late_arrival_profile", L.late_arrival_profile_from_tables, L.LATE_ARRIVAL_PROFILE_SQL),
     ("quarantine_reason_counts", L.quarantine_reason_counts_from_tables, L.QUARANTINE_REASON_COUNTS_SQL),
+    ("all_reports_job", J.all_reports_job_from_tables, J.ALL_REPORTS_JOB_SQL),
+    ("legacy_reports_job", legacy.legacy_reports_job_from_tables, legacy.LEGACY_REPORTS_JOB_SQL),
     ("customer_totals_job", J.customer_totals_job_from_tables, J.CUSTOMER_TOTALS_JOB_SQL),
     ("monthly_sales_job", J.monthly_sales_job_from_tables, J.MONTHLY_SALES_JOB_SQL),
     ("weekday_sales_job", J.weekday_sales_job_from_tables, J.WEEKDAY_SALES_JOB_SQL),

@@ -33,6 +33,13 @@ def catch_all_bucket(code_lists: DataFrame, list_name: str) -> int:
     return int(row["bucket"])
 
 
+def bucket_numbers(code_lists: DataFrame, list_name: str) -> list[int]:
+    """Every bucket of a code list, the catch-all one included, in order. A report has
+    one output file for each, so there are few."""
+    rows = _list_rows(code_lists, list_name).select("bucket").distinct().collect()
+    return sorted(int(r["bucket"]) for r in rows)
+
+
 def assign_bucket(
     df: DataFrame, code_col: str, code_lists: DataFrame, list_name: str, out: str = "bucket"
 ) -> DataFrame:

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tillroll import schema
 from tillroll.functions import codes
-from tillroll.functions.parse import field, parse_long, split_fields
-from tillroll.operators.rows import all_present, rows_where, top_k
+from tillroll.functions.parse import field, parse_long, parsed_columns, split_fields
+from tillroll.operators.rows import all_present, require, rows_where, top_k
 from tillroll.plans import reports
-from tillroll.plans.landing import PARSED_LINES_CTE, parse_lines
+from tillroll.plans.landing import KEY_COLUMNS, PARSED_LINES_CTE, parse_lines
+from tillroll.session import refuse_existing, shared_path, temporary_copy
 from tillroll.sources import text_reports as sink
 from tillroll.sources.landing import read_landing
 from tillroll.sources.tables import read_code_lists, read_lines, table_path
@@ -45,13 +46,19 @@ def weekday_sales_job(lines: DataFrame) -> DataFrame:
     return reports.weekday_sales(parse_lines(lines), mask=True)
 
 
-def area_counts_job(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
+def bucketed_area_counts(
+    rows: DataFrame, code_lists: DataFrame, mask: bool = False
+) -> DataFrame:
     """Lines and distinct customers per exact area value, with the area's output
     bucket (trimmed code looked up in the area code list)."""
-    counts = reports.area_counts(parse_lines(lines), mask=True)
+    counts = reports.area_counts(rows, mask=mask)
     return codes.assign_bucket(counts, "area", code_lists, schema.AREA_LIST)
 
 
+def area_counts_job(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
+    return bucketed_area_counts(parse_lines(lines), code_lists, mask=True)
+
+
 def product_unit_cost_job(lines: DataFrame) -> DataFrame:
     return reports.product_unit_cost(parse_lines(lines), mask=True)
 
@@ -64,36 +71,47 @@ def top_products_job(lines: DataFrame) -> DataFrame:
     return reports.top_products(parse_lines(lines), mask=True)
 
 
-def top_products_by_age_job(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
+def bucketed_top_products_by_age(
+    rows: DataFrame, code_lists: DataFrame, mask: bool = False
+) -> DataFrame:
     """Top five products per trimmed age code, with the code's output bucket."""
-    best = reports.top_products_by_age(parse_lines(lines), mask=True)
+    best = reports.top_products_by_age(rows, mask=mask)
     return codes.assign_bucket(best, "age_group", code_lists, schema.AGE_LIST)
 
 
+def top_products_by_age_job(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
+    return bucketed_top_products_by_age(parse_lines(lines), code_lists, mask=True)
+
+
+def greatest_sale(rows: DataFrame) -> DataFrame:
+    """The raw line with the greatest sales; ties go to the greatest line text in
+    byte order."""
+    return top_k(rows.select("line", "sales"), [F.col("sales").desc(), F.col("line").desc()], 1)
+
+
 def top_transaction_job(lines: DataFrame) -> DataFrame:
-    """The accepted raw line with the greatest sales; ties go to the greatest
-    line text in byte order. Only the sales field is parsed."""
+    """The accepted line of :func:`greatest_sale`. Only the sales field is parsed."""
     rows = lines.select("line", parse_long(field(split_fields("line"), 8)).alias("sales"))
-    return top_k(
-        rows_where(rows, F.col("sales").isNotNull()),
-        [F.col("sales").desc(), F.col("line").desc()],
-        1,
-    )
+    return greatest_sale(rows_where(rows, F.col("sales").isNotNull()))
 
 
-def top_records_by_age_code_job(lines: DataFrame, k: int = TOP_RECORDS_K) -> DataFrame:
+def greatest_lines_by_age_code(rows: DataFrame, k: int = TOP_RECORDS_K) -> DataFrame:
     """One raw line for each of the ``k`` greatest distinct untrimmed age codes:
     the greatest line text among the lines with that code.
 
     ``max(line)`` per code aggregates partially in each map task, so a code held
     by a third of all lines still ships one row per task.
     """
-    coded = lines.select(field(split_fields("line"), 2).alias("age_group"), "line")
-    coded = rows_where(coded, F.col("age_group").isNotNull())
-    best = coded.groupBy("age_group").agg(F.max("line").alias("line"))
+    best = rows.groupBy("age_group").agg(F.max("line").alias("line"))
     return top_k(best, [F.col("age_group").desc()], k)
 
 
+def top_records_by_age_code_job(lines: DataFrame, k: int = TOP_RECORDS_K) -> DataFrame:
+    """:func:`greatest_lines_by_age_code` of the accepted lines."""
+    coded = lines.select(field(split_fields("line"), 2).alias("age_group"), "line")
+    return greatest_lines_by_age_code(rows_where(coded, F.col("age_group").isNotNull()), k)
+
+
 # --- Entry points over stored tables --------------------------------------------
 
 
@@ -142,12 +160,18 @@ def top_records_by_age_code_job_from_tables(spark: SparkSession, data_dir: str)
 
 @dataclass(frozen=True)
 class Job:
-    """A report job: its used fields, its plan and how its report is written."""
+    """A text report from parsed lines.
+
+    A line counts when its ``used`` fields are all present; ``also_reads`` names
+    further columns of the report. ``build`` takes the parsed lines, and the code
+    lists too when ``code_list`` names the one that gives the output buckets.
+    """
 
     used: tuple[str, ...]
     build: Callable[..., DataFrame]
     write: Callable[[DataFrame, str], None]
-    needs_code_lists: bool = False
+    also_reads: tuple[str, ...] = ()
+    code_list: str | None = None
 
 
 def _write_customer_totals(df: DataFrame, path: str) -> None:
@@ -226,39 +250,108 @@ def _write_raw_lines_by_age(df: DataFrame, path: str) -> None:
 
 JOBS: dict[str, Job] = {
     "customer_totals": Job(
-        ("customer_id", "qty", "sales"), customer_totals_job, _write_customer_totals
+        ("customer_id", "qty", "sales"), reports.customer_totals, _write_customer_totals
+    ),
+    "monthly_sales": Job(("txn_ts", "qty", "sales"), reports.monthly_sales, _write_monthly_sales),
+    "weekday_sales": Job(("txn_ts", "sales"), reports.weekday_sales, _write_weekday_sales),
+    "area_counts": Job(
+        ("area",),
+        bucketed_area_counts,
+        _write_area_counts,
+        also_reads=("customer_id",),
+        code_list=schema.AREA_LIST,
     ),
-    "monthly_sales": Job(("txn_ts", "qty", "sales"), monthly_sales_job, _write_monthly_sales),
-    "weekday_sales": Job(("txn_ts", "sales"), weekday_sales_job, _write_weekday_sales),
-    "area_counts": Job(("area",), area_counts_job, _write_area_counts, needs_code_lists=True),
     "product_unit_cost": Job(
-        ("product_id", "qty", "cost"), product_unit_cost_job, _write_product_unit_cost
+        ("product_id", "qty", "cost"), reports.product_unit_cost, _write_product_unit_cost
     ),
     "product_margin": Job(
-        ("product_id", "qty", "cost", "sales"), product_margin_job, _write_product_margin
+        ("product_id", "qty", "cost", "sales"), reports.product_margin, _write_product_margin
     ),
-    "top_products": Job(("product_id", "sales"), top_products_job, _write_top_products),
+    "top_products": Job(("product_id", "sales"), reports.top_products, _write_top_products),
     "top_products_by_age": Job(
         ("age_group", "product_id", "sales"),
-        top_products_by_age_job,
+        bucketed_top_products_by_age,
         _write_top_products_by_age,
-        needs_code_lists=True,
+        code_list=schema.AGE_LIST,
     ),
-    "top_transaction": Job(("sales",), top_transaction_job, _write_raw_line),
+    "top_transaction": Job(("sales",), greatest_sale, _write_raw_line, also_reads=("line",)),
     "top_records_by_age_code": Job(
-        ("age_group",), top_records_by_age_code_job, _write_raw_lines_by_age
+        ("age_group",), greatest_lines_by_age_code, _write_raw_lines_by_age, also_reads=("line",)
     ),
 }
 
 
-def rejected_line_count(lines: DataFrame, used: tuple[str, ...]) -> int:
-    """Number of lines with a null, after parsing, in a field the job uses.
-
-    Counted with a conditional count rather than a filter, so each line is
-    parsed once (only the used fields; the rest are pruned).
+@dataclass(frozen=True)
+class LineCounts:
+    """Lines that a report accepts and rejects, and the first rejected one by file
+    name and line number."""
+
+    accepted: int
+    rejected: int
+    first_bad_file: str | None
+    first_bad_line: int | None
+
+
+def count_lines(rows: DataFrame, used: dict[str, tuple[str, ...]]) -> dict[str, LineCounts]:
+    """For each report named in ``used``, how many parsed lines have all its fields.
+    One pass over the rows serves all reports."""
+    aggs = []
+    for name, columns in used.items():
+        bad = ~all_present(columns)
+        first = F.min(F.when(bad, F.struct("file_name", "line_no")))
+        aggs.append(F.struct(F.count_if(~bad), F.count_if(bad), first).alias(name))
+    row = rows.agg(*aggs).first()
+    return {n: LineCounts(row[n][0], row[n][1], *(row[n][2] or (None, None))) for n in used}
+
+
+def stop_at_bad_lines(counts: dict[str, LineCounts], used: dict[str, tuple[str, ...]]) -> None:
+    """Raise a ValueError that names the first line some report rejects, if any."""
+    for name, found in counts.items():
+        if found.rejected:
+            raise ValueError(
+                f"{name}: line {found.first_bad_line} of {found.first_bad_file} has no "
+                f"readable value in one of {', '.join(used[name])}"
+            )
+
+
+def write_reports(
+    lines: DataFrame,
+    targets: dict[str, str],
+    code_lists: DataFrame | None = None,
+    on_error: str = "drop",
+) -> dict[str, LineCounts]:
+    """Write the text report of each job named in ``targets`` to its folder there,
+    which must not exist, and return what each accepted and rejected.
+
+    The lines are read and parsed once, into a typed copy of the columns needed that
+    is removed at the end. With ``on_error='fail'`` the first bad line stops the run
+    before anything is written. A bucketed report has a file for every bucket of its
+    code list, empty where no line falls into it.
     """
-    row = parse_lines(lines).agg(F.count_if(~all_present(list(used)))).first()
-    return int(row[0])
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"unknown on_error policy {on_error!r}")
+    spark = lines.sparkSession
+    chosen = {name: JOBS[name] for name in targets}
+    for name, path in targets.items():
+        refuse_existing(spark, path)
+        if chosen[name].code_list and code_lists is None:
+            raise ValueError(f"job {name!r} needs the code lists table")
+    used = {name: job.used for name, job in chosen.items()}
+    needed = {c for job in chosen.values() for c in (*job.used, *job.also_reads)}
+    parsed = lines.select(*KEY_COLUMNS, "line", *parsed_columns(F.col("line")))
+    with temporary_copy(parsed.select(*KEY_COLUMNS, *sorted(needed)), "parsed-lines") as rows:
+        counts = count_lines(rows, used)
+        if on_error == "fail":
+            stop_at_bad_lines(counts, used)
+        for name, job in chosen.items():
+            accepted = require(rows, job.used)
+            if job.code_list:
+                job.write(job.build(accepted, code_lists), targets[name])
+                numbers = codes.bucket_numbers(code_lists, job.code_list)
+                sink.add_empty_buckets(spark, targets[name], "bucket", numbers)
+            else:
+                job.write(job.build(accepted), targets[name])
+    return counts
 
 
 def run_job(
@@ -268,20 +361,51 @@ def run_job(
     output_dir: str,
     code_lists_path: str | None = None,
     fmt: str | None = None,
+    on_error: str = "drop",
 ) -> int:
     """Run job ``name`` over the landing lines at ``input_path``, write its text
     report to ``output_dir`` (which must not exist) and return the number of
     rejected lines."""
-    job = JOBS[name]
+    code_lists = spark.read.parquet(code_lists_path) if code_lists_path else None
     lines = read_landing(spark, input_path, fmt)
-    if job.needs_code_lists:
-        if code_lists_path is None:
-            raise ValueError(f"job {name!r} needs the code lists table")
-        report = job.build(lines, spark.read.parquet(code_lists_path))
-    else:
-        report = job.build(lines)
-    job.write(report, output_dir)
-    return rejected_line_count(lines, job.used)
+    return write_reports(lines, {name: output_dir}, code_lists, on_error)[name].rejected
+
+
+def all_reports_job(
+    lines: DataFrame, code_lists: DataFrame, output_dir: str, on_error: str = "drop"
+) -> DataFrame:
+    """Write all ten text reports, each into its own subfolder of ``output_dir`` (which
+    must not exist), and return one row per report: the lines it accepted and rejected,
+    its first rejected line, and the number of lines written."""
+    spark = lines.sparkSession
+    refuse_existing(spark, output_dir)
+    targets = {name: f"{output_dir}/{name}" for name in JOBS}
+    counts = write_reports(lines, targets, code_lists, on_error)
+    rows = [
+        (
+            name,
+            found.accepted,
+            found.rejected,
+            found.first_bad_file,
+            found.first_bad_line,
+            sink.line_count(spark, targets[name]),
+        )
+        for name, found in counts.items()
+    ]
+    return spark.createDataFrame(
+        rows,
+        "report string, accepted_lines bigint, rejected_lines bigint, first_bad_file string, "
+        "first_bad_line bigint, report_lines bigint",
+    )
+
+
+def all_reports_job_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`all_reports_job` into a new folder of the shared checkpoint folder."""
+    return all_reports_job(
+        read_lines(spark, data_dir),
+        read_code_lists(spark, data_dir),
+        shared_path(spark, "all-reports"),
+    )
 
 
 def default_code_lists_path(data_dir: str) -> str:
@@ -381,3 +505,40 @@ WITH {PARSED_LINES_CTE}
 SELECT age_group, max(line) AS line FROM parsed WHERE age_group IS NOT NULL
 GROUP BY age_group ORDER BY age_group DESC LIMIT 5
 """
+
+ALL_REPORTS_JOB_SQL = f"""
+WITH {PARSED_LINES_CTE}, checked AS (
+  SELECT file_name, line_no, unnest([
+    {{'report': 'customer_totals', 'k': customer_id,
+      'ok': customer_id IS NOT NULL AND qty IS NOT NULL AND sales IS NOT NULL}},
+    {{'report': 'monthly_sales', 'k': monthname(txn_ts),
+      'ok': txn_ts IS NOT NULL AND qty IS NOT NULL AND sales IS NOT NULL}},
+    {{'report': 'weekday_sales', 'k': dayname(txn_ts), 'ok': txn_ts IS NOT NULL AND sales IS NOT NULL}},
+    {{'report': 'area_counts', 'k': area, 'ok': area IS NOT NULL}},
+    {{'report': 'product_unit_cost', 'k': product_id,
+      'ok': product_id IS NOT NULL AND qty IS NOT NULL AND cost IS NOT NULL}},
+    {{'report': 'product_margin', 'k': product_id,
+      'ok': product_id IS NOT NULL AND qty IS NOT NULL AND cost IS NOT NULL AND sales IS NOT NULL}},
+    {{'report': 'top_products', 'k': product_id, 'ok': product_id IS NOT NULL AND sales IS NOT NULL}},
+    {{'report': 'top_products_by_age', 'k': '',
+      'ok': age_group IS NOT NULL AND product_id IS NOT NULL AND sales IS NOT NULL}},
+    {{'report': 'top_transaction', 'k': '', 'ok': sales IS NOT NULL}},
+    {{'report': 'top_records_by_age_code', 'k': age_group, 'ok': age_group IS NOT NULL}}
+  ]) AS c FROM parsed
+), counted AS (
+  SELECT c.report AS report, count(*) FILTER (c.ok) AS accepted_lines,
+         count(*) FILTER (NOT c.ok) AS rejected_lines,
+         min({{'f': file_name, 'l': line_no}}) FILTER (NOT c.ok) AS bad,
+         count(DISTINCT c.k) FILTER (c.ok) AS n_keys
+  FROM checked GROUP BY 1
+), by_age AS (
+  SELECT least(5, count(DISTINCT product_id)) AS n FROM parsed
+  WHERE age_group IS NOT NULL AND product_id IS NOT NULL AND sales IS NOT NULL GROUP BY trim(age_group)
+)
+SELECT report, accepted_lines, rejected_lines, bad.f AS first_bad_file, bad.l AS first_bad_line,
+       CAST(CASE report WHEN 'top_products' THEN least(10, n_keys)
+                        WHEN 'top_records_by_age_code' THEN least(5, n_keys)
+                        WHEN 'top_products_by_age' THEN (SELECT coalesce(sum(n), 0) FROM by_age)
+                        ELSE n_keys END AS BIGINT) AS report_lines
+FROM counted
+"""

@@ -21,6 +21,7 @@ from tillroll.functions.parse import (
     split_fields,
 )
 from tillroll.operators.rows import all_present, grouped, rows_where
+from tillroll.session import refuse_existing
 from tillroll.sources.tables import read_lines
 
 FIELDS = len(schema.PURCHASE_COLUMNS)
@@ -132,10 +133,7 @@ def write_ingest(lines: DataFrame, output_dir: str) -> dict[str, str]:
     once: no shuffle and no cache of the input, whose size is unbounded.
     Returns the paths written.
     """
-    spark = lines.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(output_dir)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        raise FileExistsError(f"output folder {output_dir} exists already")
+    refuse_existing(lines.sparkSession, output_dir)
     accepted_path = os.path.join(output_dir, "purchases")
     quarantine_path = os.path.join(output_dir, "quarantine")
     ingest_transaction_lines(lines).write.mode("errorifexists").parquet(accepted_path)

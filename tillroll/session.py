@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +64,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system it names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def refuse_existing(spark: SparkSession, output_dir: str) -> None:
+    if path_exists(spark, output_dir):
+        raise FileExistsError(f"output folder {output_dir} exists already")
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new path under the shared checkpoint folder."""
+    return "/".join([checkpoint_dir(spark).rstrip("/"), "stored", f"{name}-{uuid.uuid4().hex}"])
+
+
 def stored_copy(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -72,8 +90,20 @@ def stored_copy(df: DataFrame, name: str) -> DataFrame:
     folder; nothing existing is overwritten.
     """
     spark = df.sparkSession
-    path = "/".join(
-        [checkpoint_dir(spark).rstrip("/"), "stored", f"{name}-{uuid.uuid4().hex}"]
-    )
+    path = shared_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_copy(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A stored copy that is removed when the block ends, for jobs that write all
+    their results inside it."""
+    spark = df.sparkSession
+    path = shared_path(spark, name)
+    try:
+        df.write.mode("errorifexists").parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -11,11 +11,13 @@ partitions the rows, so the part files, read in name order, are the sorted repor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import path_exists
+
 
 def text_field(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
@@ -55,7 +57,8 @@ def write_bucketed_lines(
     whose lines follow ``order``.
 
     All rows of a bucket go to one task, which suits small reports (a handful of
-    rows per bucket) but not raw rows. A bucket without rows gets no folder.
+    rows per bucket) but not raw rows. A bucket without rows gets no folder here; see
+    :func:`add_empty_buckets`.
     """
     (
         df.repartition(F.col(bucket))
@@ -67,6 +70,21 @@ def write_bucketed_lines(
     )
 
 
+def add_empty_buckets(
+    spark: SparkSession, path: str, bucket: str, numbers: Iterable[int]
+) -> None:
+    """Write an empty file for each of ``numbers`` that has no folder under ``path``."""
+    for number in numbers:
+        folder = f"{path}/{bucket}={number}"
+        if not path_exists(spark, folder):
+            spark.createDataFrame([], "value string").write.text(folder)
+
+
+def line_count(spark: SparkSession, path: str) -> int:
+    """Number of lines of a written report, over all its files."""
+    return spark.read.option("lineSep", "\n").text(path).count()
+
+
 def write_report(
     df: DataFrame,
     path: str,
