@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import groupby
+from struct import Struct
 
 import ahocorasick
 import numpy as np
@@ -27,6 +29,7 @@ VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 _LITERAL = "\udfff"  # stands for U+2581 itself while encoding; no valid text holds it
 _NORMAL, _BYTE = 1, 6
+_NUMBER = Struct("=i")
 _CACHE_WORDS = 150_000
 
 
@@ -49,12 +52,26 @@ class PieceTokenizer:
     def __getstate__(self) -> dict:
         return {"pieces": self.pieces}  # tasks build the automaton once per process
 
+    @cached_property
+    def _alphabet(self) -> set[str]:
+        """All characters of ordinary pieces; no piece can cross any other."""
+        return {c for p, _, kind in self.pieces if kind == _NORMAL for c in p}
+
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
+        """Finds pieces as (length, score, piece number as 4 bytes). Characters that only
+        occur inside longer pieces are in it too, as the bytes that spell them.
+
+        A node's branches are searched in the order in which they were added, so common
+        characters come first.
+        """
         found = ahocorasick.Automaton()
+        common = Counter(c for p, _, kind in self.pieces if kind == _NORMAL for c in p)
+        for char, _ in common.most_common():
+            found.add_word(char, (1, self._penalty, self._spell(char)))
         for i, (piece, score, kind) in enumerate(self.pieces):
             if kind == _NORMAL and piece:
-                found.add_word(piece, (len(piece), score, i))
+                found.add_word(piece, (len(piece), score, _NUMBER.pack(i)))
         found.make_automaton()
         return found
 
@@ -63,9 +80,10 @@ class PieceTokenizer:
         found = {p: i for i, (p, _, kind) in enumerate(self.pieces) if kind == _BYTE}
         return [found[f"<0x{b:02X}>"] for b in range(256)]
 
-    @cached_property
-    def _single(self) -> set[str]:
-        return {p for p, _, kind in self.pieces if kind == _NORMAL and len(p) == 1}
+    def _spell(self, char: str) -> bytes:
+        """The byte pieces of one character."""
+        raw = {_LITERAL: SPACE, SPACE: " "}.get(char, char).encode("utf-8", "surrogatepass")
+        return b"".join(_NUMBER.pack(self.byte_pieces[b]) for b in raw)
 
     @cached_property
     def _penalty(self) -> float:
@@ -85,37 +103,35 @@ class PieceTokenizer:
     def _known(self) -> dict[str, bytes]:
         return {}
 
-    def best_path(self, text: str) -> tuple[float, array]:
-        """Score and piece numbers of the best segmentation of ``text``."""
-        best = [0.0] + [float("-inf")] * len(text)
-        step = [(0, -1)] * (len(text) + 1)
-        single, penalty = self._single, self._penalty
-        at = 0
-
-        def spell(upto: int) -> None:
-            for i in range(at, upto):
-                if text[i] not in single and best[i] + penalty > best[i + 1]:
-                    best[i + 1], step[i + 1] = best[i] + penalty, (1, -1)
-
-        for last, (size, score, piece) in self.automaton.iter(text):
-            if at < last:
-                spell(last)
-                at = last
-            score += best[last + 1 - size]
-            if score > best[last + 1]:
-                best[last + 1], step[last + 1] = score, (size, piece)
-        spell(len(text))
-        found, at = array("i"), len(text)
-        while at:
-            size, piece = step[at]
-            if piece >= 0:
-                found.append(piece)
-            else:
-                raw = text[at - 1].replace(_LITERAL, SPACE).encode("utf-8", "surrogatepass")
-                found.extend(self.byte_pieces[b] for b in reversed(raw))
+    def best_path(self, text: str) -> tuple[float, bytes]:
+        """Score of the best segmentation of ``text`` and its piece numbers, 4 bytes each."""
+        if not self._alphabet.issuperset(text):
+            total, found = 0.0, []
+            for covered, run in groupby(text, self._alphabet.__contains__):
+                if covered:
+                    score, path = self.best_path("".join(run))
+                    total += score
+                    found.append(path)
+                else:
+                    spelled = list(map(self._spell, run))
+                    total += self._penalty * len(spelled)
+                    found += spelled
+            return total, b"".join(found)
+        # best[i] is the best score up to and with character i; best[-1] is the start.
+        best = [float("-inf")] * len(text) + [0.0]
+        step = [None] * len(text)
+        for last, piece in self.automaton.iter(text):
+            score = best[last - piece[0]] + piece[1]
+            if score > best[last]:
+                best[last] = score
+                step[last] = piece
+        found, at = [], len(text) - 1
+        while at >= 0:
+            size, _, number = step[at]
+            found.append(number)
             at -= size
         found.reverse()
-        return best[-1], found
+        return best[len(text) - 1], b"".join(found)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Piece numbers of a text; none for a null or empty one."""
@@ -128,7 +144,7 @@ class PieceTokenizer:
         for part in self._cut.findall(SPACE + text.replace(SPACE, _LITERAL).replace(" ", SPACE)):
             path = known.get(part)
             if path is None:
-                path = self.best_path(part)[1].tobytes()
+                path = self.best_path(part)[1]
                 if len(part) < 40:
                     known[part] = path
             found.append(path)
