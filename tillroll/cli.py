@@ -11,6 +11,9 @@ differ, as they used to be), ``ingest`` (typed table plus quarantine) or ``audit
 (per-file line quality). ``<input>`` is a landing line table (``*.parquet``) or raw
 text files; ``<output>`` must not exist. The report jobs print the number of rejected
 lines, or stop at the first one with ``--on-bad-line fail``.
+
+Working copies go to ``spark.checkpoint.dir`` or, where that is not set, to
+``<output>-work`` on the file system of the output.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import argparse
 import sys
 
 from tillroll.plans import jobs, landing, legacy
-from tillroll.session import build_session
+from tillroll.session import build_session, ensure_checkpoint_dir
 from tillroll.sources.landing import read_landing
 
 
@@ -45,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} needs --code-lists")
 
     spark = build_session("tillroll-" + args.job, master=args.master)
+    ensure_checkpoint_dir(spark, args.output.rstrip("/") + "-work")
     if args.job == "ingest":
         paths = landing.write_ingest(read_landing(spark, args.input, args.format), args.output)
         print(f"typed rows: {paths['purchases']}\nquarantine: {paths['quarantine']}")
