@@ -201,6 +201,12 @@ def test_main_text_without_article_element():
     assert main_text.main_text(page) == expected
 
 
+def test_main_text_of_deeply_nested_tags():
+    """A made-up page whose tags are never closed."""
+    html = "<div>" * 50_000 + "Some words, and more of them." + "<p>Another line." * 3
+    assert main_text.main_text(html).startswith("Some words, and more of them.\nAnother line.")
+
+
 def test_url_rules(spark):
     rows = ["HTTP://WWW.Example.com/en/1", "http://a.example.com/en/1?x", "https://b.com", "x://b.com/"]
     rows += ["http://notexample.net/es/", "http://a.org/"]

@@ -11,6 +11,7 @@ containers above a threshold are the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -45,6 +46,7 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = {"article", "main"}
+_ROOT = ("", 0, 0, 0, False)
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 
@@ -65,15 +67,22 @@ class _Path:
 
 @dataclass
 class _Page:
-    blocks: list[tuple[str, str]] = field(default_factory=list)  # (path, text) in page order
-    paths: dict[str, _Path] = field(default_factory=dict)
+    blocks: list[tuple[int, str]] = field(default_factory=list)  # (path, text) in page order
+    paths: dict[int, _Path] = field(default_factory=dict)
     main: set[int] = field(default_factory=set)
 
 
 def _read(html: str) -> _Page:
-    """Cut a page into text blocks; page furniture is left out."""
+    """Cut a page into text blocks; page furniture is left out.
+
+    A tag path is known by a number, given to its parent's number, tag and container, so
+    that deeply nested pages take no more memory than others.
+    """
     page = _Page()
-    stack: list[tuple[str, str, int, bool]] = []  # tag, path, container, furniture
+    # tag, its path, the path of the block around it, container, furniture
+    stack: list[tuple[str, int, int, int, bool]] = []
+    opened: Counter[str] = Counter()
+    numbers: dict[tuple[int, str, int], int] = {}
     text: list[str] = []
     linked = containers = 0
 
@@ -82,22 +91,27 @@ def _read(html: str) -> _Page:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
-            holder = next((s for s in reversed(stack) if s[0] not in _INLINE), ("", "", 0, False))
-            path = page.paths.setdefault(holder[1], _Path(holder[2]))
+            _, _, block, container, _ = stack[-1] if stack else _ROOT
+            path = page.paths.setdefault(block, _Path(container))
             path.blocks += 1
             path.length += len(joined)
             path.marks += len(_PUNCTUATION.findall(joined))
             path.linked += min(linked, len(joined))
-            page.blocks.append((holder[1], joined))
+            page.blocks.append((block, joined))
         linked = 0
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not (stack and stack[-1][3]):
+        if piece and not (stack and stack[-1][4]):
             text.append(piece)
-            if any(s[0] == "a" for s in stack):
+            if opened["a"]:
                 linked += len(piece)
 
+    def close() -> str:
+        tag = stack.pop()[0]
+        opened[tag] -= 1
+        return tag
+
     at = 0
     for token in _TOKEN.finditer(html):
         add(html[at : token.start()])
@@ -111,19 +125,19 @@ def _read(html: str) -> _Page:
         if tag not in _INLINE:
             flush()
         if token[2]:
-            if any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
+            if opened[tag]:
+                while close() != tag:
                     pass
             continue
         if tag in _VOID or token[4].endswith("/"):
             continue
         if tag not in _INLINE:  # a new block ends an open paragraph
-            open_p = next((i for i, s in enumerate(stack) if s[0] == "p"), None)
-            if open_p is not None:
-                del stack[open_p:]
+            if opened["p"]:
+                while opened["p"]:
+                    close()
             elif tag == "li" and stack and stack[-1][0] == "li":
-                stack.pop()
-        _, path, container, aside = stack[-1] if stack else ("", "", 0, False)
+                close()
+        _, path, block, container, aside = stack[-1] if stack else _ROOT
         names = " ".join("".join(n) for n in _NAMES.findall(token[4])) if token[4] else ""
         aside = aside or tag in _ASIDE or bool(names and _ASIDE_NAMES.search(names))
         aside = aside or bool(token[4] and _HIDDEN.search(token[4]))
@@ -133,7 +147,9 @@ def _read(html: str) -> _Page:
             container = containers
             if tag in _MAIN:
                 page.main.add(container)
-        stack.append((tag, f"{path}/{tag}#{container}", container, aside))
+        path = numbers.setdefault((path, tag, container), len(numbers) + 1)
+        stack.append((tag, path, block if tag in _INLINE else path, container, aside))
+        opened[tag] += 1
     add(html[at:])
     flush()
     return page

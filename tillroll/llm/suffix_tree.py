@@ -10,22 +10,22 @@ scored in the state of the longest kept suffix of the words before it.
 Counts cover all training words. Only words, pairs and triples that make up at
 least ``min_share`` of the corpus can be states or continuations. There are at most
 1 / ``min_share`` of each, whatever the corpus size, so the tree fits in memory and
-is sent to every task. The word counts have no such bound; they stay distributed,
-and texts meet them in hash buckets.
+is sent to every task with the frequent words' counts. The other words have no such
+bound; their counts stay distributed, and the texts' rare words are joined with them.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import id_remainder, shuffle_partitions, word_hashes, words
+from tillroll.llm.common import id_remainder, word_hashes, words
 from tillroll.session import stored_copy
 from tillroll.sources.tables import read_table
 
@@ -43,110 +43,14 @@ def text_hashes(text: str | None) -> np.ndarray:
     return word_hashes([*words(text), END])
 
 
-# --- corpus word counts and the root distribution --------------------------------
-
-
-def _to_buckets(buckets: int):
-    """Per batch and bucket one row that packs the distinct words of each text."""
-
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keys, hashes, counts, learn = [], [], [], []
-            for text, train in zip(frame["text"], frame["train"]):
-                found, n = np.unique(text_hashes(text), return_counts=True)
-                keys.append(np.full(len(found), text_key(text), np.uint64))
-                hashes.append(found)
-                counts.append(n.astype(np.int32))
-                learn.append(np.full(len(found), bool(train)))
-            if not keys:
-                continue
-            keys, hashes = np.concatenate(keys), np.concatenate(hashes)
-            counts, learn = np.concatenate(counts), np.concatenate(learn)
-            bucket = (hashes % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            for b, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
-                if end > start:
-                    at = order[start:end]
-                    yield pd.DataFrame(
-                        {
-                            "bucket": [b],
-                            "keys": [keys[at].tobytes()],
-                            "hashes": [hashes[at].tobytes()],
-                            "counts": [counts[at].tobytes()],
-                            "train": [np.packbits(learn[at]).tobytes()],
-                        }
-                    )
-
-    return pack
-
-
-def text_key(text: str | None) -> int:
-    """Names a text by its content: equal texts have equal scores."""
-    return xxhash.xxh64_intdigest((text or "").encode("utf-8", "surrogatepass"), 1)
-
-
-def _count_bucket(buckets: int, min_share: float, min_count: int, pseudo_count: float):
-    """Count the words of one bucket over the training texts and look up every text.
-
-    What the texts' words add to their scores leaves packed by text bucket, as it
-    came, so the number of rows does not grow with texts times buckets.
-    """
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.concatenate([np.frombuffer(b, np.uint64) for b in rows["hashes"]])
-        keys = np.concatenate([np.frombuffer(b, np.uint64) for b in rows["keys"]])
-        counts = np.concatenate([np.frombuffer(b, np.int32) for b in rows["counts"]])
-        train = np.concatenate(
-            [
-                np.unpackbits(np.frombuffer(t, np.uint8), count=len(h) // 8)
-                for t, h in zip(rows["train"], rows["hashes"])
-            ]
-        )
-        vocabulary, at = np.unique(hashes, return_inverse=True)
-        total = np.bincount(at, counts * train, len(vocabulary)).astype(np.int64)
-        own = total[at]
-        texts, of = np.unique(keys, return_inverse=True)
-        # Each text counts once here, however many copies the corpus holds.
-        copies = np.zeros(len(keys))
-        pair = np.lexsort((at, of))
-        first = np.ones(len(pair), bool)
-        first[1:] = (np.diff(at[pair]) != 0) | (np.diff(of[pair]) != 0)
-        copies[pair[first]] = counts[pair[first]]
-        logs = np.bincount(of, copies * np.log10(own + pseudo_count), len(texts))
-        known = np.bincount(of, copies * (own > 0), len(texts)).astype(np.int64)
-        seen = int(total.sum())
-        frequent = np.flatnonzero(total >= max(min_count, min_share * seen))
-        word = pd.DataFrame({"kind": "word", "key": vocabulary[frequent].view(np.int64)})
-        word["n"] = total[frequent]
-        whole = pd.DataFrame({"kind": ["sum"], "key": [int((total > 0).sum())], "n": [seen]})
-        part = (texts % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        parts, first = np.unique(part[order], return_index=True)
-        packed = [
-            (texts[at].tobytes(), known[at].tobytes(), logs[at].tobytes())
-            for at in np.split(order, first[1:])
-        ]
-        text = pd.DataFrame(packed, columns=["keys", "known", "logs"])
-        return pd.concat([word, whole, text.assign(kind="text", key=parts, n=0)])
-
-    return count
-
-
-def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sum over all word buckets what they hold on the texts of one text bucket."""
-    keys, of = np.unique(
-        np.concatenate([np.frombuffer(b, np.uint64) for b in rows["keys"]]), return_inverse=True
-    )
-    known = np.concatenate([np.frombuffer(b, np.int64) for b in rows["known"]])
-    logs = np.concatenate([np.frombuffer(b, float) for b in rows["logs"]])
-    return pd.DataFrame(
-        {
-            "key": keys.view(np.int64),
-            "n_known": np.bincount(of, known, len(keys)).astype(np.int64),
-            "logs": np.bincount(of, logs, len(keys)),
-        }
-    )
+def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes and counts of the words and end marks of each batch of texts."""
+    for frame in frames:
+        seen = Counter({END: len(frame)})
+        for text in frame["text"]:
+            seen.update(words(text))
+        counts = np.fromiter(seen.values(), np.int64, len(seen))
+        yield pd.DataFrame({"word": word_hashes(list(seen)).view(np.int64), "n": counts})
 
 
 # --- the tree ----------------------------------------------------------------------
@@ -303,29 +207,22 @@ def score_texts(
         F.col(text_column).alias("text"),
         F.coalesce(train, F.lit(False)).alias("train"),
     )
-    buckets = shuffle_partitions(docs)
-    counted = (
-        rows.select("text", "train")
-        .mapInPandas(
-            _to_buckets(buckets),
-            "bucket int, keys binary, hashes binary, counts binary, train binary",
-        )
-        .groupBy("bucket")
-        .applyInPandas(
-            _count_bucket(buckets, min_share, min_count, PSEUDO_COUNT),
-            "kind string, key long, n long, keys binary, known binary, logs binary",
-        )
+    counts = (
+        rows.where("train")
+        .select("text")
+        .mapInPandas(_count_words, "word long, n long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .where("n > 0")
     )
-    counted = stored_copy(counted, "word-counts")
-    total, distinct = counted.where("kind = 'sum'").agg(F.sum("n"), F.sum("key")).first()
-    total, distinct = int(total or 0), int(distinct or 0)
+    counts = stored_copy(counts, "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     root_total = total + PSEUDO_COUNT * (distinct + 1)
 
     # At most 1 / min_share words, and as many pairs and triples, reach the driver.
     least = max(min_count, min_share * total)
-    frequent = counted.where((F.col("kind") == "word") & (F.col("n") >= least))
-    frequent = frequent.select("key", "n").toPandas()
-    word = frequent["key"].to_numpy(np.int64).view(np.uint64)
+    frequent = counts.where(F.col("n") >= least).toPandas()
+    word = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(word)
     word, word_count = word[order], frequent["n"].to_numpy(np.int64)[order]
     grams = (
@@ -345,42 +242,47 @@ def score_texts(
         root_total,
         min_divergence,
     )
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    logs = np.log10(word_count + PSEUDO_COUNT)
+    shared = docs.sparkSession.sparkContext.broadcast((tree, logs))
 
-    def gains(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree, logs = shared.value
         for frame in frames:
-            numbers = [text_hashes(t) for t in frame["text"]]
-            yield pd.DataFrame(
-                {
-                    "id": frame["id"],
-                    "trained": frame["train"],
-                    "n_tokens": np.fromiter(map(len, numbers), np.int64, len(frame)),
-                    "gain": np.fromiter(
-                        (shared.value.gain_over_root(shared.value.numbers(n)) for n in numbers),
-                        float,
-                        len(frame),
-                    ),
-                    "key": np.fromiter(map(text_key, frame["text"]), np.uint64, len(frame)).view(
-                        np.int64
-                    ),
-                }
-            )
+            out = []
+            for text in frame["text"]:
+                hashes = text_hashes(text)
+                numbers = tree.numbers(hashes)
+                common = numbers[numbers > 0]
+                rare = hashes[numbers == 0].view(np.int64)
+                gain = tree.gain_over_root(numbers)
+                out.append((len(hashes), len(common), logs[common - 1].sum(), gain, rare))
+            scored = pd.DataFrame(out, columns=["n_tokens", "n_common", "logs", "gain", "rare"])
+            yield scored.assign(**{c: frame[c].to_numpy() for c in ("row", "id", "train")})
 
     kind = docs.schema[id_column].dataType.simpleString()
-    scored = rows.mapInPandas(
-        gains, f"id {kind}, trained boolean, n_tokens long, gain double, key long"
+    scored = rows.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+        score,
+        f"row long, id {kind}, train boolean, n_tokens long, n_common long, logs double, "
+        "gain double, rare array<long>",
     )
-    root = (
-        counted.where("kind = 'text'")
-        .groupBy("key")
-        .applyInPandas(_add_up, "key long, n_known long, logs double")
+    scored = stored_copy(scored, "scored-texts")
+    # No rare word has more than a tiny share of the corpus, so this join has no hot key.
+    rare = (
+        scored.select("row", F.explode("rare").alias("word"))
+        .join(counts.where(F.col("n") < least), "word", "left")
+        .groupBy("row")
+        .agg(
+            F.count("n").alias("n_rare"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + PSEUDO_COUNT)).alias("rare_logs"),
+        )
     )
-    base = F.col("logs") - F.col("n_tokens") * F.lit(float(np.log10(root_total)))
-    return scored.join(root, "key").select(
+    logs_of_all = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
+    base = logs_of_all - F.col("n_tokens") * F.lit(float(np.log10(root_total)))
+    return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_column),
-        "trained",
+        F.col("train").alias("trained"),
         "n_tokens",
-        "n_known",
+        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
         (base + F.col("gain")).alias("score"),
