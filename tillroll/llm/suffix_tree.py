@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ MIN_DIVERGENCE = 20.0  # nats: count of the context times its divergence from th
 PSEUDO_COUNT = 0.1
 DISCOUNT = 0.5
 END = b"\n"  # no word holds a line feed
+_SLICE = 500  # texts whose results are held at once
 _BITS = 21  # per word in a packed n-gram; 0 stands for no word
 
 
@@ -106,8 +108,9 @@ def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np
     return at, sorted_values[at] == wanted
 
 
-def _count_ngrams(frequent: np.ndarray):
-    """Pairs and triples of frequent words in the training texts, packed as numbers."""
+def _count_ngrams(frequent: np.ndarray, pairs: np.ndarray | None = None):
+    """Pairs of frequent words in the training texts, packed as numbers; or, given the
+    sorted frequent pairs, the triples made of two of them."""
     tree = SuffixTree(frequent, *[np.zeros(0)] * 4)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,10 +118,13 @@ def _count_ngrams(frequent: np.ndarray):
             found = []
             for text in frame["text"]:
                 n = tree.numbers(text_hashes(text))
-                pair = (n[:-1] << _BITS) | n[1:]
+                gram = (n[:-1] << _BITS) | n[1:]
                 whole = (n[:-1] > 0) & (n[1:] > 0)
-                triple = (n[:-2] << 2 * _BITS) | pair[1:]
-                found += [pair[whole], triple[whole[1:] & whole[:-1]]]
+                if pairs is not None:
+                    whole = _find(pairs, gram)[1]
+                    gram = (n[:-2] << 2 * _BITS) | gram[1:]
+                    whole = whole[1:] & whole[:-1]
+                found.append(gram[whole])
             if found:
                 grams, counts = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"gram": grams, "n": counts})
@@ -182,6 +188,27 @@ def build_tree(
     return SuffixTree(word, kept_states, kept_escape / log10, kept_steps, kept_gain / log10)
 
 
+def _score_batches(shared: Broadcast):
+    """Per text what the tree and the frequent words add to its score, and its rare words."""
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree, logs = shared.value
+        for frame in frames:
+            for at in range(0, len(frame), _SLICE):
+                part, out = frame.iloc[at : at + _SLICE], []
+                for text in part["text"]:
+                    hashes = text_hashes(text)
+                    numbers = tree.numbers(hashes)
+                    common = numbers[numbers > 0]
+                    rare = hashes[numbers == 0].view(np.int64)
+                    gain = tree.gain_over_root(numbers)
+                    out.append((len(hashes), len(common), logs[common - 1].sum(), gain, rare))
+                scored = pd.DataFrame(out, columns=["n_tokens", "n_common", "logs", "gain", "rare"])
+                yield scored.assign(**{c: part[c].to_numpy() for c in ("row", "id", "train")})
+
+    return score
+
+
 # --- the operator ------------------------------------------------------------------
 
 
@@ -225,15 +252,16 @@ def score_texts(
     word = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(word)
     word, word_count = word[order], frequent["n"].to_numpy(np.int64)[order]
-    grams = (
-        rows.where("train")
-        .select("text")
-        .mapInPandas(_count_ngrams(word), "gram long, n long")
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least)
-        .toPandas()
-    )
+
+    def frequent_grams(*known: np.ndarray) -> pd.DataFrame:
+        counted = rows.where("train").select("text").mapInPandas(_count_ngrams(*known), "gram long, n long")
+        counted = counted.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        return counted.toPandas().astype("int64")
+
+    # A triple is never commoner than its pairs, so few triples need counting.
+    pairs = frequent_grams(word)
+    triples = frequent_grams(word, np.sort(pairs["gram"].to_numpy()))
+    grams = pd.concat([pairs, triples])
     tree = build_tree(
         word,
         word_count,
@@ -245,23 +273,9 @@ def score_texts(
     logs = np.log10(word_count + PSEUDO_COUNT)
     shared = docs.sparkSession.sparkContext.broadcast((tree, logs))
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, logs = shared.value
-        for frame in frames:
-            out = []
-            for text in frame["text"]:
-                hashes = text_hashes(text)
-                numbers = tree.numbers(hashes)
-                common = numbers[numbers > 0]
-                rare = hashes[numbers == 0].view(np.int64)
-                gain = tree.gain_over_root(numbers)
-                out.append((len(hashes), len(common), logs[common - 1].sum(), gain, rare))
-            scored = pd.DataFrame(out, columns=["n_tokens", "n_common", "logs", "gain", "rare"])
-            yield scored.assign(**{c: frame[c].to_numpy() for c in ("row", "id", "train")})
-
     kind = docs.schema[id_column].dataType.simpleString()
     scored = rows.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        score,
+        _score_batches(shared),
         f"row long, id {kind}, train boolean, n_tokens long, n_common long, logs double, "
         "gain double, rare array<long>",
     )
