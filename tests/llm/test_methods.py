@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -84,28 +85,49 @@ def test_text_scores_match_counts_and_beat_the_root(spark):
         assert r.score > r.base_score + 10
 
 
-def test_tree_probabilities_sum_to_one():
+def test_tree_probabilities_sum_to_one(spark):
     """In every kept state the words' probabilities add up to the root's total."""
     random.seed(2)
     text = [random.choice("abc") if random.random() < 0.4 else "abc"[i % 3] for i in range(3000)]
-    names = sorted(set(text))
-    hashes = np.sort(common.word_hashes([n.encode() for n in names]))
-    number = {n: int(np.searchsorted(hashes, common.word_hashes([n.encode()])[0])) + 1 for n in names}
-    n = np.array([number[t] for t in text])
-    grams = Counter(((n[:-1] << 21) | n[1:]).tolist() + ((n[:-2] << 42) | (n[1:-1] << 21) | n[2:]).tolist())
-    count = np.bincount(n)[1:]
-    keys = np.array(list(grams))
-    total = len(n) * 1.25  # a fifth of the mass is left for words outside the tree
-    tree = suffix_tree.build_tree(hashes, count, keys, np.array(list(grams.values())), total, 5.0)
-    assert len(tree.states) > 3
-    root = (count + 0.1) / total
-    for before in range(1, 4):
-        for last in range(1, 4):
-            start = np.array([before, last])
-            gain = lambda *w: tree.gain_over_root(np.array([*start, *w])) - tree.gain_over_root(start)
-            mass = sum(root[w - 1] * 10 ** gain(w) for w in range(1, 4))
-            mass += (1 - root.sum()) * 10 ** gain(0)
-            assert mass == pytest.approx(1, abs=1e-6)
+    hashes = dict(zip("abc", common.word_hashes([b"a", b"b", b"c"])))
+    count = Counter(text)
+    total = len(text) * 1.25  # a fifth of the mass is left for words outside the tree
+    texts = spark.createDataFrame([(" ".join(text),)], "text string")
+    counts = spark.createDataFrame([(int(hashes[w].view(np.int64)), n) for w, n in count.items()], "word long, n long")
+    tree = suffix_tree.learn_tree(texts, counts, len(text), total, min_divergence=5.0).collect()
+    gain = {(r.key, r.is_state): r.gain for r in tree}
+    assert len(gain) == len(tree) and sum(is_state for _, is_state in gain) > 3
+
+    def key(gram):
+        found = np.array([hashes[gram[0]]])
+        for word in gram[1:]:
+            found = suffix_tree.followed_by(found, np.array([hashes[word]]))
+        return int(found.view(np.int64)[0])
+
+    root = {w: (n + 0.1) / total for w, n in count.items()}
+    for context in itertools.product("abc", repeat=4):
+        ends = [context[i:] for i in range(4)]
+        left = sum(gain.get((key(c), True), 0) for c in ends)
+        mass = (1 - sum(root.values())) * 10**left
+        for word, share in root.items():
+            mass += share * 10 ** (left + sum(gain.get((key((*c, word)), False), 0) for c in ends))
+        assert mass == pytest.approx(1, abs=1e-6)
+
+
+def test_text_scores_use_rare_and_long_contexts(spark):
+    """A context counts however small its share of the corpus is, and a word can depend on
+    the third word before it."""
+    random.seed(9)
+    word = lambda: random.choice("pqrstuvw")
+    rows = [f"{first} mid dle {last} {word()} {word()}" for first, last in [("one", "uno"), ("two", "due")] * 100]
+    rows += ["one mid dle uno", "one mid dle due"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    scores = []
+    for share in (1e-9, 0.05, 0.9):
+        scored = suffix_tree.score_texts(docs, F.col("doc_id") < 200, min_share=share)
+        scores.append([r.score for r in scored.orderBy("doc_id").collect()])
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+    assert scores[0][200] > scores[0][201] + 1
 
 
 def test_ranking_separates_held_out_texts():

@@ -1,24 +1,25 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to two frequent words. A context is kept when
-the words that follow it diverge enough from those that follow its own suffix. Its
+The tree's states are contexts of up to ``longest`` words. A context is kept when the
+words that follow it diverge enough from those that follow its own suffix. Its
 next-word distribution is smoothed: observed continuations give up a little mass,
 which goes to all other words in proportion to the suffix state's distribution. The
 root is the word distribution of the whole training corpus. Each word of a text is
 scored in the state of the longest kept suffix of the words before it.
 
-Counts cover all training words. Only words, pairs and triples that make up at
-least ``min_share`` of the corpus can be states or continuations. There are at most
-1 / ``min_share`` of each, whatever the corpus size, so the tree fits in memory and
-is sent to every task with the frequent words' counts. The other words have no such
-bound; their counts stay distributed, and the texts' rare words are joined with them.
+Every n-gram seen ``min_count`` times takes part, however large the corpus, so the tree
+grows with it and stays distributed. What a state adds to a text's score is written as
+a sum over the text's n-grams: each context adds its escape, and each continuation adds
+the difference that takes the place of its context's escape and of what the shorter
+states say. So texts are joined with the tree by n-gram, in any order. N-grams of at
+least ``min_share`` of the corpus, at most 1 / ``min_share`` of each length, are sent to
+every task instead, so that no common one gathers in one task of the join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,18 +27,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import id_remainder, word_hashes, words
+from tillroll.llm.common import group_pieces, id_remainder, shuffle_partitions, word_hashes, words
 from tillroll.session import stored_copy
 from tillroll.sources.tables import read_table
 
 MIN_SHARE = 2e-6
 MIN_COUNT = 8
 MIN_DIVERGENCE = 20.0  # nats: count of the context times its divergence from the suffix
+LONGEST = 4  # words in a context
 PSEUDO_COUNT = 0.1
 DISCOUNT = 0.5
 END = b"\n"  # no word holds a line feed
+_END_HASH = word_hashes([END])[0]
 _SLICE = 500  # texts whose results are held at once
-_BITS = 21  # per word in a packed n-gram; 0 stands for no word
+_FILTER_BITS = 27
+_BUCKET_GRAMS = 2_000_000
 
 
 def text_hashes(text: str | None) -> np.ndarray:
@@ -55,50 +59,218 @@ def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": word_hashes(list(seen)).view(np.int64), "n": counts})
 
 
+# --- n-grams -----------------------------------------------------------------------
+
+
+def followed_by(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of the n-grams made of a context and a next word; a word is its own key."""
+    key = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
+    key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return key ^ (key >> np.uint64(29))
+
+
+def _slices(frame: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    for at in range(0, len(frame), _SLICE):
+        part = frame.iloc[at : at + _SLICE]
+        yield part, [text_hashes(t) for t in part["text"]]
+
+
+def _grams(hashes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For 2 to ``longest`` words: the length, the places where n-grams end, their keys and
+    the keys of all places one word shorter. None reaches over the end of a text."""
+    inside = hashes[:-1] != _END_HASH
+    keys, whole = hashes, np.ones(len(hashes), bool)
+    for length in range(2, longest + 1):
+        shorter = keys
+        keys = np.concatenate([keys[:1], followed_by(keys[:-1], hashes[1:])])
+        whole = np.concatenate([[False], whole[:-1] & inside])
+        at = np.flatnonzero(whole)
+        yield length, at, keys[at], shorter
+
+
+def _filter_of(keys: DataFrame) -> Broadcast:
+    """A bitmap of fixed size that holds at least the given keys (column ``key``)."""
+    slot = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
+    bits = keys.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(key & 63 AS int)))").alias("bits")
+    )
+    found, bitmap = bits.toPandas(), np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
+    bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64((1 << _FILTER_BITS) - 1)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _gather(shared: Broadcast, lengths: range, buckets: int):
+    """Keys and counts of each batch's n-grams, dealt into buckets. Left out are those of
+    which a part, as long as the bitmap's n-grams, is not in the bitmap."""
+
+    def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bitmap, part_length = shared.value, lengths[0] - 1
+        for frame in frames:
+            if frame.empty:
+                continue
+            found = []
+            for _, texts in _slices(frame):
+                hashes = np.concatenate(texts)
+                fine = frequent = _passes(bitmap, hashes)
+                for length, at, keys, _ in _grams(hashes, lengths[-1]):
+                    if length <= part_length:
+                        fine = np.zeros(len(hashes), bool)
+                        fine[at] = _passes(bitmap, keys)
+                        frequent = fine
+                    else:
+                        frequent = np.concatenate([[False], frequent[:-1]]) & fine
+                        found.append(keys[frequent[at]])
+            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            # Keys are sorted, so that each bucket is one run of them.
+            bounds = np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)
+            cuts = np.searchsorted(keys, bounds)
+            out = {
+                "bucket": np.arange(buckets),
+                "keys": np.split(keys.view(np.int64), cuts),
+                "counts": np.split(counts.astype(np.int32), cuts),
+            }
+            out = pd.DataFrame(out)
+            yield out[out["keys"].map(len) > 0]
+
+    return gather
+
+
+def _add_up(min_count: int):
+    """N-grams of a bucket that are seen often enough in all batches together."""
+
+    def total(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        keys = np.concatenate([k for p in parts for k in p["keys"]])
+        counts = np.concatenate([c for p in parts for c in p["counts"]])
+        order = np.argsort(keys)
+        keys, first = np.unique(keys[order], return_index=True)
+        n = np.add.reduceat(counts[order].astype(np.int64), first)
+        return pd.DataFrame({"key": keys, "n": n})[n >= min_count]
+
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, parts = None, []
+        for key, rows in group_pieces(frames, ["bucket"]):
+            if key != held and parts:
+                yield total(parts)
+                parts = []
+            held = key
+            parts.append(rows)
+        if parts:
+            yield total(parts)
+
+    return add_up
+
+
+def _take_apart(shared: Broadcast, longest: int):
+    """Context, next word and suffix of the n-grams that pass the bitmap."""
+
+    def take_apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if frame.empty:
+                continue
+            found = []
+            for _, texts in _slices(frame):
+                hashes = np.concatenate(texts)
+                for length, at, keys, shorter in _grams(hashes, longest):
+                    fine = _passes(shared.value, keys)
+                    keys, first = np.unique(keys[fine], return_index=True)
+                    at = at[fine][first]
+                    columns = {"key": keys, "context": shorter[at - 1], "word": hashes[at], "suffix": shorter[at]}
+                    columns = {name: values.view(np.int64) for name, values in columns.items()}
+                    found.append(pd.DataFrame({**columns, "length": length}))
+            yield pd.concat(found).drop_duplicates("key")
+
+    return take_apart
+
+
 # --- the tree ----------------------------------------------------------------------
 
 
-@dataclass
-class SuffixTree:
-    """Sorted arrays, so that whole texts are scored by binary search.
+def learn_tree(
+    texts: DataFrame,
+    counts: DataFrame,
+    total: int,
+    root_total: float,
+    min_count: int = MIN_COUNT,
+    min_divergence: float = MIN_DIVERGENCE,
+    longest: int = LONGEST,
+) -> DataFrame:
+    """What n-grams add to the log10 probability of a text that holds them.
 
-    ``words`` holds the frequent words' hashes; word i has number i + 1. ``states``
-    packs a context of one or two numbers and ``escape`` is the log10 factor of the
-    mass it leaves to its suffix state. ``steps`` packs a context and a next word, and
-    ``gain`` is that word's log10 probability there over the one at the root.
+    ``texts`` has the training texts and ``counts`` their words (``word``, ``n``). The root
+    gives a word of count c the probability (c + ``PSEUDO_COUNT``) / ``root_total``.
+    Returns ``key``, its count ``n``, ``gain`` and ``is_state``: true for what a context adds
+    wherever it stands, false for what a continuation adds.
     """
+    partitions = shuffle_partitions(texts)
+    buckets = max(2 * partitions, total // _BUCKET_GRAMS)
 
-    words: np.ndarray
-    states: np.ndarray
-    escape: np.ndarray
-    steps: np.ndarray
-    gain: np.ndarray
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        at, hit = _find(self.words, hashes)
-        return np.where(hit, at + 1, 0)
-
-    def gain_over_root(self, numbers: np.ndarray) -> float:
-        """Log10 probability of a text above the one that the root alone gives it."""
-        if not len(self.states):
-            return 0.0
-        total = np.zeros(len(numbers))
-        open_ = np.ones(len(numbers), bool)
-        last = np.concatenate([[0], numbers[:-1]])
-        before = np.concatenate([[0, 0], numbers[:-2]])[: len(numbers)]
-        for context, usable in (
-            ((before << _BITS) | last, (before > 0) & (last > 0)),
-            (last, last > 0),
-        ):
-            at, hit = _find(self.states, context)
-            here = open_ & usable & hit
-            step, known = _find(self.steps, (context << _BITS) | numbers)
-            known &= here & (numbers > 0)
-            total[known] += self.gain[step[known]]
-            rest = here & ~known
-            total[rest] += self.escape[at[rest]]
-            open_ &= ~known
-        return float(total.sum())
+    def frequent(parts: DataFrame, lengths: range) -> DataFrame:
+        gathered = texts.mapInPandas(
+            _gather(_filter_of(parts), lengths, buckets), "bucket int, keys array<long>, counts array<int>"
+        )
+        gathered = gathered.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+        return stored_copy(gathered.mapInPandas(_add_up(min_count), "key long, n long"), "n-grams")
+
+    single = counts.where(F.col("n") >= min_count).select(F.col("word").alias("key"), "n")
+    grams = pairs = frequent(single, range(2, 3))
+    if longest > 1:
+        grams = pairs.union(frequent(pairs, range(3, longest + 2)))
+    parts = texts.mapInPandas(
+        _take_apart(_filter_of(grams), longest + 1),
+        "key long, context long, word long, suffix long, length int",
+    )
+    names = ["context", "word", "suffix", "length"]
+    parts = parts.groupBy("key").agg(*[F.max(c).alias(c) for c in names])
+    sizes = single.union(grams).select(F.col("key").alias("context"), F.col("n").alias("size"))
+    root = F.log((F.col("n") + PSEUDO_COUNT) / root_total)
+    steps = (
+        parts.join(grams, "key")
+        .join(sizes, "context")
+        .join(single.select(F.col("key").alias("word"), root.alias("root")), "word")
+        .withColumn("own", F.log((F.col("n") - DISCOUNT) / F.col("size")))
+        .drop("word")
+    )
+    steps = stored_copy(steps, "continuations")
+
+    found, shorter = [], None
+    for length in range(2, longest + 2):
+        # ``above``: log probability in the suffix state over the one at the root. An
+        # n-gram's suffix is at least as common, so it is always among the shorter ones.
+        level = steps.where(F.col("length") == length)
+        if shorter is None:
+            level = level.withColumn("above", F.lit(0.0))
+        else:
+            level = level.join(shorter.select(F.col("key").alias("suffix"), F.col("value").alias("above")), "suffix")
+        base = F.col("root") + F.col("above")
+        states = level.groupBy("context").agg(
+            F.max("size").alias("n"),
+            F.greatest(1 - F.sum(F.exp("own")), F.lit(1e-9)).alias("rest"),
+            F.greatest(1 - F.sum(F.exp(base)), F.lit(1e-9)).alias("rest_above"),
+            F.sum(F.exp("own") * (F.col("own") - base)).alias("diverged"),
+        )
+        states = states.withColumn("escape", F.log(F.col("rest") / F.col("rest_above")))
+        diverged = F.col("diverged") + F.col("rest") * F.col("escape")
+        states = states.where(F.col("n") * diverged >= min_divergence).select("context", "n", "escape")
+        states = stored_copy(states, "states")
+        gain = F.col("own") - F.col("root")
+        shorter = level.join(states.drop("n"), "context", "left").select(
+            "key",
+            "n",
+            F.when(F.col("escape").isNull(), F.col("above")).otherwise(gain).alias("value"),
+            (gain - F.col("escape") - F.col("above")).alias("gain"),
+        )
+        shorter = stored_copy(shorter, "steps")
+        found.append(shorter.where("gain is not null").select("key", "n", "gain", F.lit(False).alias("is_state")))
+        found.append(states.select(F.col("context").alias("key"), "n", F.col("escape").alias("gain"), F.lit(True)))
+    tree = found[0]
+    for more in found[1:]:
+        tree = tree.union(more)
+    return tree.withColumn("gain", F.col("gain") / float(np.log(10)))
 
 
 def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,103 +280,39 @@ def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np
     return at, sorted_values[at] == wanted
 
 
-def _count_ngrams(frequent: np.ndarray, pairs: np.ndarray | None = None):
-    """Pairs of frequent words in the training texts, packed as numbers; or, given the
-    sorted frequent pairs, the triples made of two of them."""
-    tree = SuffixTree(frequent, *[np.zeros(0)] * 4)
+def _sorted_arrays(frame: pd.DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
+    keys = frame[key].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], frame[value].to_numpy(float)[order]
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = []
-            for text in frame["text"]:
-                n = tree.numbers(text_hashes(text))
-                gram = (n[:-1] << _BITS) | n[1:]
-                whole = (n[:-1] > 0) & (n[1:] > 0)
-                if pairs is not None:
-                    whole = _find(pairs, gram)[1]
-                    gram = (n[:-2] << 2 * _BITS) | gram[1:]
-                    whole = whole[1:] & whole[:-1]
-                found.append(gram[whole])
-            if found:
-                grams, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"gram": grams, "n": counts})
-
-    return count
-
-
-def build_tree(
-    word: np.ndarray,
-    word_count: np.ndarray,
-    grams: np.ndarray,
-    gram_count: np.ndarray,
-    root_total: float,
-    min_divergence: float = MIN_DIVERGENCE,
-    pseudo_count: float = PSEUDO_COUNT,
-) -> SuffixTree:
-    """Keep the contexts whose continuations diverge from their suffix's.
 
-    ``word`` is sorted; ``grams`` packs pairs and triples of word numbers. The root
-    gives a word of count c the probability (c + ``pseudo_count``) / ``root_total``.
-    """
-    order = np.argsort(grams)
-    grams, gram_count = grams[order], gram_count[order].astype(float)
-    root = np.log((word_count + pseudo_count) / root_total)
-    low = (1 << _BITS) - 1
-    kept_states, kept_escape = np.zeros(0, np.int64), np.zeros(0)
-    kept_steps, kept_gain = np.zeros(0, np.int64), np.zeros(0)
-    for triples in (False, True):
-        mine = (grams >> 2 * _BITS > 0) == triples
-        context, following, n = grams[mine] >> _BITS, grams[mine] & low, gram_count[mine]
-        if not len(context):
-            continue
-        if triples:
-            at, _ = _find(grams, context)  # a triple is never commoner than its first pair
-            size = gram_count[at]
-            # Probability in the suffix state: its own step, else its escape.
-            suffix = context & low
-            state, is_state = _find(kept_states, suffix)
-            step, is_step = _find(kept_steps, (suffix << _BITS) | following)
-            above = np.where(is_state, np.append(kept_escape, 0)[state], 0.0)
-            above = np.where(is_step, np.append(kept_gain, 0)[step], above)
-        else:
-            size = word_count[context - 1].astype(float)
-            above = np.zeros(len(context))
-        base = above + root[following - 1]
-        own = np.log((n - DISCOUNT) / size)
-        states, first = np.unique(context, return_index=True)
-        add = lambda values: np.add.reduceat(values, first)
-        rest = np.maximum(1 - add(np.exp(own)), 1e-9)
-        rest_above = np.maximum(1 - add(np.exp(base)), 1e-9)
-        escape = np.log(rest / rest_above)
-        divergence = add(np.exp(own) * (own - base)) + rest * escape
-        keep = size[first] * divergence >= min_divergence
-        of = np.repeat(keep, np.diff([*first, len(context)]))
-        kept_states = np.concatenate([kept_states, states[keep]])
-        kept_escape = np.concatenate([kept_escape, escape[keep]])
-        kept_steps = np.concatenate([kept_steps, grams[mine][of]])
-        kept_gain = np.concatenate([kept_gain, (own - root[following - 1])[of]])
-    # Pairs sort before triples, so both arrays are in order.
-    log10 = np.log(10)
-    return SuffixTree(word, kept_states, kept_escape / log10, kept_steps, kept_gain / log10)
-
-
-def _score_batches(shared: Broadcast):
-    """Per text what the tree and the frequent words add to its score, and its rare words."""
+def _score_batches(common: Broadcast, shared: Broadcast, longest: int):
+    """Per text what common words and n-grams add to its score, and the keys of its rare
+    words and of its other n-grams that can be in the tree."""
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, logs = shared.value
+        (word, logs), (gram, gains) = common.value
         for frame in frames:
-            for at in range(0, len(frame), _SLICE):
-                part, out = frame.iloc[at : at + _SLICE], []
-                for text in part["text"]:
-                    hashes = text_hashes(text)
-                    numbers = tree.numbers(hashes)
-                    common = numbers[numbers > 0]
-                    rare = hashes[numbers == 0].view(np.int64)
-                    gain = tree.gain_over_root(numbers)
-                    out.append((len(hashes), len(common), logs[common - 1].sum(), gain, rare))
-                scored = pd.DataFrame(out, columns=["n_tokens", "n_common", "logs", "gain", "rare"])
-                yield scored.assign(**{c: part[c].to_numpy() for c in ("row", "id", "train")})
+            for part, texts in _slices(frame):
+                sizes = [len(t) for t in texts]
+                hashes, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
+                add = lambda of, values=None: np.bincount(of, values, len(texts))
+                at, known = _find(word, hashes)
+                out = {"n_tokens": sizes, "n_common": add(text[known]), "logs": add(text[known], logs[at[known]])}
+                rare, rare_text = [hashes[~known]], [text[~known]]
+                at, hit = _find(gram, hashes)
+                gain = add(text[hit], gains[at[hit]])
+                for _, ends, keys, _ in _grams(hashes, longest + 1):
+                    fine = _passes(shared.value, keys)
+                    keys, of = keys[fine], text[ends[fine]]
+                    at, hit = _find(gram, keys)
+                    gain += add(of[hit], gains[at[hit]])
+                    rare.append(keys[~hit])
+                    rare_text.append(of[~hit])
+                of = np.concatenate(rare_text)
+                keys = np.concatenate(rare)[np.argsort(of, kind="stable")].view(np.int64)
+                out |= {"gain": gain, "rare": np.split(keys, np.cumsum(add(of))[:-1])}
+                yield pd.DataFrame(out).assign(**{c: part[c].to_numpy() for c in ("row", "id", "train")})
 
     return score
 
@@ -220,6 +328,7 @@ def score_texts(
     min_share: float = MIN_SHARE,
     min_count: int = MIN_COUNT,
     min_divergence: float = MIN_DIVERGENCE,
+    longest: int = LONGEST,
 ) -> DataFrame:
     """Log10 probability of every text under a tree learned from the ``train`` rows.
 
@@ -228,16 +337,16 @@ def score_texts(
     alone) and ``score``. A null text is empty: its end mark is scored. A null
     ``train`` means false. Repeated rows are all returned, and all count in training.
     Without training rows every word is unknown and both scores are equal.
+    ``min_share`` decides only how n-grams reach the texts, not the scores.
     """
     rows = docs.select(
         F.col(id_column).alias("id"),
         F.col(text_column).alias("text"),
         F.coalesce(train, F.lit(False)).alias("train"),
     )
+    texts = rows.where("train").select("text")
     counts = (
-        rows.where("train")
-        .select("text")
-        .mapInPandas(_count_words, "word long, n long")
+        texts.mapInPandas(_count_words, "word long, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .where("n > 0")
@@ -245,61 +354,45 @@ def score_texts(
     counts = stored_copy(counts, "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     root_total = total + PSEUDO_COUNT * (distinct + 1)
+    tree = learn_tree(texts, counts, total, root_total, min_count, min_divergence, longest)
 
-    # At most 1 / min_share words, and as many pairs and triples, reach the driver.
+    # At most 1 / min_share n-grams of each length reach the driver.
     least = max(min_count, min_share * total)
-    frequent = counts.where(F.col("n") >= least).toPandas()
-    word = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(word)
-    word, word_count = word[order], frequent["n"].to_numpy(np.int64)[order]
-
-    def frequent_grams(*known: np.ndarray) -> pd.DataFrame:
-        counted = rows.where("train").select("text").mapInPandas(_count_ngrams(*known), "gram long, n long")
-        counted = counted.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        return counted.toPandas().astype("int64")
-
-    # A triple is never commoner than its pairs, so few triples need counting.
-    pairs = frequent_grams(word)
-    triples = frequent_grams(word, np.sort(pairs["gram"].to_numpy()))
-    grams = pd.concat([pairs, triples])
-    tree = build_tree(
-        word,
-        word_count,
-        grams["gram"].to_numpy(np.int64),
-        grams["n"].to_numpy(np.int64),
-        root_total,
-        min_divergence,
+    log = F.log10(F.col("n") + PSEUDO_COUNT)
+    common_words = counts.where(F.col("n") >= least).select("word", log.alias("log")).toPandas()
+    common_grams = tree.where(F.col("n") >= least).groupBy("key").agg(F.sum("gain").alias("gain")).toPandas()
+    common = docs.sparkSession.sparkContext.broadcast(
+        (_sorted_arrays(common_words, "word", "log"), _sorted_arrays(common_grams, "key", "gain"))
     )
-    logs = np.log10(word_count + PSEUDO_COUNT)
-    shared = docs.sparkSession.sparkContext.broadcast((tree, logs))
 
     kind = docs.schema[id_column].dataType.simpleString()
     scored = rows.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        _score_batches(shared),
+        _score_batches(common, _filter_of(tree), longest),
         f"row long, id {kind}, train boolean, n_tokens long, n_common long, logs double, "
         "gain double, rare array<long>",
     )
     scored = stored_copy(scored, "scored-texts")
-    # No rare word has more than a tiny share of the corpus, so this join has no hot key.
+    # No rare key has more than a tiny share of the corpus, so this join has no hot key.
+    added = counts.select(F.col("word").alias("key"), "n", F.lit(1).alias("known"), log.alias("log"), F.lit(0.0).alias("more"))
+    added = added.union(tree.select("key", "n", F.lit(0), F.lit(0.0), "gain")).where(F.col("n") < least)
     rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(counts.where(F.col("n") < least), "word", "left")
+        scored.select("row", F.explode("rare").alias("key"))
+        .join(added.drop("n"), "key")
         .groupBy("row")
-        .agg(
-            F.count("n").alias("n_rare"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + PSEUDO_COUNT)).alias("rare_logs"),
-        )
+        .agg(*[F.sum(c).alias(c) for c in ("known", "log", "more")])
     )
-    logs_of_all = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    base = logs_of_all - F.col("n_tokens") * F.lit(float(np.log10(root_total)))
+    of_rare = lambda column: F.coalesce(column, F.lit(0))
+    n_known = F.col("n_common") + of_rare("known")
+    logs = F.col("logs") + of_rare("log") + (F.col("n_tokens") - n_known) * float(np.log10(PSEUDO_COUNT))
+    base = logs - F.col("n_tokens") * F.lit(float(np.log10(root_total)))
     return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_column),
         F.col("train").alias("trained"),
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        n_known.alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") + of_rare("more")).alias("score"),
     )
 
 
