@@ -223,6 +223,21 @@ def test_main_text_without_article_element():
     assert main_text.main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'>{}</body>",
+        "<body><article class='post comments-open'>{}</article></body>",
+        "<body><main id=header-less role=main class='no header'>{}</main></body>",
+        "<body><div class='with sidebar'><div class='page header-fixed'>{}</div></div></body>",
+    ],
+)
+def test_main_text_in_elements_named_like_furniture(page):
+    story = "<p>One sentence, and another one.</p><p>More text here, with words.</p>"
+    aside = "<div class=sidebar><p>Read this, too.</p></div>"
+    assert main_text.main_text(page.format(story + aside)) == "One sentence, and another one.\nMore text here, with words."
+
+
 def test_main_text_of_deeply_nested_tags():
     """A made-up page whose tags are never closed."""
     html = "<div>" * 50_000 + "Some words, and more of them." + "<p>Another line." * 3

@@ -46,7 +46,9 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = {"article", "main"}
-_ROOT = ("", 0, 0, 0, False)
+_NEVER_NAMED = {"html", "body", *_MAIN}  # their names tell of the whole page
+_SHOWN, _NAMED, _FURNITURE = range(3)
+_ROOT = ("", 0, 0, 0, _SHOWN, None)
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 
@@ -70,17 +72,21 @@ class _Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)  # (path, text) in page order
     paths: dict[int, _Path] = field(default_factory=dict)
     main: set[int] = field(default_factory=set)
+    length: int = 0  # of all text, that of elements named as furniture included
+    named: dict[int, int] = field(default_factory=dict)  # their places and text lengths
 
 
-def _read(html: str) -> _Page:
-    """Cut a page into text blocks; page furniture is left out.
+def _read(html: str, spared: frozenset[int] = frozenset()) -> _Page:
+    """Cut a page into text blocks; page furniture is left out, but not the elements at the
+    ``spared`` places if only their names mark them.
 
     A tag path is known by a number, given to its parent's number, tag and container, so
     that deeply nested pages take no more memory than others.
     """
     page = _Page()
-    # tag, its path, the path of the block around it, container, furniture
-    stack: list[tuple[str, int, int, int, bool]] = []
+    # tag, its path, the path of the block around it, container, whether it is shown, and
+    # for an element named as furniture its place and the text length before it
+    stack: list[tuple[str, int, int, int, int, tuple[int, int] | None]] = []
     opened: Counter[str] = Counter()
     numbers: dict[tuple[int, str, int], int] = {}
     text: list[str] = []
@@ -91,7 +97,7 @@ def _read(html: str) -> _Page:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
-            _, _, block, container, _ = stack[-1] if stack else _ROOT
+            _, _, block, container, _, _ = stack[-1] if stack else _ROOT
             path = page.paths.setdefault(block, _Path(container))
             path.blocks += 1
             path.length += len(joined)
@@ -102,14 +108,19 @@ def _read(html: str) -> _Page:
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not (stack and stack[-1][4]):
+        shown = stack[-1][4] if stack else _SHOWN
+        if piece and shown != _FURNITURE:
+            page.length += len(piece.strip())
+        if piece and shown == _SHOWN:
             text.append(piece)
             if opened["a"]:
                 linked += len(piece)
 
     def close() -> str:
-        tag = stack.pop()[0]
+        tag, *_, named = stack.pop()
         opened[tag] -= 1
+        if named:
+            page.named[named[0]] = page.length - named[1]
         return tag
 
     at = 0
@@ -137,10 +148,13 @@ def _read(html: str) -> _Page:
                     close()
             elif tag == "li" and stack and stack[-1][0] == "li":
                 close()
-        _, path, block, container, aside = stack[-1] if stack else _ROOT
+        _, path, block, container, shown, _ = stack[-1] if stack else _ROOT
         names = " ".join("".join(n) for n in _NAMES.findall(token[4])) if token[4] else ""
-        aside = aside or tag in _ASIDE or bool(names and _ASIDE_NAMES.search(names))
-        aside = aside or bool(token[4] and _HIDDEN.search(token[4]))
+        named = None
+        if tag in _ASIDE or (token[4] and _HIDDEN.search(token[4])):
+            shown = _FURNITURE
+        elif names and tag not in _NEVER_NAMED and at not in spared and _ASIDE_NAMES.search(names):
+            shown, named = max(shown, _NAMED), (at, page.length)
         inside = container in page.main
         if (tag in _MAIN and not inside) or (tag in ("div", "section", "td", "body") and not inside):
             containers += 1
@@ -148,20 +162,29 @@ def _read(html: str) -> _Page:
             if tag in _MAIN:
                 page.main.add(container)
         path = numbers.setdefault((path, tag, container), len(numbers) + 1)
-        stack.append((tag, path, block if tag in _INLINE else path, container, aside))
+        stack.append((tag, path, block if tag in _INLINE else path, container, shown, named))
         opened[tag] += 1
     add(html[at:])
     flush()
+    while stack:
+        close()
     return page
 
 
+def _read_shown(html: str) -> _Page:
+    """Read a page; an element that holds most of its text is no furniture, whatever its name."""
+    page = _read(html)
+    spared = frozenset(at for at, length in page.named.items() if 2 * length > page.length)
+    return _read(html, spared) if spared else page
+
+
 def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     """The article of a page, one line per block; empty if the page has none.
 
     Character references are decoded and white space inside a block becomes one
     space. Unclosed tags, comments and scripts are tolerated.
     """
-    page = _read(html) if html else _Page()
+    page = _read_shown(html) if html else _Page()
     if not page.blocks:
         return ""
     paths = list(page.paths.values())
