@@ -238,6 +238,18 @@ def test_main_text_in_elements_named_like_furniture(page):
     assert main_text.main_text(page.format(story + aside)) == "One sentence, and another one.\nMore text here, with words."
 
 
+def test_main_text_keeps_short_parts_of_a_long_story():
+    """Sections, table cells, a headline beside the body, and short articles beside long ones."""
+    long = "A long sentence, with many words in it, goes on and on. " * 40
+    menu = "<div><a href=a>Home page</a> <a href=b>All the news</a></div>"
+    story = f"""<div class=post><h1>Title</h1><div>By Ann</div><div class=body><section><p>{long}</p></section>
+    <section><h2>Short</h2><p>Just this.</p></section><table><tr><td>Cell<td><a href=c>Two</a></table></div></div>"""
+    expected = ["Title", "By Ann", long.strip(), "Short", "Just this.", "Cell", "Two"]
+    assert main_text.main_text(f"<body>{menu}{story}{menu}</body>").split("\n") == expected
+    articles = f"<article><p>{long}</article><article><p>Brief news.</article><article><a href=d>More</a></article>"
+    assert main_text.main_text(f"<body>{menu}{articles}").split("\n") == [long.strip(), "Brief news."]
+
+
 def test_main_text_of_deeply_nested_tags():
     """A made-up page whose tags are never closed."""
     html = "<div>" * 50_000 + "Some words, and more of them." + "<p>Another line." * 3

@@ -3,9 +3,9 @@
 Text blocks are grouped by their path of tags from the root. Each path is rated by
 the length of its text per block, raised by its punctuation and lowered by links:
 article text is long and punctuated, menus are short and linked. The ratings are
-smoothed over neighbouring paths and fused over all paths of one container, so that
-a short heading or closing line shares the fate of the text around it. The
-containers above a threshold are the main text.
+smoothed over neighbouring paths, and the paths above a threshold are main text. So is
+all else in the container that holds most of them, such as short headings, closing
+lines and table cells, but no lists of links.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.tables import read_table
 
-THRESHOLD = 0.25  # of the best container's rating
+THRESHOLD = 0.25  # of the best path's smoothed rating
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -72,6 +72,8 @@ class _Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)  # (path, text) in page order
     paths: dict[int, _Path] = field(default_factory=dict)
     main: set[int] = field(default_factory=set)
+    around: list[int] = field(default_factory=lambda: [0])  # the container around each one
+    cells: set[int] = field(default_factory=set)
     length: int = 0  # of all text, that of elements named as furniture included
     named: dict[int, int] = field(default_factory=dict)  # their places and text lengths
 
@@ -90,7 +92,7 @@ def _read(html: str, spared: frozenset[int] = frozenset()) -> _Page:
     opened: Counter[str] = Counter()
     numbers: dict[tuple[int, str, int], int] = {}
     text: list[str] = []
-    linked = containers = 0
+    linked = 0
 
     def flush() -> None:
         nonlocal linked
@@ -157,8 +159,10 @@ def _read(html: str, spared: frozenset[int] = frozenset()) -> _Page:
             shown, named = max(shown, _NAMED), (at, page.length)
         inside = container in page.main
         if (tag in _MAIN and not inside) or (tag in ("div", "section", "td", "body") and not inside):
-            containers += 1
-            container = containers
+            page.around.append(container)
+            container = len(page.around) - 1
+            if tag == "td":
+                page.cells.add(container)
             if tag in _MAIN:
                 page.main.add(container)
         path = numbers.setdefault((path, tag, container), len(numbers) + 1)
@@ -187,21 +191,61 @@ def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     page = _read_shown(html) if html else _Page()
     if not page.blocks:
         return ""
+    chosen = _main_elements(page) or _main_paths(page, threshold)
+    return "\n".join(t for path, t in page.blocks if path in chosen)
+
+
+def _mostly_links(length: int, linked: int) -> bool:
+    return 2 * linked > length
+
+
+def _main_elements(page: _Page) -> set[int]:
+    """Paths in article and main elements, the author's own marks of the main text, except
+    those that hold little but links."""
+    length, linked = Counter(), Counter()
+    for path in page.paths.values():
+        length[path.container] += path.length
+        linked[path.container] += path.linked
+    kept = {c for c in page.main if not _mostly_links(length[c], linked[c])}
+    return {number for number, path in page.paths.items() if path.container in kept}
+
+
+def _main_paths(page: _Page, threshold: float) -> set[int]:
+    """Paths rated above the threshold, and those that share a container with most of them."""
     paths = list(page.paths.values())
     ratings = [p.rating() for p in paths]
-    # Smooth over neighbours in page order, then fuse the paths of each container.
-    smooth = [
-        (sum(ratings[max(0, i - 1) : i + 2]) + r) / (len(ratings[max(0, i - 1) : i + 2]) + 1)
-        for i, r in enumerate(ratings)
-    ]
-    fused: dict[int, float] = {}
-    for path, rating in zip(paths, smooth):
-        # An article element is the author's own mark of the main text.
-        if not page.main or path.container in page.main:
-            fused[path.container] = fused.get(path.container, 0.0) + rating * path.blocks
-    least = threshold * max(fused.values(), default=0.0)
-    chosen = {c for c, rating in fused.items() if rating >= least}
-    return "\n".join(t for path, t in page.blocks if page.paths[path].container in chosen)
+    near = [ratings[max(0, i - 1) : i + 2] for i in range(len(ratings))]
+    smooth = [(sum(n) + r) / (len(n) + 1) for n, r in zip(near, ratings)]
+    least = threshold * max(smooth)
+    good = {
+        number
+        for (number, path), rating in zip(page.paths.items(), smooth)
+        if rating >= least and not _mostly_links(path.length, path.linked)
+    }
+    if not good:
+        return set(page.paths)
+    # Text lengths with all that is nested; a container has a greater number than those around it.
+    around = page.around
+    length, linked, best = [0] * len(around), [0] * len(around), [0] * len(around)
+    for number, path in page.paths.items():
+        length[path.container] += path.length
+        linked[path.container] += path.linked
+        best[path.container] += path.length * (number in good)
+    for inner in range(len(around) - 1, 0, -1):
+        for lengths in (length, linked, best):
+            lengths[around[inner]] += lengths[inner]
+    core = max(c for c in range(len(around)) if 2 * best[c] > best[0])
+    # Take in what stands around it, such as a headline, up to where lists of links begin.
+    while core:
+        outer = around[core]
+        if _mostly_links(length[outer] - length[core], linked[outer] - linked[core]):
+            break
+        core = outer
+    inside = {core}
+    for inner in range(core + 1, len(around)):
+        if around[inner] in inside and (inner in page.cells or not _mostly_links(length[inner], linked[inner])):
+            inside.add(inner)
+    return good | {number for number, path in page.paths.items() if path.container in inside}
 
 
 def extract_pages(
