@@ -282,6 +282,14 @@ def test_neighbours_against_full_scan(spark):
     assert hits / len(got) > 0.9 and got["query_id"].nunique() == 30
 
 
+def test_neighbours_of_often_repeated_rows(spark):
+    """Copies of one row take one place among the results."""
+    rows = [(i, [1.0, i / 1000]) for i in range(12)] + [(1, [1.0, 0.001])] * 30
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = cross_polytope.nearest_neighbours(vectors, F.col("vec_id") == 0, k=10)
+    assert len({r.vec_id for r in found.collect()}) == 10
+
+
 def test_vector_links_against_full_scan(spark):
     """Groups of near copies, dealt over several shards."""
     random_ = np.random.default_rng(8)

@@ -98,11 +98,16 @@ def _search(k: int):
             if vectors is None:
                 ids = np.concatenate([b["id"].to_numpy(np.int64) for b in blocks])
                 vectors = np.concatenate([np.stack(b["vector"]) for b in blocks]).astype(float)
+                # Rows that repeat an id stand together and count once, by the best of them.
+                order = np.argsort(ids, kind="stable")
+                ids, first = np.unique(ids[order], return_index=True)
+                vectors = vectors[order]
             queries = rows[asks]
             out = []
             for query, vector in zip(queries["id"], queries["vector"]):
                 # einsum adds up each row alike, so that equal vectors tie exactly.
                 scores = np.einsum("ij,j->i", vectors, np.asarray(vector, float))
+                scores = np.maximum.reduceat(scores, first)
                 scores[ids == query] = -np.inf
                 best = best_of(scores, ids, k)
                 best = best[scores[best] > -np.inf]
@@ -114,8 +119,10 @@ def _search(k: int):
 
 def _merge(k: int):
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, first = np.unique(np.concatenate(list(rows["ids"])), return_index=True)
-        scores = np.concatenate(list(rows["scores"]))[first]
+        ids, scores = np.concatenate(list(rows["ids"])), np.concatenate(list(rows["scores"]))
+        order = np.lexsort((-scores, ids))
+        ids, first = np.unique(ids[order], return_index=True)
+        scores = scores[order][first]
         best = best_of(scores, ids, k)
         return pd.DataFrame(
             {
