@@ -214,6 +214,22 @@ def test_revealing_terms(spark):
     assert "[term]" in cleaned[-1]
 
 
+def test_terms_that_reveal_from_afar(spark):
+    """A name in the same contact line of different texts, far from the address, is removed;
+    so is one seen in four texts. Near copies prove nothing. All made up."""
+    random.seed(11)
+    word = lambda: "".join(random.choice("abcdefgh") for _ in range(6))
+    some = lambda n: " ".join(word() for _ in range(n))
+    rows = [f"{some(30)}. Ask Zorblax at the front desk or write to zed@example.org today. {some(30)}" for _ in range(4)]
+    rows += [f"{some(9)} ask at the front desk or write to us today" for _ in range(9)]
+    copied = some(200)
+    rows += [f"{copied} {word()}. Ask Quimby at the front desk or write to quin@example.org today." for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    cleaned = [r.text for r in privacy.remove_personal_data(docs).orderBy("doc_id").collect()]
+    assert all("Ask [term] at the front desk or write to [email] today." in t for t in cleaned[:4])
+    assert all("Ask Quimby at the front desk" in t for t in cleaned[13:])
+
+
 def test_main_text_without_article_element():
     page = """<body><ul class=menu><li><a href=/>Home</a></ul><div id="c"><h2>A &amp; b</h2>
     <p>One sentence, and   another one.<p>More text here, with <b>bold</b> words.</div>

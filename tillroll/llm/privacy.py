@@ -6,9 +6,11 @@ address identifies it even where the address is gone. How strongly a term reveal
 entity is estimated from the corpus, as the share of the term's occurrences that lie
 near the entity. Terms above a disclosure threshold are removed wherever they occur.
 
+Near the entity is its whole sentence, up to the next entity on either side.
+
 Copies of a text are no evidence: the entity and the term must have been seen
-together in several independent contexts, measured as two to the power of the
-entropy of what surrounds them.
+together in several independent texts, measured as two to the power of the entropy
+of the texts' fingerprints, which near copies mostly share.
 """
 
 from __future__ import annotations
@@ -24,13 +26,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import free_name
+from tillroll.llm.common import free_name, word_hashes, words
 from tillroll.session import stored_copy
 from tillroll.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
-WINDOW = 3  # words on each side of an entity that can reveal it
-MIN_CONTEXTS = 5.0
+WINDOW = 3  # words on each side of an entity that can reveal it from another sentence
+MIN_CONTEXTS = 3.0
 MIN_DISCLOSURE = 0.5
 _FILTER_BITS = 20
 
@@ -103,18 +105,41 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
 
 
+def _fingerprint(text: str) -> int:
+    """The least hash of three words in a row: near copies mostly share it, and texts that
+    have only a passage in common mostly do not."""
+    one = word_hashes(words(text))
+    if len(one) > 2:
+        one = (one[:-2] * np.uint64(3) ^ one[1:-1]) * np.uint64(0x9E3779B97F4A7C15) ^ one[2:]
+        one = (one ^ (one >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return int(one.min()) >> 1
+
+
 def _mentions(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """(entity, term, context) for each term near an entity; the context is the first
-    word beyond the window on each side."""
+    """(entity, term, context) for each term near an entity; the context is the text's
+    fingerprint. A term belongs to the nearest entity on each side, so that long lists
+    of entities give no more pairs than twice their words."""
     found = list(_WORD.finditer(text))
     starts = [m.start() for m in found]
-    for kind, start, end in spans:
-        first = bisect_left(starts, start + 1) - 1
-        last = bisect_left(starts, end)
-        near = [*range(max(0, first - WINDOW), first), *range(last, min(last + WINDOW, len(found)))]
-        around = [found[i][0] if 0 <= i < len(found) else "" for i in (first - WINDOW - 1, last + WINDOW)]
-        context, entity = _hash(" ".join(around)), _hash(f"{kind}:{text[start:end].lower()}")
-        for term in {_term(found[i][0]) for i in near} - {None}:
+    context = _fingerprint(text)
+
+    def ends_sentence(i: int) -> bool:
+        blank_line = i + 1 < len(found) and text.count("\n", found[i].end(), starts[i + 1]) > 1
+        return blank_line or found[i][0].rstrip("\"')]}").endswith((".", "!", "?"))
+
+    spans = sorted(spans, key=lambda span: span[1:])
+    places = [(bisect_left(starts, start + 1) - 1, bisect_left(starts, end)) for _, start, end in spans]
+    for at, ((kind, start, end), (first, last)) in enumerate(zip(spans, places)):
+        before = places[at - 1][1] if at else 0
+        after = places[at + 1][0] if at + 1 < len(places) else len(found)
+        left, right = first, last
+        while left > before and not ends_sentence(left - 1):
+            left -= 1
+        while right < after and not ends_sentence(right - 1):
+            right += 1
+        left, right = min(left, max(0, first - WINDOW)), max(right, min(last + WINDOW, len(found)))
+        entity = _hash(f"{kind}:{text[start:end].lower()}")
+        for term in {_term(found[i][0]) for i in (*range(left, first), *range(last, right))} - {None}:
             yield entity, term, context
 
 
@@ -179,12 +204,12 @@ def revealing_terms(
     min_disclosure: float = MIN_DISCLOSURE,
 ) -> DataFrame:
     """Terms (``term``, hashed) of which at least ``min_disclosure`` of all occurrences
-    lie near one entity, in at least ``min_contexts`` independent contexts."""
+    lie near one entity, in at least ``min_contexts`` independent texts."""
     seen = mentions.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
     pairs = seen.groupBy("entity", "term").agg(
         F.sum("n").alias("near"), F.sum(F.expr("n * log2(n)")).alias("weighted")
     )
-    pairs = pairs.where(F.log2("near") - F.expr("weighted / near") >= float(np.log2(min_contexts)))
+    pairs = pairs.where(F.log2("near") - F.expr("weighted / near") >= float(np.log2(min_contexts)) - 1e-9)
     pairs = stored_copy(pairs, "term-candidates")
     bitmap = _terms_in_filter(pairs)
     if not bitmap.any():
