@@ -306,6 +306,15 @@ def test_neighbours_of_often_repeated_rows(spark):
     assert len({r.vec_id for r in found.collect()}) == 10
 
 
+def test_neighbours_in_a_small_table(spark):
+    """Fewer than ``k`` candidates are all returned, the opposite vector too."""
+    axes = np.eye(12)
+    rows = [(i, v.tolist()) for i, v in enumerate([*axes[:5], *-axes[:5]])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = cross_polytope.nearest_neighbours(vectors, F.col("vec_id") < 2, probes=3).collect()
+    assert sorted((r.query_id, r.vec_id) for r in found) == [(q, i) for q in (0, 1) for i in range(10) if i != q]
+
+
 def test_vector_links_against_full_scan(spark):
     """Groups of near copies, dealt over several shards."""
     random_ = np.random.default_rng(8)

@@ -150,7 +150,8 @@ def nearest_neighbours(
     query by inner product, the query's own id left out, ties to the smaller id.
 
     Vectors that are null, zero or hold null or non-finite components take no part.
-    Rows that repeat an id give one result. Vectors are hashed by direction, so
+    Rows that repeat an id give one result. A query for which fewer than ``k`` are found
+    is compared with all vectors of its length. Vectors are hashed by direction, so
     recall is meant for vectors of similar length. Large buckets are cut into blocks of
     about ``block_rows`` vectors that are searched apart.
     """
@@ -172,19 +173,29 @@ def nearest_neighbours(
     )
     sizes = stored_copy(sizes, "bucket-sizes")
     base = base.join(sizes, "bucket").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-    queries = queries.join(sizes, "bucket").withColumn(
-        "block", F.explode(F.expr("sequence(0L, blocks - 1L)"))
-    )
     columns = ["bucket", "block", "asks", "id", "vector"]
-    return (
-        base.select(columns)
-        .union(queries.select(columns))
-        .repartition(shuffle_partitions(vectors), "bucket", "block")
-        .sortWithinPartitions("bucket", "block", "asks")
-        .mapInPandas(_search(k), "query_id long, ids array<long>, scores array<double>")
-        .groupBy("query_id")
-        .applyInPandas(_merge(k), "query_id long, rank int, vec_id long, score double")
-    )
+
+    def compare(queries: DataFrame) -> DataFrame:
+        queries = queries.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1L)")))
+        return (
+            base.select(columns)
+            .union(queries.select(columns))
+            .repartition(shuffle_partitions(vectors), "bucket", "block")
+            .sortWithinPartitions("bucket", "block", "asks")
+            .mapInPandas(_search(k), "query_id long, ids array<long>, scores array<double>")
+            .groupBy("query_id")
+            .applyInPandas(_merge(k), "query_id long, rank int, vec_id long, score double")
+        )
+
+    found = stored_copy(compare(queries.join(sizes, "bucket")), "neighbours")
+    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = rows.where("asks").join(complete, "id", "left_anti")
+    if short.isEmpty():
+        return found
+    # The first table's buckets hold every vector once.
+    whole = sizes.where("(shiftright(bucket, 32) & 255) = 0")
+    more = compare(short.join(whole, F.size("vector") == F.shiftright("bucket", 40)))
+    return found.join(complete.withColumnRenamed("id", "query_id"), "query_id", "left_semi").union(more)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
