@@ -334,3 +334,26 @@ def test_vector_links_against_full_scan(spark):
         label = np.where(near, label, 9999).min(axis=1)
     assert [found[i].n_links for i in range(1500)] == (near.sum(axis=1) - 1).tolist()
     assert [found[i].component_id for i in range(1500)] == label.tolist()
+
+
+def test_missed_links_are_noticed_where_duplicates_are_rare(monkeypatch):
+    """A search that finds only one of two near copies is widened, for guests too."""
+    import pandas as pd
+
+    search = graph_dedup.SmallWorldGraph.search
+
+    def narrow(self, query, beam):
+        ids, score = search(self, query, beam)
+        if beam <= graph_dedup.BEAM:
+            score = np.where(np.argsort(np.argsort(-score, axis=1), axis=1) < 2, score, -2)
+        return ids, score
+
+    monkeypatch.setattr(graph_dedup.SmallWorldGraph, "search", narrow)
+    points = np.random.default_rng(12).normal(size=(3000, 32))
+    points[1000:1002] = points[1002] + 0.001
+    frame = pd.DataFrame({"id": np.arange(3000), "vector": list(points), "label": 1, "size": 1, "shard": 0, "guest": False})
+    links = graph_dedup.finish([frame], 0.93)[2].groupby("id")["n_links"].sum()
+    assert links[links > 0].to_dict() == {1000: 2, 1001: 2, 1002: 2}
+    guest = pd.DataFrame({"id": [5000], "vector": [points[1000]], "label": 1, "size": 1, "shard": 0, "guest": True})
+    found = pd.concat(graph_dedup._count_links(0.93)(iter([frame, guest])))
+    assert found[found["id"] == 5000]["n_links"].sum() == 3

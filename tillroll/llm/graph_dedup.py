@@ -197,6 +197,20 @@ class Shard:
         return np.concatenate(out_q), np.concatenate(out_m)
 
 
+    def checked_links(self, query: np.ndarray, own: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """``links``, with the beam widened until none is missing from up to ``AUDITS``
+        queries that have one. If the queries are the shard's ``own`` vectors, those linked
+        only to themselves are not audited."""
+        while True:
+            found, member = self.links(query)
+            linked = np.unique(found[found != member] if own else found)
+            audited = np.random.default_rng(42).permutation(linked)[:AUDITS]
+            wanted = (query[audited] @ self.unit.T >= self.min_cosine).sum()
+            if self.beam >= len(self.ids) or np.isin(found, audited).sum() >= wanted:
+                return found, member
+            self.beam *= 2
+
+
 def _unit(vectors: pd.Series) -> np.ndarray:
     rows = np.stack(vectors).astype(float)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -222,7 +236,7 @@ def _count_links(min_cosine: float):
                 shard, root, own = finish(members, min_cosine)
                 members = []
                 yield own
-            yield describe(rows["id"].to_numpy(np.int64), shard, root, *shard.links(_unit(rows["vector"])))
+            yield describe(rows["id"].to_numpy(np.int64), shard, root, *shard.checked_links(_unit(rows["vector"])))
         if members:
             yield finish(members, min_cosine)[2]
 
@@ -233,7 +247,7 @@ def finish(members: list[pd.DataFrame], min_cosine: float) -> tuple[Shard, np.nd
     """Build a shard and link its own members; ``root`` names each member's group."""
     rows = pd.concat(members)
     shard = Shard(rows["id"].to_numpy(np.int64), _unit(rows["vector"]), min_cosine)
-    query, member = shard.links(shard.unit)
+    query, member = shard.checked_links(shard.unit, own=True)
     other = query != member
     query, member = query[other], member[other]
     root = shard.ids.copy()
