@@ -2,10 +2,12 @@
 
 Text blocks are grouped by their path of tags from the root. Each path is rated by
 the length of its text per block, raised by its punctuation and lowered by links:
-article text is long and punctuated, menus are short and linked. The ratings are
-smoothed over neighbouring paths, and the paths above a threshold are main text. So is
-all else in the container that holds most of them, such as short headings, closing
-lines and table cells, but no lists of links.
+article text is long and punctuated, menus are short and linked. Elements that are
+marked as an article raise the rating, and each element around a path that is named like
+page furniture lowers it. The ratings are smoothed over neighbouring paths, and the paths
+above a threshold are main text. So is all else in the container that holds most of
+them, such as short headings, closing lines and table cells, but no lists of links and
+nothing that lies deeper in furniture.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.IGNORECASE)
-# Elements and names (in class, id or role) that mark page furniture.
-_ASIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head"}
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Elements and names (in class, id or role) that mark page furniture. A header belongs to
+# the article that it stands in, and a form can hold a whole page.
+_ASIDE = {"nav", "footer", "aside", "button", "menu", "dialog", "head"}
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|sidebar|menu|nav|navbar"
     r"|navigation|breadcrumbs?|footer|header|comments?|disqus|cookies?|consent|notice|popup|modal"
@@ -47,23 +50,24 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = {"article", "main"}
 _NEVER_NAMED = {"html", "body", *_MAIN}  # their names tell of the whole page
-_SHOWN, _NAMED, _FURNITURE = range(3)
-_ROOT = ("", 0, 0, 0, _SHOWN, None)
+_ARTICLE, _FURNITURE = 8.0, 0.04  # factors of the rating
+_ROOT = ("", 0, 0, 0, 0, True)
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 
 @dataclass
 class _Path:
-    """What one tag path holds."""
+    """What one tag path holds, and how many elements around it are named as furniture."""
 
     container: int
+    named: int
     blocks: int = 0
     length: int = 0
     marks: int = 0
     linked: int = 0
 
     def rating(self) -> float:
-        ratio = self.length / self.blocks
+        ratio = self.length / self.blocks * _FURNITURE**self.named
         return ratio * (1 + 10 * self.marks / self.length) * (1 - self.linked / self.length)
 
 
@@ -74,23 +78,28 @@ class _Page:
     main: set[int] = field(default_factory=set)
     around: list[int] = field(default_factory=lambda: [0])  # the container around each one
     cells: set[int] = field(default_factory=set)
-    length: int = 0  # of all text, that of elements named as furniture included
-    named: dict[int, int] = field(default_factory=dict)  # their places and text lengths
 
 
-def _read(html: str, spared: frozenset[int] = frozenset()) -> _Page:
-    """Cut a page into text blocks; page furniture is left out, but not the elements at the
-    ``spared`` places if only their names mark them.
+def _attributes(text: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)}
 
-    A tag path is known by a number, given to its parent's number, tag and container, so
-    that deeply nested pages take no more memory than others.
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    aria = attributes.get("aria-hidden", "").lower() == "true"
+    return "hidden" in attributes or aria or bool(_NO_DISPLAY.search(attributes.get("style", "")))
+
+
+def _read(html: str) -> _Page:
+    """Cut a page into text blocks, without menus, footers and hidden elements.
+
+    A tag path is known by a number, given to its parent's number, tag, container and named
+    furniture, so that deeply nested pages take no more memory than others.
     """
     page = _Page()
-    # tag, its path, the path of the block around it, container, whether it is shown, and
-    # for an element named as furniture its place and the text length before it
-    stack: list[tuple[str, int, int, int, int, tuple[int, int] | None]] = []
+    # tag, its path, the path of the block around it, container, furniture, whether it is shown
+    stack: list[tuple[str, int, int, int, int, bool]] = []
     opened: Counter[str] = Counter()
-    numbers: dict[tuple[int, str, int], int] = {}
+    numbers: dict[tuple[int, str, int, int], int] = {}
     text: list[str] = []
     linked = 0
 
@@ -99,8 +108,8 @@ def _read(html: str, spared: frozenset[int] = frozenset()) -> _Page:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
-            _, _, block, container, _, _ = stack[-1] if stack else _ROOT
-            path = page.paths.setdefault(block, _Path(container))
+            _, _, block, container, named, _ = stack[-1] if stack else _ROOT
+            path = page.paths.setdefault(block, _Path(container, named))
             path.blocks += 1
             path.length += len(joined)
             path.marks += len(_PUNCTUATION.findall(joined))
@@ -110,19 +119,14 @@ def _read(html: str, spared: frozenset[int] = frozenset()) -> _Page:
 
     def add(piece: str) -> None:
         nonlocal linked
-        shown = stack[-1][4] if stack else _SHOWN
-        if piece and shown != _FURNITURE:
-            page.length += len(piece.strip())
-        if piece and shown == _SHOWN:
+        if piece and (not stack or stack[-1][5]):
             text.append(piece)
             if opened["a"]:
                 linked += len(piece)
 
     def close() -> str:
-        tag, *_, named = stack.pop()
+        tag = stack.pop()[0]
         opened[tag] -= 1
-        if named:
-            page.named[named[0]] = page.length - named[1]
         return tag
 
     at = 0
@@ -150,14 +154,16 @@ def _read(html: str, spared: frozenset[int] = frozenset()) -> _Page:
                     close()
             elif tag == "li" and stack and stack[-1][0] == "li":
                 close()
-        _, path, block, container, shown, _ = stack[-1] if stack else _ROOT
-        names = " ".join("".join(n) for n in _NAMES.findall(token[4])) if token[4] else ""
-        named = None
-        if tag in _ASIDE or (token[4] and _HIDDEN.search(token[4])):
-            shown = _FURNITURE
-        elif names and tag not in _NEVER_NAMED and at not in spared and _ASIDE_NAMES.search(names):
-            shown, named = max(shown, _NAMED), (at, page.length)
+        _, path, block, container, named, shown = stack[-1] if stack else _ROOT
         inside = container in page.main
+        attributes = _attributes(token[4]) if token[4] else {}
+        if tag in _ASIDE or (tag == "header" and not inside) or _is_hidden(attributes):
+            shown = False
+        elif tag == "form":
+            named += 1
+        elif attributes and tag not in _NEVER_NAMED:
+            names = " ".join(attributes.get(a, "") for a in ("class", "id", "role"))
+            named += bool(_ASIDE_NAMES.search(names))
         if (tag in _MAIN and not inside) or (tag in ("div", "section", "td", "body") and not inside):
             page.around.append(container)
             container = len(page.around) - 1
@@ -165,33 +171,24 @@ def _read(html: str, spared: frozenset[int] = frozenset()) -> _Page:
                 page.cells.add(container)
             if tag in _MAIN:
                 page.main.add(container)
-        path = numbers.setdefault((path, tag, container), len(numbers) + 1)
-        stack.append((tag, path, block if tag in _INLINE else path, container, shown, named))
+        path = numbers.setdefault((path, tag, container, named), len(numbers) + 1)
+        stack.append((tag, path, block if tag in _INLINE else path, container, named, shown))
         opened[tag] += 1
     add(html[at:])
     flush()
-    while stack:
-        close()
     return page
 
 
-def _read_shown(html: str) -> _Page:
-    """Read a page; an element that holds most of its text is no furniture, whatever its name."""
-    page = _read(html)
-    spared = frozenset(at for at, length in page.named.items() if 2 * length > page.length)
-    return _read(html, spared) if spared else page
-
-
 def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     """The article of a page, one line per block; empty if the page has none.
 
     Character references are decoded and white space inside a block becomes one
     space. Unclosed tags, comments and scripts are tolerated.
     """
-    page = _read_shown(html) if html else _Page()
+    page = _read(html) if html else _Page()
     if not page.blocks:
         return ""
-    chosen = _main_elements(page) or _main_paths(page, threshold)
+    chosen = _main_paths(page, threshold)
     return "\n".join(t for path, t in page.blocks if path in chosen)
 
 
@@ -199,38 +196,43 @@ def _mostly_links(length: int, linked: int) -> bool:
     return 2 * linked > length
 
 
-def _main_elements(page: _Page) -> set[int]:
-    """Paths in article and main elements, the author's own marks of the main text, except
-    those that hold little but links."""
-    length, linked = Counter(), Counter()
-    for path in page.paths.values():
-        length[path.container] += path.length
-        linked[path.container] += path.linked
-    kept = {c for c in page.main if not _mostly_links(length[c], linked[c])}
-    return {number for number, path in page.paths.items() if path.container in kept}
-
-
 def _main_paths(page: _Page, threshold: float) -> set[int]:
-    """Paths rated above the threshold, and those that share a container with most of them."""
+    """Paths rated above the threshold, and those that belong to the same story."""
     paths = list(page.paths.values())
-    ratings = [p.rating() for p in paths]
+    ratings = [p.rating() * (_ARTICLE if p.container in page.main else 1) for p in paths]
     near = [ratings[max(0, i - 1) : i + 2] for i in range(len(ratings))]
     smooth = [(sum(n) + r) / (len(n) + 1) for n, r in zip(near, ratings)]
-    least = threshold * max(smooth)
+    # A path next to the story gains from it; no furniture is to come in that way.
+    depth = paths[ratings.index(max(ratings))].named
     good = {
         number
         for (number, path), rating in zip(page.paths.items(), smooth)
-        if rating >= least and not _mostly_links(path.length, path.linked)
+        if rating >= threshold * max(smooth)
+        and path.named <= depth
+        and not _mostly_links(path.length, path.linked)
     }
     if not good:
-        return set(page.paths)
-    # Text lengths with all that is nested; a container has a greater number than those around it.
+        return {number for number, path in page.paths.items() if path.named <= depth}
+    inside = _story_containers(page, good)
+    return good | {n for n, path in page.paths.items() if path.container in inside and path.named <= depth}
+
+
+def _story_containers(page: _Page, good: set[int]) -> set[int]:
+    """The containers of the story that most of the good paths belong to.
+
+    If most of their text is in article elements, these are all such elements but lists of
+    links. Else it is the smallest container of most of it, with what stands around.
+    """
+    # Text lengths, at first of each container alone and later with all that is nested.
     around = page.around
     length, linked, best = [0] * len(around), [0] * len(around), [0] * len(around)
     for number, path in page.paths.items():
         length[path.container] += path.length
         linked[path.container] += path.linked
         best[path.container] += path.length * (number in good)
+    if 2 * sum(best[c] for c in page.main) > sum(best):
+        return {c for c in page.main if not _mostly_links(length[c], linked[c])}
+    # A container has a greater number than those around it.
     for inner in range(len(around) - 1, 0, -1):
         for lengths in (length, linked, best):
             lengths[around[inner]] += lengths[inner]
@@ -245,7 +247,7 @@ def _main_paths(page: _Page, threshold: float) -> set[int]:
     for inner in range(core + 1, len(around)):
         if around[inner] in inside and (inner in page.cells or not _mostly_links(length[inner], linked[inner])):
             inside.add(inner)
-    return good | {number for number, path in page.paths.items() if path.container in inside}
+    return inside
 
 
 def extract_pages(
