@@ -44,10 +44,18 @@ class PieceTokenizer:
 
     @classmethod
     def from_file(cls, path: str) -> PieceTokenizer:
+        """Read a vocabulary file. In one made by merging pairs, scores are not log
+        probabilities but negative merge ranks. They become log probabilities by Zipf's
+        law: a piece is as likely as its rank is low, and all add up to one."""
         model = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
-        return cls([(p.piece, p.score, p.type) for p in model.pieces])
+        scores = np.array([p.score for p in model.pieces])
+        if model.trainer_spec.model_type == model.trainer_spec.BPE:
+            normal = np.array([p.type == _NORMAL for p in model.pieces])
+            shares = np.where(normal, 1 / (2 - scores), 1)
+            scores = np.where(normal, np.log(shares / shares[normal].sum()), scores)
+        return cls([(p.piece, float(s), p.type) for p, s in zip(model.pieces, scores)])
 
     def __getstate__(self) -> dict:
         return {"pieces": self.pieces}  # tasks build the automaton once per process
@@ -179,7 +187,8 @@ def encode_documents(
     """``id_column``, ``pieces``, ``n_pieces`` and ``restored`` per row.
 
     ``restored`` says whether decoding gives the text back; a null text is encoded as an
-    empty one. The vocabulary is read once on the driver and sent to the tasks; its
+    empty one, and repeated rows are all returned. Of segmentations with equal scores, the
+    one whose last piece is longest wins. The vocabulary is read once on the driver and sent to the tasks; its
     size does not depend on the documents.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
