@@ -357,3 +357,84 @@ def test_missed_links_are_noticed_where_duplicates_are_rare(monkeypatch):
     guest = pd.DataFrame({"id": [5000], "vector": [points[1000]], "label": 1, "size": 1, "shard": 0, "guest": True})
     found = pd.concat(graph_dedup._count_links(0.93)(iter([frame, guest])))
     assert found[found["id"] == 5000]["n_links"].sum() == 3
+
+
+STORY = "<h1>Title</h1><p>One sentence, and another one.</p><p>More text here, with words.</p>"
+STORY_TEXT = "Title\nOne sentence, and another one.\nMore text here, with words."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><form action=x><article>{}</article></form></body>",
+        "<body><form><div>{}</div><input name=a></form></body>",
+        "<body><article title='the hidden cost'>{}</article></body>",
+        "<body><article data-note=hidden>{}</article><div hidden>Not shown, at all.</div></body>",
+        "<body><header>Our site</header><article><header>{}</header></article></body>",
+        "<body><article>{}</article><div class=comments>" + "<p>I like it, really, I do, a lot.</p>" * 30 + "</div></body>",
+        "<body><article>{}<section id=comments>" + "<p>I like it, really, I do, a lot.</p>" * 30 + "</section></article></body>",
+        "<body><main><a href=x>Skip this</a></main><div>{}</div></body>",
+    ],
+)
+def test_ratings_decide_on_main_text(page):
+    """Forms around a page, attribute values, headlines in a header, and long comments."""
+    assert main_text.main_text(page.format(STORY)) == STORY_TEXT
+
+
+def test_pieces_of_the_default_vocabulary(spark, tiny_dir):
+    """Nearly every piece can be produced, and texts need hardly more than by merging pairs."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = piece_tokenizer.default_vocabulary()
+    tokenizer, merging = piece_tokenizer.PieceTokenizer.from_file(path), SentencePieceProcessor(model_file=path)
+    longer = [p for p, _, kind in tokenizer.pieces if kind == 1 and len(p) > 1]
+    assert sum(len(tokenizer.best_path(p)[1]) == 4 for p in longer) >= 0.95 * len(longer)
+    texts = [r.text for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect() if r.text]
+    found = [tokenizer.encode(t).tolist() for t in texts]
+    assert sum(map(len, found)) <= 1.02 * sum(map(len, merging.encode(texts)))
+    assert [tokenizer.decode(f) for f in found] == texts
+
+
+PATTERNS = {  # as plain expressions: the matches, and which of them count
+    0: (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+    1: (r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)", lambda m: all(part.strip("0") == "" or len(part.lstrip("0")) < 4 and int(part.lstrip("0")) < 256 for part in m.split("."))),
+    2: (r"[0-9](?:[\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+    3: (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+}
+
+
+def digits(text):
+    return [int(c) for c in text if c in "0123456789"]
+
+
+def luhn(found):
+    return sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(reversed(found))) % 10 == 0
+
+
+# Made-up texts out of parts that such data is made of.
+@given(st.lists(st.sampled_from(["a", "b.c", "@", ".", "-", " ", "+", "(", ")", "0", "255", "256", "4111", "1111", "10.0.0.1", "é", "%"]), max_size=25))
+@settings(max_examples=1000, deadline=None)
+def test_patterns_against_plain_expressions(parts):
+    import re
+
+    text = "".join(parts)
+    found = [(kind, *m.span()) for kind, (p, counts) in PATTERNS.items() for m in re.finditer(p, text) if counts(m[0])]
+    assert privacy.pattern_spans(text) == found
+
+
+def test_long_runs_of_digits():
+    """Leading zeros have no end in an address part; made up."""
+    for text in ("1.1.1." + "0" * 5000, "1.1.1." + "0" * 5000 + "255"):
+        assert privacy.pattern_spans(text) == [(1, 0, len(text))]
+    assert privacy.pattern_spans("1.1.1." + "9" * 5000) == []
+
+
+def test_many_revealing_terms_are_joined(spark):
+    """Terms that are too many to send to every task give the same results. Made up."""
+    random.seed(6)
+    word = lambda: "".join(random.choice("abcdefgh") for _ in range(5))
+    rows = [(i, f"{word()} {word()} foxy fox@example.org {word()} {word()} (foxy)") for i in range(30)]
+    docs = spark.createDataFrame([*rows, (99, None), (99, "")], "doc_id long, text string")
+    for operator in (privacy.find_personal_data, privacy.remove_personal_data):
+        one, other = (operator(docs, shared_terms=n).orderBy("doc_id", "text" if "text" in operator(docs, shared_terms=n).columns else "doc_id").collect() for n in (1000, 0))
+        assert one == other and "term" in str(one) or len(one[0].spans) == 3

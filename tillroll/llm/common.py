@@ -7,9 +7,12 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import stored_copy
+
 
 def words(text: str | None) -> list[bytes]:
     """The words of ``text`` as UTF-8, with A-Z in lower case.
@@ -41,6 +44,20 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a text of its own for each row, the same whenever the rows are read.
+
+    Rows that come straight from Parquet files are known by file and place, however the
+    files are split over tasks. Others are stored first.
+    """
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        df = stored_copy(df, "rows")
+    file = F.hex(F.xxhash64("_metadata.file_path"))
+    return df.select("*", F.concat_ws(":", file, "_metadata.row_index").alias(name))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

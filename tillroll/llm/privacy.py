@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import free_name, word_hashes, words
+from tillroll.llm.common import free_name, with_row_key, word_hashes, words
 from tillroll.session import stored_copy
 from tillroll.sources.tables import read_table
 
@@ -34,7 +34,9 @@ KINDS = ("email", "ip", "card", "phone", "term")
 WINDOW = 3  # words on each side of an entity that can reveal it from another sentence
 MIN_CONTEXTS = 3.0
 MIN_DISCLOSURE = 0.5
+SHARED_TERMS = 1_000_000  # 8 bytes each
 _FILTER_BITS = 20
+_KNOWN_WORDS = 200_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -80,7 +82,8 @@ def pattern_spans(text: str | None) -> list[tuple[int, int, int]]:
         return []
     found = [(0, a, b) for a, b in _emails(text)]
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = (part.lstrip("0") for part in match[0].split("."))
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((1, *match.span()))
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
@@ -144,10 +147,12 @@ def _mentions(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[in
 
 
 def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What stands near the entities that patterns find."""
     for frame in frames:
-        spans = [pattern_spans(t) for t in frame["text"]]
-        near = [list(_mentions(t, s)) if s else [] for t, s in zip(frame["text"], spans)]
-        yield pd.DataFrame({"id": frame["id"], "spans": spans, "near": near})
+        found = ((t, pattern_spans(t)) for t in frame["text"])
+        near = [m for text, spans in found if spans for m in _mentions(text, spans)]
+        if near:
+            yield pd.DataFrame(near, columns=["entity", "term", "context"])
 
 
 def _terms_in_filter(terms: DataFrame) -> np.ndarray:
@@ -155,10 +160,48 @@ def _terms_in_filter(terms: DataFrame) -> np.ndarray:
     mask = (1 << _FILTER_BITS) - 1
     slots = terms.select(F.col("term").bitwiseAND(F.lit(mask)).alias("slot")).distinct()
     bitmap = np.zeros(mask + 1, bool)
-    bitmap[slots.toPandas()["slot"].to_numpy(np.int64)] = True
+    bitmap[slots.toArrow()["slot"].to_numpy()] = True
     return bitmap
 
 
+class TermFinder:
+    """Finds the words of a text whose terms are in a sorted array, or may be in a bitmap."""
+
+    def __init__(self, terms: np.ndarray):
+        self.terms = terms
+        self.known: dict[str, int | None] = {}
+
+    def __getstate__(self) -> dict:
+        return {"terms": self.terms, "known": {}}
+
+    def _holds(self, term: int) -> bool:
+        if self.terms.dtype == bool:
+            return self.terms[term & (len(self.terms) - 1)]
+        at = np.searchsorted(self.terms, term)
+        return at < len(self.terms) and self.terms[at] == term
+
+    def term_of(self, word: str) -> int | None:
+        """The word's term if it is wanted; words are remembered, as most come often."""
+        if word not in self.known:
+            if len(self.known) > _KNOWN_WORDS:
+                self.known.clear()
+            term = _term(word)
+            self.known[word] = term if term is not None and self._holds(term) else None
+        return self.known[word]
+
+    def find(self, text: str | None) -> list[tuple[int, int, int]]:
+        """(term, start, end) of each wanted word, without its outer punctuation."""
+        if not text or not len(self.terms):
+            return []
+        wanted = {w: t for w in set(_WORD.findall(text)) if (t := self.term_of(w)) is not None}
+        found = []
+        for match in _WORD.finditer(text) if wanted else ():
+            if match[0] in wanted:
+                word = match[0].lstrip(_EDGE)
+                found.append((wanted[match[0]], match.end() - len(word), match.end() - len(word) + len(word.rstrip(_EDGE))))
+        return found
+
+
 def _count_terms(bitmap: np.ndarray):
     """Corpus counts of the terms that pass the bitmap."""
     mask = len(bitmap) - 1
@@ -178,33 +221,23 @@ def _count_terms(bitmap: np.ndarray):
     return count
 
 
-def _locate_terms(bitmap: np.ndarray):
-    """Where the terms that pass the bitmap stand, with the id and a text hash."""
-    mask = len(bitmap) - 1
+def _locate_terms(finder: TermFinder):
+    """Where the terms that the finder knows stand, with the id."""
 
     def locate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for key, text in zip(frame["id"], frame["text"]):
-                for match in _WORD.finditer(text or ""):
-                    term = _term(match[0])
-                    if term is not None and bitmap[term & mask]:
-                        lead = len(match[0]) - len(match[0].lstrip(_EDGE))
-                        start = match.start() + lead
-                        out.append((key, term, start, start + len(match[0].strip(_EDGE))))
+            out = [(key, *f) for key, text in zip(frame["id"], frame["text"]) for f in finder.find(text)]
             yield pd.DataFrame(out, columns=["id", "term", "start", "end"])
 
     return locate
 
 
 def revealing_terms(
-    mentions: DataFrame,
-    rows: DataFrame,
-    min_contexts: float = MIN_CONTEXTS,
-    min_disclosure: float = MIN_DISCLOSURE,
+    rows: DataFrame, min_contexts: float = MIN_CONTEXTS, min_disclosure: float = MIN_DISCLOSURE
 ) -> DataFrame:
     """Terms (``term``, hashed) of which at least ``min_disclosure`` of all occurrences
-    lie near one entity, in at least ``min_contexts`` independent texts."""
+    lie near one entity, in at least ``min_contexts`` independent texts (column ``text``)."""
+    mentions = rows.select("text").mapInPandas(_scan, "entity long, term long, context long")
     seen = mentions.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
     pairs = seen.groupBy("entity", "term").agg(
         F.sum("n").alias("near"), F.sum(F.expr("n * log2(n)")).alias("weighted")
@@ -216,46 +249,62 @@ def revealing_terms(
         return pairs.select("term")
     corpus = rows.select("text").mapInPandas(_count_terms(bitmap), "term long, n long")
     corpus = corpus.groupBy("term").agg(F.sum("n").alias("n"))
-    return (
-        pairs.join(corpus, "term")
-        .where(F.col("near") >= min_disclosure * F.col("n"))
-        .select("term")
-        .distinct()
-    )
+    terms = pairs.join(corpus, "term").where(F.col("near") >= min_disclosure * F.col("n"))
+    return stored_copy(terms.select("term").distinct(), "revealing-terms")
+
+
+def _shared_finder(terms: DataFrame, most: int) -> TermFinder | None:
+    """A finder of exactly these terms for every task, if there are ``most`` at most."""
+    found = terms.limit(most + 1).toArrow()["term"].to_numpy()
+    return TermFinder(np.sort(found)) if len(found) <= most else None
+
+
+def spans_of(text: str | None, finder: TermFinder) -> list[dict]:
+    """All spans of a text, those of terms last."""
+    found = pattern_spans(text) + [(KINDS.index("term"), *f[1:]) for f in finder.find(text)]
+    return [{"kind": kind, "start": start, "end": end} for kind, start, end in found]
 
 
 def find_personal_data(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **thresholds
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shared_terms: int = SHARED_TERMS,
+    **thresholds,
 ) -> DataFrame:
     """``id_column`` and ``spans`` per row: kind (an index into ``KINDS``), start and end
     in code points, sorted.
 
-    Null and empty texts have no spans. Rows that repeat an id with the same text get the
-    same spans; where the texts differ, each also gets the revealing terms of the
-    other, so give such rows an id of their own.
+    Null and empty texts have no spans. Up to ``shared_terms`` revealing terms are sent to
+    every task; more are joined with the words of the texts by id. Rows that repeat an
+    id with different texts then also get the revealing terms of each other, so give
+    such rows an id of their own.
     """
-    kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    near = "array<struct<entity:long,term:long,context:long>>"
-    scanned = rows.mapInPandas(_scan, f"id {kind}, spans {_SPANS}, near {near}")
-    scanned = stored_copy(scanned, "personal-data")
-    terms = revealing_terms(scanned.select(F.inline("near")), rows, **thresholds)
-    terms = stored_copy(terms, "revealing-terms")
-    bitmap = _terms_in_filter(terms)
-    found = scanned.select(F.col("id").alias(id_column), "spans")
-    if not bitmap.any():
+    found = _spans(rows, revealing_terms(rows, **thresholds), shared_terms)
+    return found.withColumnRenamed("id", id_column)
+
+
+def _spans(rows: DataFrame, terms: DataFrame, shared_terms: int) -> DataFrame:
+    kind = rows.schema["id"].dataType.simpleString()
+    finder = _shared_finder(terms, shared_terms)
+    known = finder or TermFinder(np.zeros(0, np.int64))
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"id": frame["id"], "spans": [spans_of(t, known) for t in frame["text"]]})
+
+    found = rows.mapInPandas(find, f"id {kind}, spans {_SPANS}")
+    if finder:
         return found
     more = (
-        rows.mapInPandas(_locate_terms(bitmap), f"id {kind}, term long, start int, end int")
+        rows.mapInPandas(_locate_terms(TermFinder(_terms_in_filter(terms))), f"id {kind}, term long, start int, end int")
         .join(terms, "term", "left_semi")
         .groupBy("id")
         .agg(F.collect_set(F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")).alias("more"))
     )
-    more = stored_copy(more.withColumnRenamed("id", id_column), "term-spans")
-    spans = F.when(F.col("more").isNull(), F.col("spans")).otherwise(
-        F.concat("spans", F.array_sort("more"))
-    )
-    return found.join(more, id_column, "left").select(id_column, spans.alias("spans"))
+    spans = F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", F.array_sort("more")))
+    return found.join(more, "id", "left").select("id", spans.alias("spans"))
 
 
 def redact(text: str | None, spans: list | None) -> str | None:
@@ -270,23 +319,37 @@ def redact(text: str | None, spans: list | None) -> str | None:
     return "".join([*out, text[at:]])
 
 
-def remove_personal_data(docs: DataFrame, text_column: str = "text", **thresholds) -> DataFrame:
+def remove_personal_data(
+    docs: DataFrame, text_column: str = "text", shared_terms: int = SHARED_TERMS, **thresholds
+) -> DataFrame:
     """``docs`` with personal data replaced by its kind, such as ``[email]``.
 
-    All rows and columns stay; null texts stay null.
+    All rows and columns stay, repeated rows too; null texts stay null. Texts are redacted as
+    they are read. Only where more than ``shared_terms`` terms are revealing are they joined
+    with their spans.
     """
+    terms = revealing_terms(docs.select(F.col(text_column).alias("text")), **thresholds)
+    finder = _shared_finder(terms, shared_terms)
+    if finder:
+
+        @F.pandas_udf("string")
+        def clean(texts: pd.Series) -> pd.Series:
+            return pd.Series([redact(t, spans_of(t, finder)) for t in texts], dtype=object)
+
+        return docs.withColumn(text_column, clean(F.col(text_column)))
+
     key, spans = free_name(docs, "row_key"), free_name(docs, "personal_spans")
-    keyed = stored_copy(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
-    found = find_personal_data(keyed, key, text_column, **thresholds)
-    found = stored_copy(found.where(F.size("spans") > 0).withColumnRenamed("spans", spans), "spans")
+    keyed = with_row_key(docs, key)
+    found = _spans(keyed.select(F.col(key).alias("id"), F.col(text_column).alias("text")), terms, shared_terms)
+    found = stored_copy(found.where(F.size("spans") > 0).toDF(key, spans), "spans")
 
     @F.pandas_udf("string")
-    def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    def clean_with(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([redact(t, s) for t, s in zip(texts, spans)], dtype=object)
 
     return (
         keyed.join(found, key, "left")
-        .withColumn(text_column, clean(F.col(text_column), F.col(spans)))
+        .withColumn(text_column, clean_with(F.col(text_column), F.col(spans)))
         .select(*docs.columns)
     )
 
