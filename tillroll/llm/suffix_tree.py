@@ -94,8 +94,8 @@ def _filter_of(keys: DataFrame) -> Broadcast:
     bits = keys.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, cast(key & 63 AS int)))").alias("bits")
     )
-    found, bitmap = bits.toPandas(), np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
-    bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    found, bitmap = bits.toArrow(), np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
+    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return keys.sparkSession.sparkContext.broadcast(bitmap)
 
 
@@ -280,10 +280,12 @@ def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np
     return at, sorted_values[at] == wanted
 
 
-def _sorted_arrays(frame: pd.DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
-    keys = frame[key].to_numpy(np.int64).view(np.uint64)
+def _sorted_arrays(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The two columns of a bounded table, keys and their values, by rising key."""
+    keys, values = (column.to_numpy() for column in df.toArrow().columns)
+    keys = keys.view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], frame[value].to_numpy(float)[order]
+    return keys[order], values[order]
 
 
 def _score_batches(common: Broadcast, shared: Broadcast, longest: int):
@@ -359,10 +361,10 @@ def score_texts(
     # At most 1 / min_share n-grams of each length reach the driver.
     least = max(min_count, min_share * total)
     log = F.log10(F.col("n") + PSEUDO_COUNT)
-    common_words = counts.where(F.col("n") >= least).select("word", log.alias("log")).toPandas()
-    common_grams = tree.where(F.col("n") >= least).groupBy("key").agg(F.sum("gain").alias("gain")).toPandas()
+    common_words = counts.where(F.col("n") >= least).select("word", log.alias("log"))
+    common_grams = tree.where(F.col("n") >= least).groupBy("key").agg(F.sum("gain").alias("gain"))
     common = docs.sparkSession.sparkContext.broadcast(
-        (_sorted_arrays(common_words, "word", "log"), _sorted_arrays(common_grams, "key", "gain"))
+        (_sorted_arrays(common_words), _sorted_arrays(common_grams))
     )
 
     kind = docs.schema[id_column].dataType.simpleString()
