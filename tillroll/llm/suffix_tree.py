@@ -39,7 +39,7 @@ PSEUDO_COUNT = 0.1
 DISCOUNT = 0.5
 END = b"\n"  # no word holds a line feed
 _END_HASH = word_hashes([END])[0]
-_SLICE = 500  # texts whose results are held at once
+_SLICE = 1000  # texts whose results are held at once
 _FILTER_BITS = 27
 _BUCKET_GRAMS = 2_000_000
 
@@ -170,11 +170,8 @@ def _take_apart(shared: Broadcast, longest: int):
 
     def take_apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            if frame.empty:
-                continue
-            found = []
             for _, texts in _slices(frame):
-                hashes = np.concatenate(texts)
+                hashes, found = np.concatenate(texts), []
                 for length, at, keys, shorter in _grams(hashes, longest):
                     fine = _passes(shared.value, keys)
                     keys, first = np.unique(keys[fine], return_index=True)
@@ -182,7 +179,7 @@ def _take_apart(shared: Broadcast, longest: int):
                     columns = {"key": keys, "context": shorter[at - 1], "word": hashes[at], "suffix": shorter[at]}
                     columns = {name: values.view(np.int64) for name, values in columns.items()}
                     found.append(pd.DataFrame({**columns, "length": length}))
-            yield pd.concat(found).drop_duplicates("key")
+                yield pd.concat(found)
 
     return take_apart
 
