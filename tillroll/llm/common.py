@@ -26,8 +26,7 @@ def words(text: str | None) -> list[bytes]:
 
 def word_hashes(found: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
-    digest = xxhash.xxh64_intdigest
-    return np.fromiter((digest(w) for w in found), np.uint64, len(found))
+    return np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
 
 
 def id_remainder(id_column: str, divisor: int) -> Column:
