@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -64,6 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk of shuffles that no DataFrame needs any more.
+
+    Spark deletes their files when the driver's JVM collects its garbage, which it may not
+    do for a long time. Jobs of many large steps ask for it between them.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system it names."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
