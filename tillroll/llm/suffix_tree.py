@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import group_pieces, id_remainder, shuffle_partitions, word_hashes, words
-from tillroll.session import stored_copy
+from tillroll.session import release_shuffles, stored_copy, temporary_copy
 from tillroll.sources.tables import read_table
 
 MIN_SHARE = 2e-6
@@ -206,64 +207,68 @@ def learn_tree(
     partitions = shuffle_partitions(texts)
     buckets = max(2 * partitions, total // _BUCKET_GRAMS)
 
-    def frequent(parts: DataFrame, lengths: range) -> DataFrame:
-        gathered = texts.mapInPandas(
-            _gather(_filter_of(parts), lengths, buckets), "bucket int, keys array<long>, counts array<int>"
+    with ExitStack() as scratch:
+
+        def frequent(parts: DataFrame, lengths: range) -> DataFrame:
+            gathered = texts.mapInPandas(
+                _gather(_filter_of(parts), lengths, buckets), "bucket int, keys array<long>, counts array<int>"
+            )
+            gathered = gathered.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+            counted = gathered.mapInPandas(_add_up(min_count), "key long, n long")
+            return scratch.enter_context(temporary_copy(counted, "n-grams"))
+
+        single = counts.where(F.col("n") >= min_count).select(F.col("word").alias("key"), "n")
+        grams = pairs = frequent(single, range(2, 3))
+        if longest > 1:
+            grams = pairs.union(frequent(pairs, range(3, longest + 2)))
+        parts = texts.mapInPandas(
+            _take_apart(_filter_of(grams), longest + 1),
+            "key long, context long, word long, suffix long, length int",
         )
-        gathered = gathered.repartition(partitions, "bucket").sortWithinPartitions("bucket")
-        return stored_copy(gathered.mapInPandas(_add_up(min_count), "key long, n long"), "n-grams")
-
-    single = counts.where(F.col("n") >= min_count).select(F.col("word").alias("key"), "n")
-    grams = pairs = frequent(single, range(2, 3))
-    if longest > 1:
-        grams = pairs.union(frequent(pairs, range(3, longest + 2)))
-    parts = texts.mapInPandas(
-        _take_apart(_filter_of(grams), longest + 1),
-        "key long, context long, word long, suffix long, length int",
-    )
-    names = ["context", "word", "suffix", "length"]
-    parts = parts.groupBy("key").agg(*[F.max(c).alias(c) for c in names])
-    sizes = single.union(grams).select(F.col("key").alias("context"), F.col("n").alias("size"))
-    root = F.log((F.col("n") + PSEUDO_COUNT) / root_total)
-    steps = (
-        parts.join(grams, "key")
-        .join(sizes, "context")
-        .join(single.select(F.col("key").alias("word"), root.alias("root")), "word")
-        .withColumn("own", F.log((F.col("n") - DISCOUNT) / F.col("size")))
-        .drop("word")
-    )
-    steps = stored_copy(steps, "continuations")
-
-    found, shorter = [], None
-    for length in range(2, longest + 2):
-        # ``above``: log probability in the suffix state over the one at the root. An
-        # n-gram's suffix is at least as common, so it is always among the shorter ones.
-        level = steps.where(F.col("length") == length)
-        if shorter is None:
-            level = level.withColumn("above", F.lit(0.0))
-        else:
-            level = level.join(shorter.select(F.col("key").alias("suffix"), F.col("value").alias("above")), "suffix")
-        base = F.col("root") + F.col("above")
-        states = level.groupBy("context").agg(
-            F.max("size").alias("n"),
-            F.greatest(1 - F.sum(F.exp("own")), F.lit(1e-9)).alias("rest"),
-            F.greatest(1 - F.sum(F.exp(base)), F.lit(1e-9)).alias("rest_above"),
-            F.sum(F.exp("own") * (F.col("own") - base)).alias("diverged"),
-        )
-        states = states.withColumn("escape", F.log(F.col("rest") / F.col("rest_above")))
-        diverged = F.col("diverged") + F.col("rest") * F.col("escape")
-        states = states.where(F.col("n") * diverged >= min_divergence).select("context", "n", "escape")
-        states = stored_copy(states, "states")
-        gain = F.col("own") - F.col("root")
-        shorter = level.join(states.drop("n"), "context", "left").select(
-            "key",
-            "n",
-            F.when(F.col("escape").isNull(), F.col("above")).otherwise(gain).alias("value"),
-            (gain - F.col("escape") - F.col("above")).alias("gain"),
+        names = ["context", "word", "suffix", "length"]
+        parts = parts.groupBy("key").agg(*[F.max(c).alias(c) for c in names])
+        sizes = single.union(grams).select(F.col("key").alias("context"), F.col("n").alias("size"))
+        root = F.log((F.col("n") + PSEUDO_COUNT) / root_total)
+        steps = (
+            parts.join(grams, "key")
+            .join(sizes, "context")
+            .join(single.select(F.col("key").alias("word"), root.alias("root")), "word")
+            .withColumn("own", F.log((F.col("n") - DISCOUNT) / F.col("size")))
+            .drop("word")
         )
-        shorter = stored_copy(shorter, "steps")
-        found.append(shorter.where("gain is not null").select("key", "n", "gain", F.lit(False).alias("is_state")))
-        found.append(states.select(F.col("context").alias("key"), "n", F.col("escape").alias("gain"), F.lit(True)))
+        steps = scratch.enter_context(temporary_copy(steps, "continuations"))
+        release_shuffles(texts.sparkSession)
+
+        found, shorter = [], None
+        for length in range(2, longest + 2):
+            # ``above``: log probability in the suffix state over the one at the root. An
+            # n-gram's suffix is at least as common, so it is always among the shorter ones.
+            level = steps.where(F.col("length") == length)
+            if shorter is None:
+                level = level.withColumn("above", F.lit(0.0))
+            else:
+                level = level.join(shorter.select(F.col("key").alias("suffix"), F.col("value").alias("above")), "suffix")
+            base = F.col("root") + F.col("above")
+            states = level.groupBy("context").agg(
+                F.max("size").alias("n"),
+                F.greatest(1 - F.sum(F.exp("own")), F.lit(1e-9)).alias("rest"),
+                F.greatest(1 - F.sum(F.exp(base)), F.lit(1e-9)).alias("rest_above"),
+                F.sum(F.exp("own") * (F.col("own") - base)).alias("diverged"),
+            )
+            states = states.withColumn("escape", F.log(F.col("rest") / F.col("rest_above")))
+            diverged = F.col("diverged") + F.col("rest") * F.col("escape")
+            states = states.where(F.col("n") * diverged >= min_divergence).select("context", "n", "escape")
+            states = stored_copy(states, "states")
+            gain = F.col("own") - F.col("root")
+            shorter = level.join(states.drop("n"), "context", "left").select(
+                "key",
+                "n",
+                F.when(F.col("escape").isNull(), F.col("above")).otherwise(gain).alias("value"),
+                (gain - F.col("escape") - F.col("above")).alias("gain"),
+            )
+            shorter = stored_copy(shorter, "steps")
+            found.append(shorter.where("gain is not null").select("key", "n", "gain", F.lit(False).alias("is_state")))
+            found.append(states.select(F.col("context").alias("key"), "n", F.col("escape").alias("gain"), F.lit(True)))
     tree = found[0]
     for more in found[1:]:
         tree = tree.union(more)
@@ -354,6 +359,7 @@ def score_texts(
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     root_total = total + PSEUDO_COUNT * (distinct + 1)
     tree = learn_tree(texts, counts, total, root_total, min_count, min_divergence, longest)
+    release_shuffles(docs.sparkSession)
 
     # At most 1 / min_share n-grams of each length reach the driver.
     least = max(min_count, min_share * total)
