@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("retail_txn", "txn_lines", "code_lists")
+TABLES = ("retail_txn", "txn_lines", "code_lists", "member_txn", "price_list")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
