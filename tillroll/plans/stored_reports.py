@@ -3,8 +3,9 @@
 The store keeps mergeable partial results per report and key: counts, sums, and an HLL
 sketch of the customers. ``build_store`` writes those of all lines so far, ``refresh_store``
 adds those of one arrival date, and ``read_store`` merges them. Nothing earlier is read again
-to add a day. Each addition is written to a folder of its own and nothing is overwritten;
-the reader takes the latest one of each date, so a date can be refreshed any number of times.
+to add a day. Each addition is written to a folder of its own and logged when it is
+complete; nothing is overwritten. The reader takes the latest one logged for each date, so a
+date can be refreshed any number of times and a failed refresh leaves no trace.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ REFRESH_DATE = datetime.date(2024, 12, 16)
 SKETCH_BITS = 12  # sketches of up to 4 KB, off by 1.6% on average
 KEYS = ["report", "report_key"]
 SUMS = ["line_count", "total_qty", "total_cost", "total_sales"]
-_FIRST = "1970-01-01"  # the date that stands for all lines the store was built from
+_FIRST = datetime.date(1970, 1, 1)  # the date that stands for all lines the store was built from
 
 
 def partial_reports(lines: DataFrame) -> DataFrame:
@@ -56,9 +57,11 @@ def partial_reports(lines: DataFrame) -> DataFrame:
     )
 
 
-def _add(lines: DataFrame, store: str, day: str) -> None:
-    path = f"{store}/partials/day={day}/version={time.time_ns()}"
-    partial_reports(lines).write.parquet(path)
+def _add(lines: DataFrame, store: str, day: datetime.date) -> None:
+    version = time.time_ns()
+    partial_reports(lines).write.parquet(f"{store}/partials/day={day}/version={version}")
+    log = lines.sparkSession.createDataFrame([(day, version)], "day date, version long")
+    log.coalesce(1).write.mode("append").parquet(f"{store}/log")
 
 
 def build_store(lines: DataFrame, store: str) -> None:
@@ -79,15 +82,15 @@ def refresh_store(lines: DataFrame, store: str, day: datetime.date) -> None:
     if included.where(F.col("day") == F.lit(day)).isEmpty():
         start = F.lit(datetime.datetime.combine(day, datetime.time())).cast("timestamp_ntz")
         arrived = (F.col("arrived_at") >= start) & (F.col("arrived_at") < start + F.expr("INTERVAL 1 DAY"))
-        _add(lines.where(arrived), store, day.isoformat())
+        _add(lines.where(arrived), store, day)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The reports as of the last refresh: report, report_key, line_count, total_qty,
     total_cost, total_sales and approx_customers."""
     partials = spark.read.parquet(f"{store}/partials")
-    # One row per date, from the names of the folders.
-    latest = partials.groupBy("day").agg(F.max("version").alias("version"))
+    # One row per date; the join leaves out the folders of earlier versions.
+    latest = spark.read.parquet(f"{store}/log").groupBy("day").agg(F.max("version").alias("version"))
     return (
         partials.join(F.broadcast(latest), ["day", "version"])
         .groupBy(*KEYS)
