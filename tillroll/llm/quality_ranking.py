@@ -112,7 +112,8 @@ def learn_ranking(
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``id_column`` and a label of 1 (good) or 0; null labels are left out.
-    Only the documents' features reach the driver, about 350 bytes each.
+    Only the documents' features reach the driver, about 350 bytes each. The sample is sent to
+    the documents, so no text is shuffled. Documents that repeat a labelled id all count.
     """
     sample = (
         labels.select(id_column, F.col(label_column).cast("int").alias("_label"))
@@ -129,7 +130,7 @@ def learn_ranking(
 
     found = (
         docs.select(id_column, F.col(text_column).alias("text"))
-        .join(sample, id_column)
+        .join(F.broadcast(sample), id_column)
         .select("text", F.col("_label").alias("label"))
         .mapInPandas(measure, "label int, x array<double>")
         .toPandas()
