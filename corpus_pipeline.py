@@ -7,12 +7,14 @@ stage's result as Parquet in the shared checkpoint folder and reads it for the n
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import piece_tokenizer, privacy, quality_ranking, simhash, source_mix
-from tillroll.llm.common import free_name
-from tillroll.session import stored_copy
+from tillroll.llm.common import free_name, with_row_key
+from tillroll.session import stored_copy, temporary_copy
 from tillroll.sources.tables import read_table
 
 
@@ -28,10 +30,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates.
 
-    Rows are told apart by a stored key, so repeated or null ids do no harm.
+    Rows are told apart by their place in the stored documents, so repeated or null ids do
+    no harm. Documents without a word are near duplicates of each other.
     """
     key = free_name(docs, "row_key")
-    keyed = stored_copy(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    keyed = with_row_key(docs, key)
     groups = simhash.near_duplicates(keyed, id_column=key)
     dropped = groups.where(F.col(key) != F.col("component_id")).select(key)
     dropped = stored_copy(dropped, "dropped-duplicates")
@@ -64,8 +67,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
+    """Apply all stages to the ``documents`` table. Each stage's copy goes once the next one
+    is stored."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored_copy(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs
+    with ExitStack() as held:
+        for name, stage in STAGES[:-1]:
+            copy = ExitStack()
+            docs = copy.enter_context(temporary_copy(stage(spark, docs, data_dir), name.replace(" ", "-")))
+            held.close()
+            held.push(copy)
+        name, stage = STAGES[-1]
+        return stored_copy(stage(spark, docs, data_dir), name.replace(" ", "-"))
