@@ -90,10 +90,12 @@ def _grams(hashes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray,
 
 
 def _filter_of(keys: DataFrame) -> Broadcast:
-    """A bitmap of fixed size that holds at least the given keys (column ``key``)."""
-    slot = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
-    bits = keys.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(key & 63 AS int)))").alias("bits")
+    """A bitmap of fixed size that holds at least the given keys (column ``key``), each by its
+    lowest and by its highest bits."""
+    low = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
+    slots = keys.select(F.explode(F.array(low, F.shiftrightunsigned("key", 64 - _FILTER_BITS))).alias("slot"))
+    bits = slots.groupBy(F.shiftright("slot", 6).cast("int").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits")
     )
     found, bitmap = bits.toArrow(), np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
     bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
@@ -101,8 +103,11 @@ def _filter_of(keys: DataFrame) -> Broadcast:
 
 
 def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & np.uint64((1 << _FILTER_BITS) - 1)
-    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+    holds = lambda slot: (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+    found = holds(keys & np.uint64((1 << _FILTER_BITS) - 1))
+    maybe = np.flatnonzero(found)
+    found[maybe] = holds(keys[maybe] >> np.uint64(64 - _FILTER_BITS))
+    return found
 
 
 def _gather(shared: Broadcast, lengths: range, buckets: int):
