@@ -106,6 +106,12 @@ def stored_copy(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def temporary_copy(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """A stored copy that is removed when the block ends, for jobs that write all
@@ -116,5 +122,4 @@ def temporary_copy(df: DataFrame, name: str) -> Iterator[DataFrame]:
         df.write.mode("errorifexists").parquet(path)
         yield spark.read.parquet(path)
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_made(spark, path)
