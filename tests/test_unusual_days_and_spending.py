@@ -50,11 +50,13 @@ def test_forecast_beats_the_last_90_days(spark, small_dir):
     last = purchases.agg(F.max(F.to_date("txn_ts"))).first()[0]
     cut = last - datetime.timedelta(days=90)
     found = spending.customer_sales_forecast(purchases.where(F.to_date("txn_ts") <= F.lit(cut)))
-    spent = spending.spent_after(purchases.where("sales IS NOT NULL"), cut)
+    spent = spending.spent_after(spending.usual_spending(purchases), cut)
     judged = found.join(spent, "customer_id", "left").fillna(0.0, ["spent"])
     error = [F.sqrt(F.avg((F.col(c) - F.col("spent")) ** 2)) for c in ("forecast_sales", "last_90_days")]
     forecast, same = judged.agg(*error).first()
-    assert forecast < same
+    assert forecast < 0.9 * same
+    total, wanted = judged.agg(F.sum("forecast_sales"), F.sum("spent")).first()
+    assert 0.8 < total / wanted < 1.25
     assert found.count() == found.select("customer_id").distinct().count()
 
 

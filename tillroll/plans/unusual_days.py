@@ -20,31 +20,30 @@ from tillroll.sources.tables import read_purchases
 LEVEL_DAYS = 57  # eight weeks around a day, itself included
 MIN_DAYS = 57
 UNUSUAL = 5.0
+LEAST_SHARE = 0.02  # of the usual sales; days with less, or with more returns than sales, count as this
 _NORMAL = 1.4826  # median distance from the median, as a standard deviation
 _SCHEMA = "area string, day date, total_sales bigint, expected_sales double, deviation double"
 
 
-def expected_shares(sales: pd.Series) -> tuple[pd.Series, pd.Series]:
-    """The usual sales of each day, and by which share of them the day differs.
+def split_pattern(sales: pd.Series) -> tuple[pd.Series, pd.Series]:
+    """The expected sales of each day, and the logarithm of the day's share of them.
 
     ``sales`` has one value for each calendar day. A day's level is the median of the eight
-    weeks around it. What all years have in common on a calendar day counts as usual; with one
-    year of history nothing does.
+    weeks around it. What all years have in common on a calendar day counts as expected; with
+    one year of history nothing does.
     """
-    weekday = sales.index.dayofweek
     factors = pd.Series(1.0, index=sales.index)
     for _ in range(2):  # the second time the level is free of the weekdays
         level = (sales / factors).rolling(LEVEL_DAYS, center=True, min_periods=LEVEL_DAYS // 2).median()
         level = level.where(level > 0)
-        share = sales / level
-        factors = share.groupby(weekday).transform("median").clip(lower=0.05)
+        share = (sales / level).groupby(sales.index.dayofweek)
+        factors = share.transform("median").clip(lower=LEAST_SHARE)
     usual = level * factors
-    left = sales / usual - 1
+    left = np.log((sales / usual).clip(lower=LEAST_SHARE))
     of_day = left.groupby([sales.index.month, sales.index.day])
-    least, most, years = of_day.transform("min"), of_day.transform("max"), of_day.transform("count")
-    yearly = (least.clip(lower=0) + most.clip(upper=0)).where(years > 1, 0.0)
-    expected = usual * (1 + yearly)
-    return expected, sales / expected.where(expected > 0) - 1
+    common = of_day.transform("min").clip(lower=0) + of_day.transform("max").clip(upper=0)
+    common = common.where(of_day.transform("count") > 1, 0.0)
+    return usual * np.exp(common), left - common
 
 
 def _judge(last_day: pd.Timestamp):
@@ -54,7 +53,7 @@ def _judge(last_day: pd.Timestamp):
         out = pd.DataFrame({"area": history["area"].iloc[0], "day": sales.index.date, "total_sales": sales.to_numpy()})
         out["expected_sales"], out["deviation"] = np.nan, np.nan
         if len(sales) >= MIN_DAYS:
-            usual, left = expected_shares(sales.astype(float))
+            usual, left = split_pattern(sales.astype(float))
             size = _NORMAL * (left - left.median()).abs().median()
             out["expected_sales"] = usual.to_numpy()
             out["deviation"] = (left / size).to_numpy() if size > 0 else np.nan
@@ -65,7 +64,8 @@ def _judge(last_day: pd.Timestamp):
 
 def unusual_sales_days(purchases: DataFrame) -> DataFrame:
     """Unusual days per cleaned area code: ``area``, ``day``, ``total_sales``,
-    ``expected_sales`` and ``deviation``, in standard deviations (negative: sold too little).
+    ``expected_sales`` and ``deviation`` (negative: sold too little), in standard deviations of
+    the logarithm, since sales differ by factors and not by amounts.
 
     Days without a purchase count as zero from the area's first day to the last day of all.
     Areas with less than eight weeks of history, or too few sales to have a pattern, have no
