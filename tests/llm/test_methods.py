@@ -272,6 +272,22 @@ def test_main_text_of_deeply_nested_tags():
     assert main_text.main_text(html).startswith("Some words, and more of them.\nAnother line.")
 
 
+def test_blocked_urls_are_recognised_without_their_own_label(spark):
+    """Made-up urls: long ones with numbers are blocked, by a rule that only some fit. Without
+    a link between text and label, the trees must not do better than chance."""
+    rng = random.Random(4)
+    rules = [("bad.org", "/", "block"), ("good.org", "/", "allow")]
+    kinds = [(f"http://w{i}.{'bad' if i % 2 else 'good'}.org/", i % 2) for i in range(1500)]
+    told = [u + (f"a/{rng.randrange(10**9)}/{rng.randrange(10**9)}" if bad else "news") for u, bad in kinds]
+    mixed = [f"http://w{rng.randrange(1000, 9999)}.{rng.choice(['abcd', 'dcba'])}.org/" for _ in range(1500)]
+    noise = [("abcd.org", "/", "block"), ("dcba.org", "/", "allow")]
+    accuracy = []
+    for urls, used in [(told, rules), (mixed, noise)]:
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        accuracy.append(url_filter.held_out_accuracy(url_filter.judge_urls(pages, rules=used)))
+    assert accuracy[0] > 0.95 and 0.3 < accuracy[1] < 0.7
+
+
 def test_url_rules(spark):
     rows = ["HTTP://WWW.Example.com/en/1", "http://a.example.com/en/1?x", "https://b.com", "x://b.com/"]
     rows += ["http://notexample.net/es/", "http://a.org/"]

@@ -1,8 +1,8 @@
 """Allow or block urls: by rules where one fits, else by boosted trees.
 
 The trees see only the url's text: length, depth, share of digits, entropy, number of
-parameters, and how often labelled urls with the same host suffix are blocked. They
-learn from the urls that a rule decides.
+parameters, and how often other labelled urls with the same host suffix are blocked. They
+learn from the urls that a rule decides, but for a tenth that is held out to measure them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 TRAINING_ROWS = 100_000
+FOLDS = 10  # urls of the first one are held out
 FEATURES = (
     "url_length",
     "host_length",
@@ -92,6 +93,30 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+def _suffix_statistics(rows: DataFrame) -> DataFrame:
+    """``rows`` with the share of blocked urls among the labelled ones of their suffix, and how
+    many these are. A row that is learned from counts without its own fold, so that neither its
+    label nor a copy's is among its features."""
+    known = [F.when((F.col("fold") == i) & ~F.col("held_out"), F.col("blocked")) for i in range(FOLDS)]
+    suffixes = rows.groupBy("suffix").agg(
+        F.array(*[F.count(k) for k in known]).alias("seen"),
+        F.array(*[F.coalesce(F.sum(k), F.lit(0.0)) for k in known]).alias("n_blocked"),
+    )
+    rows = rows.join(stored_copy(suffixes, "url-suffixes"), "suffix")
+    own = F.when(F.col("blocked").isNotNull(), F.col("fold")).otherwise(-1)
+
+    def others(counts: str) -> Column:
+        kept = F.filter(counts, lambda n, fold: fold != own)
+        return F.aggregate(kept, F.lit(0.0), lambda total, n: total + n)
+
+    return rows.withColumns(
+        {
+            "suffix_blocked": (others("n_blocked") + 1) / (others("seen") + 2),
+            "suffix_seen": F.log10(others("seen") + 1),
+        }
+    )
+
+
 def judge_urls(
     pages: DataFrame,
     id_column: str = "page_id",
@@ -100,7 +125,8 @@ def judge_urls(
     max_rows: int = TRAINING_ROWS,
     trees: int = 12,
 ) -> DataFrame:
-    """``id_column``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` per row.
+    """``id_column``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score`` and ``held_out``
+    (its rule was not learned from) per row.
 
     Urls that no rule fits have a null ``rule`` and the trees' verdict; ``block_score`` is
     their probability of being blocked. Null and malformed urls have an empty host and
@@ -116,19 +142,12 @@ def judge_urls(
     rows = rows.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     rows = rows.withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path")))
     rows = rows.withColumn("suffix", F.substring_index("host", ".", -1))
+    rows = rows.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS)).cast("int"))
+    rows = rows.withColumn("held_out", F.col("fold") == 0)
     rows = stored_copy(rows.withColumn("blocked", (F.col("fit.verdict") == "block").cast("double")), "urls")
-
-    suffixes = rows.groupBy("suffix").agg(
-        F.count("blocked").cast("double").alias("seen"), F.sum("blocked").alias("n_blocked")
-    )
-    suffixes = suffixes.select(
-        "suffix",
-        ((F.coalesce("n_blocked", F.lit(0.0)) + 1) / (F.col("seen") + 2)).alias("suffix_blocked"),
-        F.log10(F.col("seen") + 1).alias("suffix_seen"),
-    )
-    rows = rows.join(stored_copy(suffixes, "url-suffixes"), "suffix")
+    rows = _suffix_statistics(rows)
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    labelled = rows.where("blocked is not null").select("blocked", "features", "url")
+    labelled = rows.where("blocked is not null and not held_out").select("blocked", "features", "url")
     labelled = labelled.orderBy(F.xxhash64("url"), "url").limit(max_rows).drop("url")
     labelled = stored_copy(labelled, "labelled-urls")
     kinds = [r[0] for r in labelled.select("blocked").distinct().collect()]
@@ -146,9 +165,17 @@ def judge_urls(
         F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", learned).alias("verdict"),
         "block_score",
+        "held_out",
     )
 
 
+def held_out_accuracy(judged: DataFrame) -> float | None:
+    """How often the trees agree with the rule of urls that they did not learn from; null
+    without any."""
+    judged = judged.where("held_out AND rule IS NOT NULL")
+    return judged.agg(F.avg(((F.col("block_score") >= 0.5) == (F.col("verdict") == "block")).cast("double"))).first()[0]
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for the url of every page."""
     return judge_urls(read_table(spark, data_dir, "pages"))
