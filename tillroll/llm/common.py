@@ -43,16 +43,22 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def with_row_key(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with a text of its own for each row, the same whenever the rows are read.
-
-    Rows that come straight from Parquet files are known by file and place, however the
-    files are split over tasks. Others are stored first.
-    """
+def repeatable_rows(df: DataFrame) -> DataFrame:
+    """``df``, read straight from Parquet files, so that a task that is run again gets the same
+    rows in the same order. Rows that come from elsewhere are stored first."""
     try:
         df.select("_metadata.row_index")
     except AnalysisException:
         df = stored_copy(df, "rows")
+    return df
+
+
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a text of its own for each row, the same whenever the rows are read.
+
+    Rows are known by file and place, however the files are split over tasks.
+    """
+    df = repeatable_rows(df)
     file = F.hex(F.xxhash64("_metadata.file_path"))
     return df.select("*", F.concat_ws(":", file, "_metadata.row_index").alias(name))
 

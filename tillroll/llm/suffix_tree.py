@@ -28,7 +28,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import group_pieces, id_remainder, shuffle_partitions, word_hashes, words
+from tillroll.llm.common import (
+    group_pieces,
+    id_remainder,
+    repeatable_rows,
+    shuffle_partitions,
+    word_hashes,
+    words,
+)
 from tillroll.session import release_shuffles, stored_copy, temporary_copy
 from tillroll.sources.tables import read_table
 
@@ -40,7 +47,7 @@ PSEUDO_COUNT = 0.1
 DISCOUNT = 0.5
 END = b"\n"  # no word holds a line feed
 _END_HASH = word_hashes([END])[0]
-_SLICE = 1000  # texts whose results are held at once
+_SLICE = 1000  # texts whose results are held at once; their places fit in 16 bits
 _FILTER_BITS = 27
 _BUCKET_GRAMS = 2_000_000
 
@@ -110,7 +117,38 @@ def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def _gather(shared: Broadcast, lengths: range, buckets: int):
+def _bucket_bits(total: int, partitions: int) -> int:
+    """How many leading bits of a key name its bucket, so that no bucket is large and each
+    partition gets several."""
+    return max(4 * partitions, total // _BUCKET_GRAMS).bit_length()
+
+
+def _cuts(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Where rising keys pass from one bucket to the next."""
+    return np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as bytes: the lowest byte of each, then the next ones. High bytes that are all
+    zero then take no room once Spark compresses them."""
+    return values.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return planes.T.copy().view(kind).ravel()
+
+
+def pack_rising(keys: np.ndarray) -> bytes:
+    """Rising keys, packed as the steps between them."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_rising(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+
+def _gather(shared: Broadcast, lengths: range, bits: int):
     """Keys and counts of each batch's n-grams, dealt into buckets. Left out are those of
     which a part, as long as the bitmap's n-grams, is not in the bitmap."""
 
@@ -133,15 +171,10 @@ def _gather(shared: Broadcast, lengths: range, buckets: int):
                         found.append(keys[frequent[at]])
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             # Keys are sorted, so that each bucket is one run of them.
-            bounds = np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)
-            cuts = np.searchsorted(keys, bounds)
-            out = {
-                "bucket": np.arange(buckets),
-                "keys": np.split(keys.view(np.int64), cuts),
-                "counts": np.split(counts.astype(np.int32), cuts),
-            }
-            out = pd.DataFrame(out)
-            yield out[out["keys"].map(len) > 0]
+            cuts = _cuts(keys, bits)
+            runs = zip(range(1 << bits), np.split(keys, cuts), np.split(counts.astype(np.int32), cuts))
+            runs = [(bucket, pack_rising(k), pack(c)) for bucket, k, c in runs if len(k)]
+            yield pd.DataFrame(runs, columns=["bucket", "keys", "counts"])
 
     return gather
 
@@ -150,12 +183,12 @@ def _add_up(min_count: int):
     """N-grams of a bucket that are seen often enough in all batches together."""
 
     def total(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        keys = np.concatenate([k for p in parts for k in p["keys"]])
-        counts = np.concatenate([c for p in parts for c in p["counts"]])
+        keys = np.concatenate([unpack_rising(k) for p in parts for k in p["keys"]])
+        counts = np.concatenate([unpack(c, np.int32) for p in parts for c in p["counts"]])
         order = np.argsort(keys)
         keys, first = np.unique(keys[order], return_index=True)
         n = np.add.reduceat(counts[order].astype(np.int64), first)
-        return pd.DataFrame({"key": keys, "n": n})[n >= min_count]
+        return pd.DataFrame({"key": keys.view(np.int64), "n": n})[n >= min_count]
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, parts = None, []
@@ -210,13 +243,13 @@ def learn_tree(
     wherever it stands, false for what a continuation adds.
     """
     partitions = shuffle_partitions(texts)
-    buckets = max(2 * partitions, total // _BUCKET_GRAMS)
+    bits = _bucket_bits(total, partitions)
 
     with ExitStack() as scratch:
 
         def frequent(parts: DataFrame, lengths: range) -> DataFrame:
             gathered = texts.mapInPandas(
-                _gather(_filter_of(parts), lengths, buckets), "bucket int, keys array<long>, counts array<int>"
+                _gather(_filter_of(parts), lengths, bits), "bucket int, keys binary, counts binary"
             )
             gathered = gathered.repartition(partitions, "bucket").sortWithinPartitions("bucket")
             counted = gathered.mapInPandas(_add_up(min_count), "key long, n long")
@@ -226,6 +259,7 @@ def learn_tree(
         grams = pairs = frequent(single, range(2, 3))
         if longest > 1:
             grams = pairs.union(frequent(pairs, range(3, longest + 2)))
+        release_shuffles(texts.sparkSession)
         parts = texts.mapInPandas(
             _take_apart(_filter_of(grams), longest + 1),
             "key long, context long, word long, suffix long, length int",
@@ -295,9 +329,17 @@ def _sorted_arrays(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], values[order]
 
 
-def _score_batches(common: Broadcast, shared: Broadcast, longest: int):
-    """Per text what common words and n-grams add to its score, and the keys of its rare
-    words and of its other n-grams that can be in the tree."""
+_QUESTIONS = 100  # answered at once
+_ADDED = ["n_known", "logs", "gain"]
+_SUMS = ["n_tokens", *_ADDED]
+_TEXT = ["row", "id", "train", *_SUMS]
+_ASKED = ["bucket", *_TEXT, "keys", "texts"]
+
+
+def _score_batches(common: Broadcast, shared: Broadcast, longest: int, bits: int):
+    """Per text what common words and n-grams add to its score. What rare ones add is asked for:
+    per bucket, the keys of a slice's rare words and of its other n-grams that can be in the
+    tree, and the places of their texts in the slice."""
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         (word, logs), (gram, gains) = common.value
@@ -307,7 +349,7 @@ def _score_batches(common: Broadcast, shared: Broadcast, longest: int):
                 hashes, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
                 add = lambda of, values=None: np.bincount(of, values, len(texts))
                 at, known = _find(word, hashes)
-                out = {"n_tokens": sizes, "n_common": add(text[known]), "logs": add(text[known], logs[at[known]])}
+                out = {"n_tokens": sizes, "n_known": add(text[known]), "logs": add(text[known], logs[at[known]])}
                 rare, rare_text = [hashes[~known]], [text[~known]]
                 at, hit = _find(gram, hashes)
                 gain = add(text[hit], gains[at[hit]])
@@ -318,14 +360,52 @@ def _score_batches(common: Broadcast, shared: Broadcast, longest: int):
                     gain += add(of[hit], gains[at[hit]])
                     rare.append(keys[~hit])
                     rare_text.append(of[~hit])
-                of = np.concatenate(rare_text)
-                keys = np.concatenate(rare)[np.argsort(of, kind="stable")].view(np.int64)
-                out |= {"gain": gain, "rare": np.split(keys, np.cumsum(add(of))[:-1])}
-                yield pd.DataFrame(out).assign(**{c: part[c].to_numpy() for c in ("row", "id", "train")})
+                row = part["row"].to_numpy()
+                out |= {"gain": gain, "row": row, "bucket": row % (1 << bits), "keys": None, "texts": None}
+                yield pd.DataFrame(out).assign(**{c: part[c].to_numpy() for c in ("id", "train")})[_ASKED]
+
+                keys = np.concatenate(rare)
+                order = np.argsort(keys)
+                keys, of = keys[order], np.concatenate(rare_text)[order].astype(np.uint16)
+                cuts = _cuts(keys, bits)
+                runs = zip(range(1 << bits), np.split(keys, cuts), np.split(of, cuts))
+                runs = [(bucket, pack_rising(k), pack(t)) for bucket, k, t in runs if len(k)]
+                asked = pd.DataFrame(runs, columns=["bucket", "keys", "texts"])
+                yield asked.assign(row=row[0], id=None, train=None, **dict.fromkeys(_SUMS, 0))[_ASKED]
 
     return score
 
 
+def _answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What rare words and n-grams add to the texts that ask for them.
+
+    Each bucket starts with its part of the tree, which is held; the questions pass by. Rows
+    of texts are handed on.
+    """
+    held, parts, table = None, [], None
+    for (bucket, kind), rows in group_pieces(frames, ["bucket", "kind"]):
+        if bucket != held:
+            held, parts, table = bucket, [], None
+        if kind == 0:
+            parts.append(rows[["key", *_ADDED]])
+            continue
+        if table is None:
+            table = pd.concat(parts or [rows[:0][["key", *_ADDED]]])
+            table = table.assign(key=table["key"].to_numpy().view(np.uint64)).groupby("key").sum()
+            known, added = table.index.to_numpy(), table.to_numpy(float).T
+        asks = rows["keys"].notna()
+        yield rows.loc[~asks, _TEXT]
+        asked = rows.loc[asks, ["row", "keys", "texts"]]
+        for start in range(0, len(asked), _QUESTIONS):
+            first, keys, texts = (asked[c].to_numpy()[start : start + _QUESTIONS] for c in asked)
+            at, hit = _find(known, np.concatenate([unpack_rising(k) for k in keys]))
+            of = np.concatenate([unpack(t, np.uint16).astype(np.int64) + i * _SLICE for i, t in enumerate(texts)])[hit]
+            found = np.flatnonzero(np.bincount(of))
+            sums = {c: np.bincount(of, values[at[hit]])[found] for c, values in zip(_ADDED, added)}
+            row = first[found // _SLICE] + found % _SLICE
+            yield pd.DataFrame({"row": row, "id": None, "train": None, "n_tokens": 0, **sums})
+
+
 # --- the operator ------------------------------------------------------------------
 
 
@@ -375,34 +455,45 @@ def score_texts(
         (_sorted_arrays(common_words), _sorted_arrays(common_grams))
     )
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    scored = rows.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        _score_batches(common, _filter_of(tree), longest),
-        f"row long, id {kind}, train boolean, n_tokens long, n_common long, logs double, "
-        "gain double, rare array<long>",
+    # A text's questions name it by its row number; rows of a partition are numbered in turn.
+    # Ids travel as text, because pandas turns whole numbers among nulls into inexact ones.
+    partitions = shuffle_partitions(docs)
+    bits = _bucket_bits(total, partitions)
+    columns = "row long, id string, train boolean, n_tokens long, n_known long, logs double, gain double"
+    numbered = repeatable_rows(rows).select(
+        F.monotonically_increasing_id().alias("row"), F.col("id").cast("string").alias("id"), "text", "train"
+    )
+    asked = numbered.mapInPandas(
+        _score_batches(common, _filter_of(tree), longest, bits),
+        f"bucket int, {columns}, keys binary, texts binary",
+    )
+    is_rare, zero = F.col("n") < least, F.lit(0.0)
+    added = counts.where(is_rare).select(
+        F.col("word").alias("key"), F.lit(1).alias("n_known"), log.alias("logs"), zero.alias("gain")
+    )
+    added = added.union(tree.where(is_rare).select("key", F.lit(0), zero, "gain")).select(
+        "*",
+        F.shiftrightunsigned("key", 64 - bits).cast("int").alias("bucket"),
+        F.lit(0).alias("kind"),
+        F.lit(0).alias("row"),
     )
-    scored = stored_copy(scored, "scored-texts")
-    # No rare key has more than a tiny share of the corpus, so this join has no hot key.
-    added = counts.select(F.col("word").alias("key"), "n", F.lit(1).alias("known"), log.alias("log"), F.lit(0.0).alias("more"))
-    added = added.union(tree.select("key", "n", F.lit(0), F.lit(0.0), "gain")).where(F.col("n") < least)
-    rare = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(added.drop("n"), "key")
-        .groupBy("row")
-        .agg(*[F.sum(c).alias(c) for c in ("known", "log", "more")])
+    asked = asked.withColumns({"kind": F.lit(1), "key": F.lit(0)})
+    both = added.unionByName(asked, allowMissingColumns=True)
+    both = both.repartition(partitions, "bucket").sortWithinPartitions("bucket", "kind")
+    scored = both.mapInPandas(_answer, columns).groupBy("row").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("id", "train")],
+        *[F.sum(c).alias(c) for c in _SUMS],
     )
-    of_rare = lambda column: F.coalesce(column, F.lit(0))
-    n_known = F.col("n_common") + of_rare("known")
-    logs = F.col("logs") + of_rare("log") + (F.col("n_tokens") - n_known) * float(np.log10(PSEUDO_COUNT))
+    logs = F.col("logs") + (F.col("n_tokens") - F.col("n_known")) * float(np.log10(PSEUDO_COUNT))
     base = logs - F.col("n_tokens") * F.lit(float(np.log10(root_total)))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        F.col("id").alias(id_column),
+    return scored.select(
+        F.col("id").cast(docs.schema[id_column].dataType).alias(id_column),
         F.col("train").alias("trained"),
         "n_tokens",
-        n_known.alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain") + of_rare("more")).alias("score"),
+        (base + F.col("gain")).alias("score"),
     )
 
 
