@@ -114,6 +114,13 @@ def test_tree_probabilities_sum_to_one(spark):
         assert mass == pytest.approx(1, abs=1e-6)
 
 
+def test_packed_numbers_come_back():
+    keys = np.sort(np.array([0, 1, 1, 2**40, 2**63, 2**64 - 1], np.uint64))
+    assert (suffix_tree.unpack_rising(suffix_tree.pack_rising(keys)) == keys).all()
+    counts = np.array([1, 70000, 2**31 - 1], np.int32)
+    assert (suffix_tree.unpack(suffix_tree.pack(counts), np.int32) == counts).all()
+
+
 def test_text_scores_use_rare_and_long_contexts(spark):
     """A context counts however small its share of the corpus is, and a word can depend on
     the third word before it."""
