@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillroll import schema
+from tillroll.operators import item_sets
 from tillroll.plans import baskets as B
 
 CASES = [
@@ -75,6 +77,38 @@ def test_frequent_sets_match_brute_force(spark):
                 assert got[sub] >= support
 
 
+def test_frequent_sets_are_found_in_divided_groups(spark):
+    """Made-up baskets whose groups are far larger than a task may hold at once."""
+    rng = random.Random(4)
+    baskets = [sorted(rng.sample("abcdefghijkl", rng.randint(1, 8))) for _ in range(400)]
+    counts = Counter(s for b in baskets for size in range(1, 9) for s in combinations(b, size))
+    rows = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
+    for group_slots in (20, 300):
+        got = B.frequent_item_sets(rows, 10, group_slots).collect()
+        assert len(got) == len({tuple(r["items"]) for r in got})
+        assert {tuple(r["items"]): r["support"] for r in got} == {s: n for s, n in counts.items() if n >= 10}
+        assert all(r["size"] == len(r["items"]) for r in got)
+
+
+def test_memory_for_frequent_sets_does_not_grow_with_the_baskets():
+    """A search reads its baskets as a stream and holds no more than a few groups."""
+    pa = pytest.importorskip("pyarrow")
+    read, held = [], []
+
+    def batches():
+        for group in range(50):
+            read.append(group)
+            rows = {"begin": [[group + 9]] * 40, "rest": [[3, 2, 1]] * 40}
+            yield pa.RecordBatch.from_pydict(rows, pa.schema({c: pa.list_(pa.int32()) for c in rows}))
+
+    found = 0
+    for batch in item_sets._search(10, 200)(batches()):
+        held.append(len(read))
+        found += batch.num_rows
+    assert found == 50 * 7
+    assert held[0] < 6
+
+
 def test_frequent_sets_of_empty_input(spark):
     df = spark.createDataFrame([], schema.PURCHASE_SCHEMA)
     assert B.frequent_product_sets(df).count() == 0

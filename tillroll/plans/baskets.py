@@ -2,22 +2,17 @@
 
 A basket is the set of purchase rows sharing one customer id and one moment.
 
-Frequent product sets are mined with Spark ML's FP-growth (parallel FP-growth):
-each basket is sent once per item group as a conditional prefix and every group
-grows its own FP-tree, so no step pairs up every two products of a basket and
-no basket list is gathered in one place. (Spark's FP-growth does bring the list
-of frequent single products to the driver to rank them; that list is bounded by
-the product catalogue, not by the number of purchases.) The support threshold is an
-absolute basket count; it becomes FP-growth's fraction through the basket
-count, and the result is filtered on the exact count again.
+Frequent product sets are searched in one group per product, of baskets cut to the products
+more frequent than it; large groups are divided further. So no step pairs up every two
+products of a basket, and no task's memory grows with the purchases.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.item_sets import frequent_item_sets
 from tillroll.operators.rows import require
 from tillroll.session import stored_copy
 from tillroll.sources.tables import read_purchases
@@ -88,46 +83,6 @@ def basket_item_sets(purchases: DataFrame) -> DataFrame:
     )
 
 
-def frequent_item_sets(baskets: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """All product sets contained in at least ``min_support`` baskets: ``items``
-    (sorted ascending), ``size`` and ``support`` (basket count).
-
-    The basket item sets are stored once (Parquet in the session's shared
-    checkpoint folder) before mining, so counting them and the passes of
-    FP-growth read one stored copy instead of re-aggregating every purchase row,
-    and a lost executor costs a re-read, not a re-aggregation. The basket count
-    turns the absolute threshold into FP-growth's fraction; half a basket of
-    slack keeps rounding from raising the threshold, and the exact count filters
-    the result. FP-growth returns the mined sets as an uncached plan that would
-    mine again at every use, so they are stored the same way.
-    """
-    spark = baskets.sparkSession
-    partitions = max(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    stored = stored_copy(baskets.select("items"), "basket-items")
-    # FP-growth builds conditional FP-trees once per input partition, so every
-    # core should get a share.
-    stored = stored.repartition(partitions)
-    n = stored.count()
-    if n == 0:
-        return spark.createDataFrame([], "items array<string>, size int, support bigint")
-    fraction = max(min_support - 0.5, 0.0) / n
-    model = FPGrowth(
-        itemsCol="items",
-        minSupport=min(fraction, 1.0),
-        minConfidence=0.0,
-        numPartitions=partitions,
-    ).fit(stored)
-    sets = model.freqItemsets.where(F.col("freq") >= min_support).select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("support"),
-    )
-    return stored_copy(sets, "frequent-sets")
-
-
 def frequent_product_sets(purchases: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Every non-empty product set found in at least ``min_support`` baskets."""
     return frequent_item_sets(basket_item_sets(purchases), min_support)
