@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll import schema
@@ -60,3 +62,56 @@ def test_customers_with_little_left_to_buy(spark):
     check_lists(purchases, found, k=4)
     assert {r.product_id for r in found.where("customer_id = 'most'").collect()} == {"e", "f", "z"}
     assert R.product_recommendations(purchases.limit(0)).count() == 0
+
+
+def expected_lists(purchases, k):
+    """Related products of each customer, found with plain loops over few purchases."""
+    taken = defaultdict(list)
+    for row in sorted(R.bought_products(purchases).collect(), key=lambda r: (r.since, r.product_id)):
+        taken[row.customer_id].append(row.product_id)
+    buyers = Counter(p for products in taken.values() for p in products)
+    together = defaultdict(Counter)
+    for products in taken.values():
+        for i, p in enumerate(products):
+            for other in products[i + 1 : i + 1 + R.WINDOW]:
+                together[p][other] += 1
+                together[other][p] += 1
+    lists = {}
+    for customer, products in taken.items():
+        scores = Counter()
+        for p in products:
+            best = sorted(((n, other) for other, n in together[p].items()), reverse=True)[: R.RELATED]
+            for n, other in best:
+                scores[other] += n / (buyers[p] + R.SHRINKAGE)
+        new = sorted((round(-s, 9) for p, s in scores.items() if p not in products))[:k]
+        lists[customer] = [-s for s in new]
+    return lists
+
+
+def test_common_and_rare_products_count_alike(spark):
+    """Scores are the same whether relations are sent to every task, joined, or some of each."""
+    purchases = made_up_purchases(spark, 60)
+    wanted = expected_lists(purchases, 5)
+    for common in (0, 20, 1000):
+        lists = defaultdict(list)
+        for row in R.product_recommendations(purchases, 5, common).orderBy("customer_id", "rank").collect():
+            lists[row.customer_id].append(round(row.score, 9))
+        assert lists == wanted
+
+
+def test_neighbours_of_a_popular_product_are_added_up_in_parts(monkeypatch):
+    pa = pytest.importorskip("pyarrow")
+    monkeypatch.setattr(R, "_SLOTS", 10)
+    rows = [(1, [2, 3])] * 30 + [(1, [3])] * 5 + [(4, [1])] * 3
+    batches = [
+        pa.RecordBatch.from_arrays(
+            [pa.array([n for n, _ in part], pa.int32()), pa.array([near for _, near in part], pa.list_(pa.int32()))],
+            ["number", "near"],
+        )
+        for part in (rows[i : i + 7] for i in range(0, len(rows), 7))
+    ]
+    found = [row for batch in R._most_frequent(2)(iter(batches)) for row in batch.to_pylist()]
+    assert found == [
+        {"number": 1, "others": [3, 2], "together": [35, 30]},
+        {"number": 4, "others": [1], "together": [3]},
+    ]
