@@ -11,35 +11,34 @@ Every n-gram seen ``min_count`` times takes part, however large the corpus, so t
 grows with it and stays distributed. What a state adds to a text's score is written as
 a sum over the text's n-grams: each context adds its escape, and each continuation adds
 the difference that takes the place of its context's escape and of what the shorter
-states say. So texts are joined with the tree by n-gram, in any order. N-grams of at
-least ``min_share`` of the corpus, at most 1 / ``min_share`` of each length, are sent to
-every task instead, so that no common one gathers in one task of the join.
+states say. So texts are joined with the tree by n-gram, in any order. The most frequent
+words and n-grams, a bounded number, are sent to every task instead, so that no common one
+gathers in one task of the join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import (
     group_pieces,
+    hashes_of_texts,
     id_remainder,
     repeatable_rows,
     shuffle_partitions,
     word_hashes,
-    words,
 )
 from tillroll.session import release_shuffles, stored_copy, temporary_copy
 from tillroll.sources.tables import read_table
 
-MIN_SHARE = 2e-6
 MIN_COUNT = 8
 MIN_DIVERGENCE = 20.0  # nats: count of the context times its divergence from the suffix
 LONGEST = 4  # words in a context
@@ -50,21 +49,13 @@ _END_HASH = word_hashes([END])[0]
 _SLICE = 1000  # texts whose results are held at once; their places fit in 16 bits
 _FILTER_BITS = 27
 _BUCKET_GRAMS = 2_000_000
+_SHARED = 2_000_000  # words and n-grams that are sent to every task
 
 
-def text_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the words of a text and of the end mark after them."""
-    return word_hashes([*words(text), END])
-
-
-def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hashes and counts of the words and end marks of each batch of texts."""
-    for frame in frames:
-        seen = Counter({END: len(frame)})
-        for text in frame["text"]:
-            seen.update(words(text))
-        counts = np.fromiter(seen.values(), np.int64, len(seen))
-        yield pd.DataFrame({"word": word_hashes(list(seen)).view(np.int64), "n": counts})
+def text_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, with an end mark after each text, and how many each has."""
+    hashes, sizes = hashes_of_texts(texts)
+    return np.insert(hashes, np.cumsum(sizes), _END_HASH), sizes + 1
 
 
 # --- n-grams -----------------------------------------------------------------------
@@ -77,10 +68,16 @@ def followed_by(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return key ^ (key >> np.uint64(29))
 
 
-def _slices(frame: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
-    for at in range(0, len(frame), _SLICE):
-        part = frame.iloc[at : at + _SLICE]
-        yield part, [text_hashes(t) for t in part["text"]]
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    for at in range(0, len(batch), _SLICE):
+        part = batch.slice(at, _SLICE)
+        yield part, *text_hashes(part["text"])
+
+
+def _parts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each word, the part of the corpus that its text is in: one of 256, told by its words."""
+    sums = np.add.reduceat(hashes, np.cumsum(sizes) - sizes)
+    return np.repeat(followed_by(sums, _END_HASH) >> np.uint64(56), sizes)
 
 
 def _grams(hashes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -148,47 +145,70 @@ def unpack_rising(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
 
 
-def _gather(shared: Broadcast, lengths: range, bits: int):
-    """Keys and counts of each batch's n-grams, dealt into buckets. Left out are those of
-    which a part, as long as the bitmap's n-grams, is not in the bitmap."""
+_GATHERED = pa.schema({"bucket": pa.int32(), "keys": pa.binary(), "seen": pa.binary()})
+
+
+def _batch(frame: pd.DataFrame, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pandas(frame, schema, preserve_index=False)
 
-    def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bitmap, part_length = shared.value, lengths[0] - 1
-        for frame in frames:
-            if frame.empty:
+
+def _gather(shared: Broadcast | None, lengths: range, bits: int):
+    """Keys of each batch's n-grams, dealt into buckets, with their counts and a part of the corpus
+    that has them. Left out are those of which a piece, as long as the bitmap's n-grams, is not in
+    the bitmap. Without a bitmap, words are counted."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
                 continue
-            found = []
-            for _, texts in _slices(frame):
-                hashes = np.concatenate(texts)
-                fine = frequent = _passes(bitmap, hashes)
+            found, parts = [], []
+            for _, hashes, sizes in _slices(batch):
+                if shared is None:
+                    found.append(hashes)
+                    continue
+                part, piece_length = _parts(hashes, sizes).astype(np.uint8), lengths[0] - 1
+                fine = frequent = _passes(shared.value, hashes)
                 for length, at, keys, _ in _grams(hashes, lengths[-1]):
-                    if length <= part_length:
+                    if length <= piece_length:
                         fine = np.zeros(len(hashes), bool)
-                        fine[at] = _passes(bitmap, keys)
+                        fine[at] = _passes(shared.value, keys)
                         frequent = fine
                     else:
                         frequent = np.concatenate([[False], frequent[:-1]]) & fine
                         found.append(keys[frequent[at]])
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+                        parts.append(part[at[frequent[at]]])
+            keys = np.concatenate(found)
+            if shared is None:
+                keys, seen = np.unique(keys, return_counts=True)
+                seen <<= 8
+            else:
+                order = np.argsort(keys)
+                keys = keys[order]
+                first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+                seen = np.diff(first, append=len(keys)) << 8 | np.concatenate(parts)[order[first]]
+                keys = keys[first]
             # Keys are sorted, so that each bucket is one run of them.
             cuts = _cuts(keys, bits)
-            runs = zip(range(1 << bits), np.split(keys, cuts), np.split(counts.astype(np.int32), cuts))
-            runs = [(bucket, pack_rising(k), pack(c)) for bucket, k, c in runs if len(k)]
-            yield pd.DataFrame(runs, columns=["bucket", "keys", "counts"])
+            runs = zip(range(1 << bits), np.split(keys, cuts), np.split(seen, cuts))
+            runs = [(bucket, pack_rising(k), pack(s)) for bucket, k, s in runs if len(k)]
+            yield _batch(pd.DataFrame(runs, columns=_GATHERED.names), _GATHERED)
 
     return gather
 
 
 def _add_up(min_count: int):
-    """N-grams of a bucket that are seen often enough in all batches together."""
+    """N-grams of a bucket that are seen often enough in all batches together, and the key that
+    each has in a part of the corpus where it is found."""
 
     def total(parts: list[pd.DataFrame]) -> pd.DataFrame:
         keys = np.concatenate([unpack_rising(k) for p in parts for k in p["keys"]])
-        counts = np.concatenate([unpack(c, np.int32) for p in parts for c in p["counts"]])
+        seen = np.concatenate([unpack(s, np.int64) for p in parts for s in p["seen"]])
         order = np.argsort(keys)
         keys, first = np.unique(keys[order], return_index=True)
-        n = np.add.reduceat(counts[order].astype(np.int64), first)
-        return pd.DataFrame({"key": keys.view(np.int64), "n": n})[n >= min_count]
+        seen = seen[order]
+        n = np.add.reduceat(seen >> 8, first)
+        there = followed_by(keys, (seen[first] & 255).view(np.uint64))
+        return pd.DataFrame({"key": keys.view(np.int64), "n": n, "there": there.view(np.int64)})[n >= min_count]
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, parts = None, []
@@ -204,21 +224,31 @@ def _add_up(min_count: int):
     return add_up
 
 
+def _count(texts: DataFrame, shared: Broadcast | None, lengths: range, bits: int, min_count: int) -> DataFrame:
+    partitions = shuffle_partitions(texts)
+    gathered = texts.mapInArrow(_gather(shared, lengths, bits), "bucket int, keys binary, seen binary")
+    gathered = gathered.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    return gathered.mapInPandas(_add_up(min_count), "key long, n long, there long")
+
+
+_TAKEN_APART = pa.schema({c: pa.int64() for c in ("key", "context", "word", "suffix")} | {"length": pa.int32()})
+
+
 def _take_apart(shared: Broadcast, longest: int):
-    """Context, next word and suffix of the n-grams that pass the bitmap."""
+    """Context, next word and suffix of the n-grams that pass the bitmap in their text's part of
+    the corpus. So not every task reports every frequent n-gram."""
 
-    def take_apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for _, texts in _slices(frame):
-                hashes, found = np.concatenate(texts), []
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, hashes, sizes in _slices(batch):
+                part = _parts(hashes, sizes)
                 for length, at, keys, shorter in _grams(hashes, longest):
-                    fine = _passes(shared.value, keys)
+                    fine = _passes(shared.value, followed_by(keys, part[at]))
                     keys, first = np.unique(keys[fine], return_index=True)
                     at = at[fine][first]
-                    columns = {"key": keys, "context": shorter[at - 1], "word": hashes[at], "suffix": shorter[at]}
-                    columns = {name: values.view(np.int64) for name, values in columns.items()}
-                    found.append(pd.DataFrame({**columns, "length": length}))
-                yield pd.concat(found)
+                    columns = [c.view(np.int64) for c in (keys, shorter[at - 1], hashes[at], shorter[at])]
+                    columns.append(np.full(len(at), length, np.int32))
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_TAKEN_APART)
 
     return take_apart
 
@@ -242,17 +272,12 @@ def learn_tree(
     Returns ``key``, its count ``n``, ``gain`` and ``is_state``: true for what a context adds
     wherever it stands, false for what a continuation adds.
     """
-    partitions = shuffle_partitions(texts)
-    bits = _bucket_bits(total, partitions)
+    bits = _bucket_bits(total, shuffle_partitions(texts))
 
     with ExitStack() as scratch:
 
         def frequent(parts: DataFrame, lengths: range) -> DataFrame:
-            gathered = texts.mapInPandas(
-                _gather(_filter_of(parts), lengths, bits), "bucket int, keys binary, counts binary"
-            )
-            gathered = gathered.repartition(partitions, "bucket").sortWithinPartitions("bucket")
-            counted = gathered.mapInPandas(_add_up(min_count), "key long, n long")
+            counted = _count(texts, _filter_of(parts), lengths, bits, min_count)
             return scratch.enter_context(temporary_copy(counted, "n-grams"))
 
         single = counts.where(F.col("n") >= min_count).select(F.col("word").alias("key"), "n")
@@ -260,16 +285,16 @@ def learn_tree(
         if longest > 1:
             grams = pairs.union(frequent(pairs, range(3, longest + 2)))
         release_shuffles(texts.sparkSession)
-        parts = texts.mapInPandas(
-            _take_apart(_filter_of(grams), longest + 1),
+        parts = texts.mapInArrow(
+            _take_apart(_filter_of(grams.select(F.col("there").alias("key"))), longest + 1),
             "key long, context long, word long, suffix long, length int",
         )
         names = ["context", "word", "suffix", "length"]
         parts = parts.groupBy("key").agg(*[F.max(c).alias(c) for c in names])
-        sizes = single.union(grams).select(F.col("key").alias("context"), F.col("n").alias("size"))
+        sizes = single.union(grams.select("key", "n")).select(F.col("key").alias("context"), F.col("n").alias("size"))
         root = F.log((F.col("n") + PSEUDO_COUNT) / root_total)
         steps = (
-            parts.join(grams, "key")
+            parts.join(grams.select("key", "n"), "key")
             .join(sizes, "context")
             .join(single.select(F.col("key").alias("word"), root.alias("root")), "word")
             .withColumn("own", F.log((F.col("n") - DISCOUNT) / F.col("size")))
@@ -329,11 +354,27 @@ def _sorted_arrays(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], values[order]
 
 
+def _least_shared(counts: DataFrame, min_count: int) -> int:
+    """The lowest count, ``min_count`` or a power of two times it, that at most ``_SHARED`` rows reach."""
+    doublings = F.length(F.bin(F.floor(F.col("n") / min_count)))
+    sizes = counts.where(F.col("n") >= min_count).groupBy(doublings.alias("doublings")).count()
+    reached = 0
+    for doublings, size in sorted(sizes.collect(), reverse=True):
+        reached += size
+        if reached > _SHARED:
+            return min_count << doublings
+    return min_count
+
+
 _QUESTIONS = 100  # answered at once
 _ADDED = ["n_known", "logs", "gain"]
 _SUMS = ["n_tokens", *_ADDED]
 _TEXT = ["row", "id", "train", *_SUMS]
-_ASKED = ["bucket", *_TEXT, "keys", "texts"]
+_ASKED = pa.schema(
+    {"bucket": pa.int32(), "row": pa.int64(), "id": pa.string(), "train": pa.bool_()}
+    | {"n_tokens": pa.int64(), "n_known": pa.int64(), "logs": pa.float64(), "gain": pa.float64()}
+    | {"keys": pa.binary(), "texts": pa.binary()}
+)
 
 
 def _score_batches(common: Broadcast, shared: Broadcast, longest: int, bits: int):
@@ -341,13 +382,12 @@ def _score_batches(common: Broadcast, shared: Broadcast, longest: int, bits: int
     per bucket, the keys of a slice's rare words and of its other n-grams that can be in the
     tree, and the places of their texts in the slice."""
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (word, logs), (gram, gains) = common.value
-        for frame in frames:
-            for part, texts in _slices(frame):
-                sizes = [len(t) for t in texts]
-                hashes, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
-                add = lambda of, values=None: np.bincount(of, values, len(texts))
+        for batch in batches:
+            for part, hashes, sizes in _slices(batch):
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                add = lambda of, values=None: np.bincount(of, values, len(sizes))
                 at, known = _find(word, hashes)
                 out = {"n_tokens": sizes, "n_known": add(text[known]), "logs": add(text[known], logs[at[known]])}
                 rare, rare_text = [hashes[~known]], [text[~known]]
@@ -362,7 +402,8 @@ def _score_batches(common: Broadcast, shared: Broadcast, longest: int, bits: int
                     rare_text.append(of[~hit])
                 row = part["row"].to_numpy()
                 out |= {"gain": gain, "row": row, "bucket": row % (1 << bits), "keys": None, "texts": None}
-                yield pd.DataFrame(out).assign(**{c: part[c].to_numpy() for c in ("id", "train")})[_ASKED]
+                out |= {c: part[c].to_pandas() for c in ("id", "train")}
+                yield _batch(pd.DataFrame(out), _ASKED)
 
                 keys = np.concatenate(rare)
                 order = np.argsort(keys)
@@ -371,7 +412,7 @@ def _score_batches(common: Broadcast, shared: Broadcast, longest: int, bits: int
                 runs = zip(range(1 << bits), np.split(keys, cuts), np.split(of, cuts))
                 runs = [(bucket, pack_rising(k), pack(t)) for bucket, k, t in runs if len(k)]
                 asked = pd.DataFrame(runs, columns=["bucket", "keys", "texts"])
-                yield asked.assign(row=row[0], id=None, train=None, **dict.fromkeys(_SUMS, 0))[_ASKED]
+                yield _batch(asked.assign(row=row[0], id=None, train=None, **dict.fromkeys(_SUMS, 0)), _ASKED)
 
     return score
 
@@ -414,7 +455,7 @@ def score_texts(
     train: Column,
     id_column: str = "doc_id",
     text_column: str = "text",
-    min_share: float = MIN_SHARE,
+    min_share: float | None = None,
     min_count: int = MIN_COUNT,
     min_divergence: float = MIN_DIVERGENCE,
     longest: int = LONGEST,
@@ -426,7 +467,8 @@ def score_texts(
     alone) and ``score``. A null text is empty: its end mark is scored. A null
     ``train`` means false. Repeated rows are all returned, and all count in training.
     Without training rows every word is unknown and both scores are equal.
-    ``min_share`` decides only how n-grams reach the texts, not the scores.
+    ``min_share`` decides only how n-grams reach the texts, not the scores: those of at least
+    this share of the corpus are sent to every task. By default the most frequent ones are.
     """
     rows = docs.select(
         F.col(id_column).alias("id"),
@@ -434,20 +476,18 @@ def score_texts(
         F.coalesce(train, F.lit(False)).alias("train"),
     )
     texts = rows.where("train").select("text")
-    counts = (
-        texts.mapInPandas(_count_words, "word long, n long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 0")
-    )
+    counts = _count(texts, None, range(1, 2), _bucket_bits(0, shuffle_partitions(docs)), 1)
+    counts = counts.select(F.col("key").alias("word"), "n")
     counts = stored_copy(counts, "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     root_total = total + PSEUDO_COUNT * (distinct + 1)
     tree = learn_tree(texts, counts, total, root_total, min_count, min_divergence, longest)
     release_shuffles(docs.sparkSession)
 
-    # At most 1 / min_share n-grams of each length reach the driver.
-    least = max(min_count, min_share * total)
+    if min_share is None:
+        least = _least_shared(counts.select("n").union(tree.select("n")), min_count)
+    else:
+        least = max(min_count, min_share * total)
     log = F.log10(F.col("n") + PSEUDO_COUNT)
     common_words = counts.where(F.col("n") >= least).select("word", log.alias("log"))
     common_grams = tree.where(F.col("n") >= least).groupBy("key").agg(F.sum("gain").alias("gain"))
@@ -463,7 +503,7 @@ def score_texts(
     numbered = repeatable_rows(rows).select(
         F.monotonically_increasing_id().alias("row"), F.col("id").cast("string").alias("id"), "text", "train"
     )
-    asked = numbered.mapInPandas(
+    asked = numbered.mapInArrow(
         _score_batches(common, _filter_of(tree), longest, bits),
         f"bucket int, {columns}, keys binary, texts binary",
     )
