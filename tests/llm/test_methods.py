@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -121,6 +123,29 @@ def test_packed_numbers_come_back():
     assert (suffix_tree.unpack(suffix_tree.pack(counts), np.int32) == counts).all()
 
 
+def test_sorted_keys_keep_their_notes():
+    random_keys = np.random.default_rng(3).integers(0, 2**64, 5000, np.uint64)
+    keys = np.concatenate([random_keys, random_keys[:100], np.array([0, 2**64 - 1], np.uint64)])
+    notes = np.arange(len(keys), dtype=np.uint64) % np.uint64(1024)
+    found = suffix_tree.sort_with([keys[:9], keys[9:]], [notes[:9], notes[9:]], 10)
+    order = np.lexsort((notes, keys))
+    assert (found[0] == keys[order]).all() and (found[1] == notes[order]).all()
+
+
+def test_words_are_counted_in_bounded_memory():
+    """Long texts don't make a task hold more words at once, and all their words count."""
+    text = " ".join(map(str, range(200_000)))
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 60})
+    seen = 0
+    tracemalloc.start()
+    for counted in suffix_tree._gather(None, range(1, 2), 8)(iter([batch])):
+        seen += sum(int((suffix_tree.unpack(s, np.int64) >> 8).sum()) for s in counted["seen"].to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == 60 * 200_001
+    assert peak < 200e6
+
+
 def test_text_scores_use_rare_and_long_contexts(spark):
     """A context counts however small its share of the corpus is, and a word can depend on
     the third word before it."""

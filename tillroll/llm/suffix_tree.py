@@ -24,6 +24,7 @@ from contextlib import ExitStack
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,10 @@ PSEUDO_COUNT = 0.1
 DISCOUNT = 0.5
 END = b"\n"  # no word holds a line feed
 _END_HASH = word_hashes([END])[0]
-_SLICE = 1000  # texts whose results are held at once; their places fit in 16 bits
+_PLACE_BITS = 10
+_SLICE = 1000  # texts whose results are held at once; their places fit in ``_PLACE_BITS``
+_SLICE_BYTES = 4_000_000  # of their text, beyond the first one
+_HELD_GRAMS = 2_000_000  # counted at once
 _FILTER_BITS = 27
 _BUCKET_GRAMS = 2_000_000
 _SHARED = 2_000_000  # words and n-grams that are sent to every task
@@ -69,9 +73,14 @@ def followed_by(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for at in range(0, len(batch), _SLICE):
-        part = batch.slice(at, _SLICE)
+    """Parts of a batch that are small however many or long its texts are, with their hashes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        size = min(_SLICE, int(np.searchsorted(ends, ends[at] + _SLICE_BYTES, "right")) - at)
+        part = batch.slice(at, size)
         yield part, *text_hashes(part["text"])
+        at += size
 
 
 def _parts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -125,6 +134,27 @@ def _cuts(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
 
 
+def sort_with(keys: list[np.ndarray], notes: list[np.ndarray], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All keys in rising order, and the note of ``bits`` bits that goes with each.
+
+    Keys are dealt out by their first bits, whose room the notes take while each share is
+    sorted. That takes less than half the time of ``argsort``.
+    """
+    both = np.concatenate(keys)
+    first = (both >> np.uint64(64 - bits)).astype(np.uint16)
+    both <<= np.uint64(bits)
+    both |= np.concatenate(notes)
+    both = both[np.argsort(first, kind="stable")]
+    sizes, end = np.bincount(first, minlength=1 << bits), 0
+    for size in sizes.tolist():
+        both[end : end + size].sort()
+        end += size
+    sorted_notes = both & np.uint64((1 << bits) - 1)
+    both >>= np.uint64(bits)
+    both |= np.repeat(np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits), sizes)
+    return both, sorted_notes
+
+
 def pack(values: np.ndarray) -> bytes:
     """Numbers as bytes: the lowest byte of each, then the next ones. High bytes that are all
     zero then take no room once Spark compresses them."""
@@ -152,46 +182,48 @@ def _batch(frame: pd.DataFrame, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pandas(frame, schema, preserve_index=False)
 
 
+def _dealt(found: list[np.ndarray], parts: list[np.ndarray], bits: int) -> pa.RecordBatch:
+    """N-grams counted and dealt into buckets, with a part of the corpus that has them."""
+    keys, part = sort_with(found, parts, 8)
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    seen = np.diff(first, append=len(keys)) << 8 | part[first].view(np.int64)
+    keys = keys[first]
+    # Keys are sorted, so that each bucket is one run of them.
+    cuts = _cuts(keys, bits)
+    runs = zip(range(1 << bits), np.split(keys, cuts), np.split(seen, cuts))
+    runs = [(bucket, pack_rising(k), pack(s)) for bucket, k, s in runs if len(k)]
+    return _batch(pd.DataFrame(runs, columns=_GATHERED.names), _GATHERED)
+
+
 def _gather(shared: Broadcast | None, lengths: range, bits: int):
-    """Keys of each batch's n-grams, dealt into buckets, with their counts and a part of the corpus
-    that has them. Left out are those of which a piece, as long as the bitmap's n-grams, is not in
-    the bitmap. Without a bitmap, words are counted."""
+    """Keys of n-grams, dealt into buckets, with their counts and a part of the corpus that has
+    them. Left out are those of which a piece, as long as the bitmap's n-grams, is not in the
+    bitmap. Without a bitmap, words are counted."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, parts = [], []
         for batch in batches:
-            if not len(batch):
-                continue
-            found, parts = [], []
             for _, hashes, sizes in _slices(batch):
                 if shared is None:
                     found.append(hashes)
-                    continue
-                part, piece_length = _parts(hashes, sizes).astype(np.uint8), lengths[0] - 1
-                fine = frequent = _passes(shared.value, hashes)
-                for length, at, keys, _ in _grams(hashes, lengths[-1]):
-                    if length <= piece_length:
-                        fine = np.zeros(len(hashes), bool)
-                        fine[at] = _passes(shared.value, keys)
-                        frequent = fine
-                    else:
-                        frequent = np.concatenate([[False], frequent[:-1]]) & fine
-                        found.append(keys[frequent[at]])
-                        parts.append(part[at[frequent[at]]])
-            keys = np.concatenate(found)
-            if shared is None:
-                keys, seen = np.unique(keys, return_counts=True)
-                seen <<= 8
-            else:
-                order = np.argsort(keys)
-                keys = keys[order]
-                first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-                seen = np.diff(first, append=len(keys)) << 8 | np.concatenate(parts)[order[first]]
-                keys = keys[first]
-            # Keys are sorted, so that each bucket is one run of them.
-            cuts = _cuts(keys, bits)
-            runs = zip(range(1 << bits), np.split(keys, cuts), np.split(seen, cuts))
-            runs = [(bucket, pack_rising(k), pack(s)) for bucket, k, s in runs if len(k)]
-            yield _batch(pd.DataFrame(runs, columns=_GATHERED.names), _GATHERED)
+                    parts.append(np.zeros(len(hashes), np.uint8))
+                else:
+                    part, piece_length = _parts(hashes, sizes).astype(np.uint8), lengths[0] - 1
+                    fine = frequent = _passes(shared.value, hashes)
+                    for length, at, keys, _ in _grams(hashes, lengths[-1]):
+                        if length <= piece_length:
+                            fine = np.zeros(len(hashes), bool)
+                            fine[at] = _passes(shared.value, keys)
+                            frequent = fine
+                        else:
+                            frequent = np.concatenate([[False], frequent[:-1]]) & fine
+                            found.append(keys[frequent[at]])
+                            parts.append(part[at[frequent[at]]])
+                if sum(map(len, found)) >= _HELD_GRAMS:
+                    yield _dealt(found, parts, bits)
+                    found, parts = [], []
+        if found:
+            yield _dealt(found, parts, bits)
 
     return gather
 
@@ -346,12 +378,12 @@ def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np
     return at, sorted_values[at] == wanted
 
 
-def _sorted_arrays(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The two columns of a bounded table, keys and their values, by rising key."""
-    keys, values = (column.to_numpy() for column in df.toArrow().columns)
+def _sorted_arrays(df: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The columns of a bounded table, keys and their values, by rising key."""
+    keys, *values = (column.to_numpy() for column in df.toArrow().columns)
     keys = keys.view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], values[order]
+    return keys[order], [v[order] for v in values]
 
 
 def _least_shared(counts: DataFrame, min_count: int) -> int:
@@ -383,31 +415,26 @@ def _score_batches(common: Broadcast, shared: Broadcast, longest: int, bits: int
     tree, and the places of their texts in the slice."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (word, logs), (gram, gains) = common.value
+        known, added = common.value
         for batch in batches:
             for part, hashes, sizes in _slices(batch):
-                text = np.repeat(np.arange(len(sizes)), sizes)
-                add = lambda of, values=None: np.bincount(of, values, len(sizes))
-                at, known = _find(word, hashes)
-                out = {"n_tokens": sizes, "n_known": add(text[known]), "logs": add(text[known], logs[at[known]])}
-                rare, rare_text = [hashes[~known]], [text[~known]]
-                at, hit = _find(gram, hashes)
-                gain = add(text[hit], gains[at[hit]])
-                for _, ends, keys, _ in _grams(hashes, longest + 1):
-                    fine = _passes(shared.value, keys)
-                    keys, of = keys[fine], text[ends[fine]]
-                    at, hit = _find(gram, keys)
-                    gain += add(of[hit], gains[at[hit]])
-                    rare.append(keys[~hit])
-                    rare_text.append(of[~hit])
+                text = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+                keys, of = [hashes], [text]
+                for _, ends, grams, _ in _grams(hashes, longest + 1):
+                    fine = _passes(shared.value, grams)
+                    keys.append(grams[fine])
+                    of.append(text[ends[fine]])
+                # Sorted keys are found several times faster.
+                keys, of = sort_with(keys, of, _PLACE_BITS)
+                of = of.view(np.int64)
+                at, hit = _find(known, keys)
+                out = {c: np.bincount(of[hit], values[at[hit]], len(sizes)) for c, values in zip(_ADDED, added)}
                 row = part["row"].to_numpy()
-                out |= {"gain": gain, "row": row, "bucket": row % (1 << bits), "keys": None, "texts": None}
+                out |= {"n_tokens": sizes, "row": row, "bucket": row % (1 << bits), "keys": None, "texts": None}
                 out |= {c: part[c].to_pandas() for c in ("id", "train")}
                 yield _batch(pd.DataFrame(out), _ASKED)
 
-                keys = np.concatenate(rare)
-                order = np.argsort(keys)
-                keys, of = keys[order], np.concatenate(rare_text)[order].astype(np.uint16)
+                keys, of = keys[~hit], of[~hit].astype(np.uint16)
                 cuts = _cuts(keys, bits)
                 runs = zip(range(1 << bits), np.split(keys, cuts), np.split(of, cuts))
                 runs = [(bucket, pack_rising(k), pack(t)) for bucket, k, t in runs if len(k)]
@@ -489,11 +516,15 @@ def score_texts(
     else:
         least = max(min_count, min_share * total)
     log = F.log10(F.col("n") + PSEUDO_COUNT)
-    common_words = counts.where(F.col("n") >= least).select("word", log.alias("log"))
-    common_grams = tree.where(F.col("n") >= least).groupBy("key").agg(F.sum("gain").alias("gain"))
-    common = docs.sparkSession.sparkContext.broadcast(
-        (_sorted_arrays(common_words), _sorted_arrays(common_grams))
+    zero, is_common = F.lit(0.0), F.col("n") >= least
+    added = counts.select(
+        F.col("word").alias("key"), "n", F.lit(1).cast("byte").alias("n_known"), log.alias("logs"), zero.alias("gain")
     )
+    added = added.union(tree.select("key", "n", F.lit(0).cast("byte"), zero, "gain"))
+    common = added.where(is_common).groupBy("key").agg(
+        F.max("n_known").alias("n_known"), F.sum("logs").alias("logs"), F.sum("gain").alias("gain")
+    )
+    common = docs.sparkSession.sparkContext.broadcast(_sorted_arrays(common))
 
     # A text's questions name it by its row number; rows of a partition are numbered in turn.
     # Ids travel as text, because pandas turns whole numbers among nulls into inexact ones.
@@ -507,18 +538,15 @@ def score_texts(
         _score_batches(common, _filter_of(tree), longest, bits),
         f"bucket int, {columns}, keys binary, texts binary",
     )
-    is_rare, zero = F.col("n") < least, F.lit(0.0)
-    added = counts.where(is_rare).select(
-        F.col("word").alias("key"), F.lit(1).alias("n_known"), log.alias("logs"), zero.alias("gain")
-    )
-    added = added.union(tree.where(is_rare).select("key", F.lit(0), zero, "gain")).select(
-        "*",
+    rare = added.where(~is_common).select(
+        "key",
+        *_ADDED,
         F.shiftrightunsigned("key", 64 - bits).cast("int").alias("bucket"),
         F.lit(0).alias("kind"),
         F.lit(0).alias("row"),
     )
     asked = asked.withColumns({"kind": F.lit(1), "key": F.lit(0)})
-    both = added.unionByName(asked, allowMissingColumns=True)
+    both = rare.unionByName(asked, allowMissingColumns=True)
     both = both.repartition(partitions, "bucket").sortWithinPartitions("bucket", "kind")
     scored = both.mapInPandas(_answer, columns).groupBy("row").agg(
         *[F.first(c, ignorenulls=True).alias(c) for c in ("id", "train")],
