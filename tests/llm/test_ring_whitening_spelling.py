@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -129,6 +130,37 @@ def one_edit_apart(a: str, b: str) -> bool:
     return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
+def test_variants_share_an_outline_and_few_others_do():
+    """Made-up words, some very long or of one letter only, against all their variants."""
+    random.seed(5)
+    made = ["".join(random.choices("abcd", k=random.randint(5, 12))) for _ in range(300)]
+    words = sorted({*made, "aaaaa", "a" * 40, "ab" * 15, "abcd" * 9})
+    edits = {}
+    for word in words:
+        at, letter = random.randrange(len(word)), random.choice("abcd")
+        edits[word] = [word[:at] + letter + word[at:], word[:at] + word[at + 1 :], word[:at] + "x" + word[at + 1 :], word + "x", "x" + word]
+    everything = sorted({*words, *(v for found in edits.values() for v in found)})
+    counts = Counter(g for w in everything for g in set(spelling_variants.grams(w)))
+    rank = {g: i for i, g in enumerate(sorted(counts, key=lambda g: (counts[g], g)))}
+    prefix = {w: spelling_variants.prefix_of(w, rank) for w in everything}
+    own = {w: spelling_variants.outlines(w, p) for w, p in prefix.items()}
+    sought = {w: spelling_variants.variant_outlines(w, spelling_variants.pivots_of(p)) for w, p in prefix.items()}
+    for word, found in edits.items():
+        for variant in found:
+            first, second = sorted([word, variant], key=lambda w: prefix[w][-1][0])
+            assert sought[first] & own[second], (word, variant)
+    assert max(map(len, sought.values())) <= 15
+    random.seed(6)
+    apart = ["".join(random.choices("abcdefghijklmnop", k=9)) for _ in range(300)]
+    rank = {a + b: i for i, (a, b) in enumerate(itertools.product("abcdefghijklmnop", repeat=2))}
+    prefix = {w: spelling_variants.prefix_of(w, rank) for w in apart}
+    own = {w: spelling_variants.outlines(w, p) for w, p in prefix.items()}
+    assert not any(
+        spelling_variants.variant_outlines(a, spelling_variants.pivots_of(prefix[a])) & own[b]
+        for a, b in itertools.permutations(apart, 2)
+    )
+
+
 @given(st.text("ab", min_size=4, max_size=9))
 @settings(max_examples=200, deadline=None)
 def test_pivots_are_the_cheapest_that_do_not_overlap(word):
